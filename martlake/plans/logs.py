@@ -73,3 +73,99 @@ def realtime_hour_dau(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -
     dau = w.dau.where(F.col("dt").isin(d, d - _dt.timedelta(days=1)))
     return today_and_yesterday(activity.dau_by_hour(dau, d),
                                activity.dau_by_hour(dau, d - _dt.timedelta(days=1)), "dau", "long")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# their own names.  The test suite runs each statement and compares it with the
+# job of the same name.
+
+LOG_MESSAGES_CTE = """
+log_msgs AS (
+  SELECT DISTINCT log_partition, log_offset, received_at, line FROM app_log
+),
+log_parsed AS (
+  SELECT *, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS j
+  FROM log_msgs
+),
+log_typed AS (
+  SELECT *,
+    CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT')
+           THEN TRY_CAST(json_extract_string(j, '$.ts') AS BIGINT)
+         WHEN json_type(j, '$.ts') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.ts'), '[0-9]+')
+           THEN TRY_CAST(json_extract_string(j, '$.ts') AS BIGINT) END AS ts
+  FROM log_parsed
+),
+logs AS (
+  SELECT log_partition, log_offset, received_at, line, ts, ts IS NOT NULL AS valid,
+    CASE WHEN ts IS NOT NULL THEN coalesce(json_type(j, '$.start'), 'NULL') <> 'NULL' END AS is_start,
+    CASE WHEN ts IS NOT NULL THEN json_extract_string(j, '$.common.mid') END AS mid,
+    CASE WHEN ts IS NOT NULL THEN json_extract_string(j, '$.common.uid') END AS uid,
+    CASE WHEN ts IS NOT NULL THEN json_extract_string(j, '$.common.ar') END AS ar,
+    CASE WHEN ts IS NOT NULL THEN json_extract_string(j, '$.common.ch') END AS ch,
+    CASE WHEN ts IS NOT NULL THEN json_extract_string(j, '$.common.vc') END AS vc
+  FROM log_typed
+),
+start_logs AS (
+  SELECT *, CAST(epoch_ms(ts) AS DATE) AS dt FROM logs
+  WHERE valid AND is_start AND mid IS NOT NULL AND mid <> ''
+),
+dau AS (
+  SELECT dt, mid, uid, ar, ch, vc, strftime(epoch_ms(ts), '%H') AS hr, '00' AS mi, ts
+  FROM (SELECT *, row_number() OVER (PARTITION BY dt, mid ORDER BY ts, log_partition, log_offset) AS rn
+        FROM start_logs)
+  WHERE rn = 1
+)"""
+
+ROUTE_APP_LOGS_SQL = f"""WITH {LOG_MESSAGES_CTE}
+SELECT log_partition, log_offset,
+       CASE WHEN NOT valid THEN 'reject' WHEN is_start THEN 'start' ELSE 'event' END AS topic, line
+FROM logs"""
+
+DECODE_APP_LOGS_SQL = f"""WITH {LOG_MESSAGES_CTE}
+SELECT log_partition, log_offset, mid, uid, ar, ch, vc, ts,
+       CASE WHEN valid THEN epoch_ms(ts) AT TIME ZONE 'UTC' END AS event_time,
+       is_start, CASE WHEN NOT valid THEN 'invalid' END AS reason
+FROM logs"""
+
+LOG_TIME_PARTS_SQL = f"""WITH {LOG_MESSAGES_CTE}
+SELECT log_partition, log_offset, ts, CAST(epoch_ms(ts) AS DATE) AS dt, strftime(epoch_ms(ts), '%H') AS hr,
+       epoch_us(received_at) > ts * 1000 + 60000000 AS late
+FROM logs WHERE valid"""
+
+DUPLICATE_LOG_DELIVERIES_SQL = f"""WITH {LOG_MESSAGES_CTE}
+, per_row AS (
+  SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, count(*) AS n FROM app_log GROUP BY 1
+), per_msg AS (
+  SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, count(*) AS messages,
+         count(*) FILTER (WHERE NOT valid) AS invalid
+  FROM logs GROUP BY 1
+)
+SELECT r.ingest_date, CAST(r.n AS BIGINT) AS rows, CAST(m.messages AS BIGINT) AS messages,
+       CAST(r.n - m.messages AS BIGINT) AS repeats, CAST(m.invalid AS BIGINT) AS invalid
+FROM per_row r JOIN per_msg m USING (ingest_date)"""
+
+LATE_START_LOGS_SQL = f"""WITH {LOG_MESSAGES_CTE}
+, s AS (SELECT *, CAST(epoch_ms(ts) AS DATE) AS dt FROM logs WHERE valid AND is_start)
+SELECT dt, CAST(count(*) AS BIGINT) AS late_logs, CAST(count(DISTINCT mid) AS BIGINT) AS late_devices
+FROM s
+WHERE epoch_ms(received_at) > (CAST(epoch(CAST(dt AS TIMESTAMP)) AS BIGINT) * 1000 + 86400000 + 25 * 3600000)
+GROUP BY dt"""
+
+DAILY_ACTIVE_DEVICES_SQL = f"""WITH {LOG_MESSAGES_CTE}
+SELECT dt, mid, uid, ar, ch, vc, hr, mi, ts FROM dau"""
+
+DAU_TOTAL_SQL = f"""WITH {LOG_MESSAGES_CTE}
+SELECT DATE '2025-06-10' AS dt, CAST(count(*) AS BIGINT) AS dau FROM dau WHERE dt = DATE '2025-06-10'"""
+
+DAU_BY_HOUR_SQL = f"""WITH {LOG_MESSAGES_CTE}
+SELECT hr, CAST(count(*) AS BIGINT) AS dau FROM dau WHERE dt = DATE '2025-06-10' GROUP BY hr"""
+
+NEW_DEVICES_SQL = f"""WITH {LOG_MESSAGES_CTE}
+, firsts AS (SELECT mid, min(dt) AS first_dt FROM start_logs GROUP BY mid)
+SELECT DATE '2025-06-10' AS dt, CAST(count(*) FILTER (WHERE first_dt = DATE '2025-06-10') AS BIGINT) AS new_devices
+FROM firsts"""
+
+REALTIME_HOUR_DAU_SQL = f"""WITH {LOG_MESSAGES_CTE}
+SELECT CASE WHEN dt = DATE '2025-06-10' THEN 'today' ELSE 'yesterday' END AS day, hr,
+       CAST(count(*) AS BIGINT) AS value
+FROM dau WHERE dt IN (DATE '2025-06-10', DATE '2025-06-09') GROUP BY 1, 2"""

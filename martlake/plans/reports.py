@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import activity, reports
+from .logs import LOG_MESSAGES_CTE
+from .orders import WIDE_CTE
 from .warehouse import BRAND_RANGE, DEFAULT_DATE, TOP_N, Warehouse
 
 
@@ -118,3 +120,103 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str, accuracy:
                .agg(F.count(F.lit(1)).alias("orders"), q.alias("_q")))
     return per_day.select("dt", "orders", F.col("_q")[0].cast("decimal(16,2)").alias("p50"),
                           F.col("_q")[1].cast("decimal(16,2)").alias("p90"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered under their own names.
+
+WIDE_SQL_PREFIX = f"WITH {WIDE_CTE}"
+
+REVENUE_TOTAL_SQL = f"""{WIDE_SQL_PREFIX}
+SELECT DATE '2025-06-10' AS dt,
+       CAST(coalesce(sum(final_detail_amount) FILTER (WHERE dt = DATE '2025-06-10'), 0) AS DECIMAL(38,2))
+         AS order_amount
+FROM wide"""
+
+REVENUE_BY_HOUR_SQL = f"""{WIDE_SQL_PREFIX}
+SELECT strftime(create_time AT TIME ZONE 'UTC', '%H') AS hr,
+       CAST(sum(final_detail_amount) AS DECIMAL(38,2)) AS order_amount
+FROM wide WHERE dt = DATE '2025-06-10' GROUP BY 1"""
+
+REALTIME_HOUR_REVENUE_SQL = f"""{WIDE_SQL_PREFIX}
+SELECT CASE WHEN dt = DATE '2025-06-10' THEN 'today' ELSE 'yesterday' END AS day,
+       strftime(create_time AT TIME ZONE 'UTC', '%H') AS hr,
+       CAST(sum(final_detail_amount) AS DECIMAL(38,2)) AS value
+FROM wide WHERE dt IN (DATE '2025-06-10', DATE '2025-06-09') GROUP BY 1, 2"""
+
+BRAND_STAT_CTE = """
+brand_stat AS (
+  SELECT make_timestamp((epoch_us(create_time) // 5000000) * 5000000 + 5000000) AT TIME ZONE 'UTC' AS stat_time,
+         tm_id AS trademark_id, tm_name AS trademark_name,
+         CAST(sum(final_detail_amount) AS DECIMAL(38,2)) AS amount
+  FROM wide GROUP BY 1, 2, 3
+),
+brand_between AS (
+  SELECT trademark_id, trademark_name, CAST(sum(amount) AS DECIMAL(38,2)) AS amount FROM brand_stat
+  WHERE stat_time > TIMESTAMPTZ '2025-06-09 00:00:00+00' AND stat_time < TIMESTAMPTZ '2025-06-23 00:00:00+00'
+  GROUP BY 1, 2
+),
+brand_top AS (
+  SELECT CAST(row_number() OVER (ORDER BY amount DESC, trademark_id ASC NULLS LAST,
+                                 trademark_name ASC NULLS LAST) AS INTEGER) AS rank,
+         trademark_id, trademark_name, amount
+  FROM brand_between
+  ORDER BY amount DESC, trademark_id ASC NULLS LAST, trademark_name ASC NULLS LAST LIMIT 5
+)"""
+
+BRAND_AMOUNT_STAT_SQL = f"""{WIDE_SQL_PREFIX}, {BRAND_STAT_CTE}
+SELECT * FROM brand_stat"""
+
+BRAND_REVENUE_BETWEEN_SQL = f"""{WIDE_SQL_PREFIX}, {BRAND_STAT_CTE}
+SELECT * FROM brand_between"""
+
+TOP_BRANDS_SQL = f"""{WIDE_SQL_PREFIX}, {BRAND_STAT_CTE}
+SELECT * FROM brand_top"""
+
+TRADEMARK_SUM_CHART_SQL = f"""{WIDE_SQL_PREFIX}, {BRAND_STAT_CTE}
+SELECT trademark_name AS x, amount AS y, CAST(1 AS INTEGER) AS s FROM brand_top"""
+
+BRAND_REVENUE_BY_DAY_SQL = f"""{WIDE_SQL_PREFIX}
+SELECT dt, tm_id, tm_name, CAST(sum(final_detail_amount) AS DECIMAL(38,2)) AS order_amount,
+       CAST(sum(sku_num) AS BIGINT) AS units
+FROM wide GROUP BY 1, 2, 3"""
+
+REVENUE_BY_CATEGORY_DAY_SQL = f"""{WIDE_SQL_PREFIX}
+SELECT dt, category3_id, category3_name, CAST(sum(final_detail_amount) AS DECIMAL(38,2)) AS order_amount,
+       CAST(sum(sku_num) AS BIGINT) AS units
+FROM wide GROUP BY 1, 2, 3"""
+
+REVENUE_BY_PROVINCE_DAY_SQL = f"""{WIDE_SQL_PREFIX}
+SELECT dt, province_name, CAST(sum(final_detail_amount) AS DECIMAL(38,2)) AS order_amount,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(DISTINCT user_id) AS BIGINT) AS buyers
+FROM wide GROUP BY 1, 2"""
+
+REVENUE_BY_AGE_GROUP_GENDER_SQL = f"""{WIDE_SQL_PREFIX}
+SELECT user_age_group, user_gender, CAST(sum(final_detail_amount) AS DECIMAL(38,2)) AS order_amount,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS buyers
+FROM wide GROUP BY 1, 2"""
+
+FIRST_ORDER_REVENUE_BY_DAY_SQL = f"""{WIDE_SQL_PREFIX}
+SELECT dt, if_first_order, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(sum(final_detail_amount) AS DECIMAL(38,2)) AS order_amount
+FROM wide GROUP BY 1, 2"""
+
+REALTIME_TOTAL_SQL = f"""{WIDE_SQL_PREFIX}, {LOG_MESSAGES_CTE}
+, firsts AS (SELECT mid, min(dt) AS first_dt FROM start_logs GROUP BY mid)
+SELECT 'dau' AS id, '新增日活' AS name,
+       CAST((SELECT count(*) FROM dau WHERE dt = DATE '2025-06-10') AS DECIMAL(38,2)) AS value
+UNION ALL
+SELECT 'new_mid', '新增设备',
+       CAST((SELECT count(*) FROM firsts WHERE first_dt = DATE '2025-06-10') AS DECIMAL(38,2))
+UNION ALL
+SELECT 'order_amount', '新增交易额',
+       CAST(coalesce((SELECT sum(final_detail_amount) FROM wide WHERE dt = DATE '2025-06-10'), 0) AS DECIMAL(38,2))"""
+
+DAILY_KPIS_SQL = f"""{WIDE_SQL_PREFIX}, {LOG_MESSAGES_CTE}
+, firsts AS (SELECT mid, min(dt) AS first_dt FROM start_logs GROUP BY mid)
+, a AS (SELECT dt, count(*) AS dau FROM dau GROUP BY dt)
+, n AS (SELECT first_dt AS dt, count(*) AS new_devices FROM firsts GROUP BY 1)
+, o AS (SELECT dt, count(DISTINCT order_id) AS orders, sum(final_detail_amount) AS order_amount FROM wide GROUP BY dt)
+SELECT coalesce(a.dt, o.dt) AS dt, CAST(coalesce(a.dau, 0) AS BIGINT) AS dau,
+       CAST(coalesce(n.new_devices, 0) AS BIGINT) AS new_devices, CAST(coalesce(o.orders, 0) AS BIGINT) AS orders,
+       CAST(coalesce(o.order_amount, 0) AS DECIMAL(38,2)) AS order_amount
+FROM a FULL OUTER JOIN o ON a.dt = o.dt LEFT JOIN n ON n.dt = coalesce(a.dt, o.dt)"""
