@@ -24,7 +24,8 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", app_name: str = "martlake",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
