@@ -47,41 +47,26 @@ def user_first_orders(orders: DataFrame) -> DataFrame:
             .select("user_id", F.lit("1").alias("if_consumed"), F.col("_first.id").alias("first_order_id")))
 
 
-def flag_first_orders(orders: DataFrame, status: DataFrame | None = None) -> DataFrame:
-    """Add ``if_first_order``: '1' for each user's first order, else '0'.
+def flag_first_orders(orders: DataFrame) -> DataFrame:
+    """Add ``if_first_order``: '1' for each user's first order, else '0'."""
+    return flag_with_firsts(orders, orders)
+
+
+def flag_with_firsts(orders: DataFrame, all_orders: DataFrame) -> DataFrame:
+    """Flag ``orders`` using the first orders found over ``all_orders``.
 
     The flag is attached by joining on the order id (unique, evenly spread)
     rather than on the user id, which would send a frequent buyer's orders to
-    one task.  ``status`` (user_id, first_order_id) overrides the computed first
-    order for users already known.
+    one task.
     """
-    firsts = user_first_orders(orders).select("user_id", "first_order_id")
-    if status is not None:
-        known = status.select("user_id", F.col("first_order_id").alias("_known"))
-        firsts = (firsts.join(known, "user_id", "left")
-                  .select("user_id", F.coalesce("_known", "first_order_id").alias("first_order_id")))
-    marks = firsts.select(F.col("first_order_id").alias("_fid"), F.lit("1").alias("_flag"))
-    flagged = orders.join(marks, orders.id == marks._fid, "left")
-    return flagged.select(*orders.columns, F.coalesce("_flag", F.lit("0")).alias("if_first_order"))
-
-
-def flag_with_firsts(orders: DataFrame, all_orders: DataFrame) -> DataFrame:
-    """Flag a subset of orders using first orders found over ``all_orders``."""
     marks = (user_first_orders(all_orders)
              .select(F.col("first_order_id").alias("_fid"), F.lit("1").alias("_flag")))
     flagged = orders.join(marks, orders.id == marks._fid, "left")
     return flagged.select(*orders.columns, F.coalesce("_flag", F.lit("0")).alias("if_first_order"))
 
 
-def enrich_headers(orders: DataFrame, provinces: DataFrame, users: DataFrame,
-                   all_orders: DataFrame | None = None) -> DataFrame:
-    """Header facts: time parts, first-order flag, province and user attributes.
-
-    Missing or null keys leave the looked-up columns NULL and keep the row.
-    ``all_orders`` (default ``orders``) is the order history first orders are
-    taken from, so a date-bounded subset is still flagged against all history.
-    """
-    flagged = flag_with_firsts(orders, all_orders if all_orders is not None else orders)
+def attach_header_dimensions(flagged: DataFrame, provinces: DataFrame, users: DataFrame) -> DataFrame:
+    """Time parts plus province and user attributes by left lookups; missing keys leave NULLs."""
     prov = provinces.select(F.col("id").alias("_pid"), F.col("name").alias("province_name"),
                             F.col("area_code").alias("province_area_code"),
                             F.col("iso_code").alias("province_iso_code"))
@@ -95,6 +80,17 @@ def enrich_headers(orders: DataFrame, provinces: DataFrame, users: DataFrame,
                       "user_gender")
 
 
+def enrich_headers(orders: DataFrame, provinces: DataFrame, users: DataFrame,
+                   all_orders: DataFrame | None = None) -> DataFrame:
+    """Header facts: time parts, first-order flag, province and user attributes.
+
+    ``all_orders`` (default ``orders``) is the order history first orders are
+    taken from, so a date-bounded subset is still flagged against all history.
+    """
+    flagged = flag_with_firsts(orders, all_orders if all_orders is not None else orders)
+    return attach_header_dimensions(flagged, provinces, users)
+
+
 def bare_headers(orders: DataFrame) -> DataFrame:
     """Header rows shaped like header facts, with the looked-up columns NULL."""
     nulls = {"if_first_order": "string", "province_name": "string", "province_area_code": "string",
