@@ -68,6 +68,7 @@ def log_frame(spark, lines, received=None):
 
 
 def test_routing_and_first_seen(spark):
+    # Log lines, the broken ones included, are made up for the test.
     lines = ['{"common":{"mid":"a"},"start":{},"ts":1704153599000}',
              '{"common":{"mid":"a"},"start":{},"ts":1704153599500}',
              '{"common":{"mid":"a"},"start":{},"ts":1704153600000}',
@@ -91,6 +92,7 @@ def test_routing_and_first_seen(spark):
 
 
 def test_duplicate_deliveries_count_once(spark):
+    # A repeated delivery and a broken line, made up for the test.
     line = '{"common":{"mid":"a"},"start":{},"ts":1704153599000}'
     rows = [(1, 0, ts(2024, 1, 2), line), (1, 0, ts(2024, 1, 2), line), (2, 0, ts(2024, 1, 2), "{bad")]
     df = spark.createDataFrame(rows, "log_offset long, log_partition int, received_at timestamp, line string")
@@ -108,6 +110,7 @@ def change_frame(spark, rows):
 
 
 def test_maxwell_routing_rules(spark):
+    # Change messages, including a truncated and a non-object payload, made up for the test.
     rows = [("order_info", "insert", '{"id":1}'), ("order_info", "update", '{"id":1}'),
             ("order_info", "bootstrap-insert", '{"id":1}'), ("order_info", "INSERT", '{"id":1}'),
             ("user_info", "update", '{"id":1}'), ("user_info", "delete", '{"id":1}'),
