@@ -7,7 +7,7 @@ fields are then read by exact name with ``try_variant_get``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .timeparts import text_to_utc_timestamp
@@ -18,6 +18,17 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text_col: str, keep: list[str], out_col: str = "_v") -> DataFrame:
+    """``keep`` columns plus the VARIANT of ``text_col``, parsed exactly once per row.
+
+    The parse is produced by a generator over a one-element array.  Predicates
+    on fields of the result cannot be pushed beneath a generator, so Catalyst
+    cannot copy the parse into an earlier filter (which would parse each row
+    several times, and before any repartition that spreads the work).
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(parse(F.col(text_col)).alias(out_col)))))
+
+
 def field_text(payload: Column, path: str) -> Column:
     """A field as text: strings as they are, numbers and nested values as their JSON text."""
     return F.try_variant_get(payload, path, "string")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonfields import field_text, parse
+from ..functions.jsonfields import field_text, parse, with_parsed
 from ..functions.timeparts import MICROS_PER_DAY, MILLIS_PER_DAY, floor_div, millis_date, millis_hour
 
 MESSAGE_KEY = ["log_partition", "log_offset"]
@@ -38,8 +38,7 @@ def parse_lines(app_log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     (a path on an array or scalar is NULL), so ``valid`` implies an object.
     """
     keep = keep if keep is not None else app_log.columns
-    v = parse(F.col("line"))
-    parsed = app_log.select(*keep, v.alias("_v"))
+    parsed = with_parsed(app_log, "line", keep)
     ts = _epoch_ms(field_text(F.col("_v"), "$.ts"))
     out = parsed.select(
         *keep,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonfields import is_nonempty_object, is_object, parse, typed_field
+from ..functions.jsonfields import is_nonempty_object, is_object, typed_field, with_parsed
 
 MAXWELL_KEY = ["msg_partition", "msg_offset"]
 
@@ -66,11 +66,11 @@ def decode_rows(routed: DataFrame, fields: dict[str, str], payload_col: str = "d
     ``fields`` maps column name to Spark type.  Text numbers are cast; values that
     do not cast become NULL.
     """
-    v = parse(F.col(payload_col))
-    staged = routed.select(
+    keyed = routed.select(
         F.col(sequence_col).cast("long").alias("_seq"),
         (F.col(partition_col).cast("long") if partition_col else F.lit(0).cast("long")).alias("_part"),
-        v.alias("_v"))
+        F.col(payload_col).alias("_payload"))
+    staged = with_parsed(keyed, "_payload", ["_seq", "_part"])
     return staged.select("_seq", "_part", *[typed_field(F.col("_v"), name, t).alias(name)
                                              for name, t in fields.items()])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import activity, dimensions, orders as ord_ops, wide as wide_ops
 from ..operators.orders import LINE_COLUMNS, ORDER_COLUMNS
 from ..sources.tables import (APP_LOG, BASE_CATEGORY3, BASE_PROVINCE, BASE_TRADEMARK, DB_CHANGES,
-                              ORDER_DETAIL, ORDER_INFO, SKU_INFO, SPU_INFO, USER_INFO, Tables)
+                              ORDER_DETAIL, ORDER_INFO, SKU_INFO, SPU_INFO, USER_INFO, Tables, spread)
 
 DEFAULT_DATE = _dt.date(2025, 6, 10)
 DEFAULT_AS_OF = _dt.date(2025, 6, 30)
@@ -43,7 +43,7 @@ class Warehouse:
     # raw inputs -----------------------------------------------------------------
     @cached_property
     def app_log(self) -> DataFrame:
-        return self.tables.read(APP_LOG, ["log_partition", "log_offset", "received_at", "line"])
+        return spread(self.tables.read(APP_LOG, ["log_partition", "log_offset", "received_at", "line"]))
 
     @cached_property
     def db_changes(self) -> DataFrame:
