@@ -22,24 +22,22 @@ def allocate(rows: DataFrame, order_col: str = "order_id", line_col: str = "orde
              original_col: str = "original_total_amount", final_col: str = "final_total_amount",
              out_col: str = "final_detail_amount") -> DataFrame:
     """Add ``amount`` (DECIMAL(38,2)) and the allocated share (DECIMAL(16,2)) to order-line rows."""
-    amount_c = to_cents(F.col(price_col)) * F.col(quantity_col).cast("decimal(20,0)")
-    staged = rows.withColumn("_amt", amount_c.cast("decimal(38,0)"))
-    staged = staged.withColumn("_orig", to_cents(F.col(original_col))).withColumn("_fin", to_cents(F.col(final_col)))
-    staged = staged.withColumn("_prop", round_half_up_ratio(F.col("_fin") * F.col("_amt"), F.col("_orig")))
+    amount_c = (to_cents(F.col(price_col)) * F.col(quantity_col).cast("decimal(20,0)")).cast("decimal(38,0)")
+    orig_c, fin_c = to_cents(F.col(original_col)), to_cents(F.col(final_col))
+    staged = rows.select("*", amount_c.alias("_amt"), orig_c.alias("_orig"), fin_c.alias("_fin"),
+                         round_half_up_ratio(fin_c * amount_c, orig_c).alias("_prop"))
     before = Window.partitionBy(order_col).orderBy(line_col).rowsBetween(Window.unboundedPreceding, -1)
-    staged = (staged
-              .withColumn("_amt_before", F.coalesce(F.sum("_amt").over(before), F.lit(0)).cast("decimal(38,0)"))
-              .withColumn("_prop_before", F.coalesce(F.sum("_prop").over(before), F.lit(0)).cast("decimal(38,0)")))
-    closing = F.col("_amt") == (F.col("_orig") - F.col("_amt_before"))
-    staged = staged.withColumn("_closing", closing.cast("int"))
-    staged = staged.withColumn("_closings_before",
-                               F.coalesce(F.sum("_closing").over(before), F.lit(0)))
-    share = F.when((F.col("_closing") == 1) & (F.col("_closings_before") == 0),
+    amt_before = F.coalesce(F.sum("_amt").over(before), F.lit(0)).cast("decimal(38,0)")
+    closing = (F.col("_amt") == (F.col("_orig") - amt_before)).cast("int")
+    staged = staged.select("*", closing.alias("_closing"),
+                           F.coalesce(F.sum("_prop").over(before), F.lit(0)).cast("decimal(38,0)").alias("_prop_before"))
+    closings_before = F.coalesce(F.sum("_closing").over(before), F.lit(0))
+    share = F.when((F.col("_closing") == 1) & (closings_before == 0),
                    F.col("_fin") - F.col("_prop_before")).otherwise(F.col("_prop"))
-    out = staged.withColumn(out_col, from_cents(share))
-    out = out.withColumn("amount", from_cents(F.col("_amt"), "decimal(38,2)"))
-    return out.drop("_amt", "_orig", "_fin", "_prop", "_amt_before", "_prop_before", "_closing",
-                    "_closings_before")
+    helpers = {"_amt", "_orig", "_fin", "_prop", "_closing", "_prop_before"}
+    kept = [c for c in staged.columns if c not in helpers]
+    return staged.select(*kept, from_cents(share).alias(out_col),
+                         from_cents(F.col("_amt"), "decimal(38,2)").alias("amount"))
 
 
 def allocate_payment(orders: DataFrame, lines: DataFrame) -> DataFrame:

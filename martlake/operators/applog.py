@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.jsonfields import field_text, parse, with_parsed
+from ..sources.tables import spread
 from ..functions.timeparts import MICROS_PER_DAY, MILLIS_PER_DAY, floor_div, millis_date, millis_hour
 
 MESSAGE_KEY = ["log_partition", "log_offset"]
@@ -94,7 +95,7 @@ def start_logs(app_log: DataFrame, dedupe: bool = True, keep: list[str] | None =
     shuffle of the largest table.
     """
     keep = keep if keep is not None else MESSAGE_KEY
-    src = distinct_messages(app_log) if dedupe else app_log
+    src = distinct_messages(app_log) if dedupe else spread(app_log)
     parsed = parse_lines(src, keep=keep)
     return (parsed.where(F.col("valid") & F.col("is_start")
                          & F.col("mid").isNotNull() & (F.length("mid") > 0))
@@ -126,7 +127,7 @@ def delivery_quality(app_log: DataFrame) -> DataFrame:
     Rows are first collapsed per message position (an even, unskewed shuffle),
     then summed per day.
     """
-    per_message = (parse_lines(app_log, keep=MESSAGE_KEY + ["received_at", "line"])
+    per_message = (parse_lines(spread(app_log), keep=MESSAGE_KEY + ["received_at", "line"])
                    .groupBy(*MESSAGE_KEY)
                    .agg(F.count(F.lit(1)).alias("copies"),
                         F.min(F.unix_micros("received_at")).alias("received_us"),

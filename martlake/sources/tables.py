@@ -70,9 +70,14 @@ class Tables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._scans: dict[str, DataFrame] = {}
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name, columns)
+        """The table, narrowed to ``columns``; its file listing and footer are read once per instance."""
+        if name not in self._scans:
+            self._scans[name] = read_table(self.spark, self.tables_dir, name)
+        df = self._scans[name]
+        return df.select(*columns) if columns else df
 
     def path(self, name: str) -> str:
         return table_path(self.tables_dir, name)
