@@ -46,7 +46,8 @@ def write_daily_keyed(df: DataFrame, path: str, key: list[str], dt_col: str = "d
     rewriting a day replaces its rows instead of adding copies.
     """
     unique = df.dropDuplicates([dt_col, *key])
-    (unique.repartition(dt_col).write.mode("overwrite")
+    # Hashing on the day and the key spreads a large day over many tasks.
+    (unique.repartition(dt_col, *key).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(dt_col).parquet(path))
 
 
