@@ -74,3 +74,13 @@ def text_to_utc_timestamp(text: Column) -> Column:
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later``, truncated toward zero."""
     return int_div(F.unix_micros(later) - F.unix_micros(earlier), MICROS_PER_SECOND)
+
+
+def previous_day(d: Column) -> Column:
+    """One calendar day earlier."""
+    return F.date_sub(d, 1)
+
+
+def dataset_name(prefix: str, d: Column, pattern: str = "yyyy-MM-dd") -> Column:
+    """Name of a per-day dataset, e.g. ``prefix`` followed by the date as 'yyyy-MM-dd' or 'yyyyMMdd'."""
+    return F.concat(F.lit(prefix), F.date_format(d, pattern))

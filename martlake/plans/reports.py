@@ -220,3 +220,13 @@ SELECT coalesce(a.dt, o.dt) AS dt, CAST(coalesce(a.dau, 0) AS BIGINT) AS dau,
        CAST(coalesce(n.new_devices, 0) AS BIGINT) AS new_devices, CAST(coalesce(o.orders, 0) AS BIGINT) AS orders,
        CAST(coalesce(o.order_amount, 0) AS DECIMAL(38,2)) AS order_amount
 FROM a FULL OUTER JOIN o ON a.dt = o.dt LEFT JOIN n ON n.dt = coalesce(a.dt, o.dt)"""
+
+
+def realtime_hour(spark: SparkSession, tables_dir: str, metric: str, date=DEFAULT_DATE) -> DataFrame:
+    """Hourly series of a metric for a day and the day before: 'dau' or 'order_amount'."""
+    from . import logs
+    if metric == "dau":
+        return logs.realtime_hour_dau(spark, tables_dir, date)
+    if metric == "order_amount":
+        return realtime_hour_revenue(spark, tables_dir, date)
+    raise ValueError(f"unknown metric {metric!r}; expected 'dau' or 'order_amount'")

@@ -50,3 +50,17 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     raw = reader.load()
     return raw.selectExpr("topic", "CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value",
                           "partition", "offset", "timestamp")
+
+
+def write_topic(df: DataFrame, bootstrap_servers: str, checkpoint: str, topic: str | None = None,
+                trigger: dict | None = None):
+    """Publish a stream's ``value`` (and optional ``key``) column to Kafka.
+
+    With ``topic`` every row goes there; without it each row names its own in a
+    ``topic`` column.  Needs the Kafka connector on the classpath.
+    """
+    writer = (df.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
+    if topic:
+        writer = writer.option("topic", topic)
+    return writer.start()

@@ -240,3 +240,18 @@ def test_search_words_and_highlight(spark):
     assert marked[4] == "Über <em>market</em>"
     page = search.search_page(found, "n_chars", "doc_id", 1, 20).collect()
     assert [(r.pos, r.doc_id) for r in page] == [(2, 1)]
+
+
+def test_previous_day_and_dataset_names(spark):
+    from martlake.functions.timeparts import dataset_name, previous_day
+    df = spark.createDataFrame([(dt.date(2024, 3, 1),)], "d date")
+    row = df.select(previous_day(F.col("d")).alias("p"), dataset_name("dau_", F.col("d")).alias("a"),
+                    dataset_name("order_", F.col("d"), "yyyyMMdd").alias("b")).first()
+    assert (row.p, row.a, row.b) == (dt.date(2024, 2, 29), "dau_2024-03-01", "order_20240301")
+
+
+def test_unknown_hourly_metric_is_rejected(spark, sf001):
+    import pytest
+    from martlake.plans import reports as report_plans
+    with pytest.raises(ValueError):
+        report_plans.realtime_hour(spark, sf001, "clicks")
