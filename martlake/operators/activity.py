@@ -38,6 +38,11 @@ def device_days(app_log: DataFrame) -> DataFrame:
     return start_logs(app_log, dedupe=False, keep=["line"]).select("dt", "mid").distinct()
 
 
+def device_starts(app_log: DataFrame) -> DataFrame:
+    """(dt, mid) of every valid start log with a device id; not deduplicated."""
+    return start_logs(app_log, dedupe=False, keep=["line"]).select("dt", "mid")
+
+
 def _date(value) -> _dt.date:
     return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(str(value))
 
@@ -57,7 +62,7 @@ def dau_by_hour(dau: DataFrame, date) -> DataFrame:
 
 
 def first_active_day(days: DataFrame) -> DataFrame:
-    """Each device's earliest active day."""
+    """Each device's earliest active day, from any (dt, mid) rows: distinct or not."""
     return days.groupBy("mid").agg(F.min("dt").alias("first_dt"))
 
 
@@ -81,4 +86,4 @@ def approx_daily_devices(app_log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 __all__ = ["COMMON_FIELDS", "DAU_COLUMNS", "approx_daily_devices", "daily_first_seen", "dau_by_hour",
-           "dau_total", "device_days", "first_active_day", "new_devices", "new_devices_by_day"]
+           "dau_total", "device_days", "device_starts", "first_active_day", "new_devices", "new_devices_by_day"]

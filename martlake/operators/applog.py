@@ -112,11 +112,16 @@ def log_time_parts(app_log: DataFrame, late_after_seconds: int = 60) -> DataFram
 
 
 def late_start_logs(app_log: DataFrame, allowed_hours_after_day: int = 25) -> DataFrame:
-    """Start logs that arrive more than the allowed hours after their UTC day ends."""
-    parsed = parse_lines(distinct_messages(app_log), keep=MESSAGE_KEY + ["received_at", "line"])
+    """Start logs that arrive more than the allowed hours after their UTC day ends.
+
+    Repeated deliveries are identical rows, so the (few) late start logs are
+    selected first and only they are deduplicated.
+    """
+    parsed = parse_lines(spread(app_log), keep=MESSAGE_KEY + ["received_at", "line"])
     starts = parsed.where(F.col("valid") & F.col("is_start")).withColumn("dt", millis_date(F.col("ts")))
     limit_ms = (F.unix_date("dt").cast("long") + 1) * F.lit(MILLIS_PER_DAY) + F.lit(allowed_hours_after_day * 3_600_000)
-    late = starts.where(F.unix_millis(F.col("received_at")) > limit_ms)
+    late = (starts.where(F.unix_millis(F.col("received_at")) > limit_ms)
+            .select(*MESSAGE_KEY, "dt", "mid").dropDuplicates(MESSAGE_KEY))
     return (late.groupBy("dt")
             .agg(F.count(F.lit(1)).alias("late_logs"), F.countDistinct("mid").alias("late_devices")))
 

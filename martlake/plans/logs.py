@@ -58,7 +58,7 @@ def dau_by_hour(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> Data
 
 def new_devices(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> DataFrame:
     w = Warehouse(spark, tables_dir)
-    return activity.new_devices(w.device_days, date)
+    return activity.new_devices(w.device_starts, date)
 
 
 def approx_daily_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,14 +41,14 @@ def realtime_total(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> D
     d = _date(date)
     w = Warehouse(spark, tables_dir)
     wide = w.wide(d, d, enrich_headers=False, enrich_lines=False)
-    return reports.realtime_total(activity.dau_total(w.device_days, d), activity.new_devices(w.device_days, d),
+    return reports.realtime_total(activity.dau_total(w.device_days, d), activity.new_devices(w.device_starts, d),
                                   reports.revenue_total(wide, d))
 
 
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
     wide = w.wide(enrich_headers=False, enrich_lines=False)
-    return reports.daily_kpis(w.device_days, activity.new_devices_by_day(w.device_days), wide)
+    return reports.daily_kpis(w.device_days, activity.new_devices_by_day(w.device_starts), wide)
 
 
 def _brand_stats(w: Warehouse) -> DataFrame:

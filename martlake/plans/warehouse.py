@@ -127,3 +127,8 @@ class Warehouse:
     @cached_property
     def device_days(self) -> DataFrame:
         return activity.device_days(self.app_log)
+
+    @cached_property
+    def device_starts(self) -> DataFrame:
+        """(dt, mid) of every valid start log, repeats included: enough for minimums and distinct counts."""
+        return activity.device_starts(self.app_log)
