@@ -65,7 +65,7 @@ def user_age_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("id", "age", "age_group", "gender_name")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered under their own names.
+# Equivalent SQL (DuckDB dialect) over the raw tables registered under their own names.
 
 CHANGE_MESSAGES_CTE = """
 chg AS (

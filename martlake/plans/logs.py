@@ -75,7 +75,7 @@ def realtime_hour_dau(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -
                                activity.dau_by_hour(dau, d - _dt.timedelta(days=1)), "dau", "long")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# Equivalent SQL (DuckDB dialect) over the raw tables registered as views under
 # their own names.  The test suite runs each statement and compares it with the
 # job of the same name.
 

@@ -94,7 +94,7 @@ def allocation_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return allocation_balance(wide, w.lines())
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered under their own names.
+# Equivalent SQL (DuckDB dialect) over the raw tables registered under their own names.
 
 ORDERS_CTE = """
 orders AS (

@@ -122,7 +122,7 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str, accuracy:
                           F.col("_q")[1].cast("decimal(16,2)").alias("p90"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered under their own names.
+# Equivalent SQL (DuckDB dialect) over the raw tables registered under their own names.
 
 WIDE_SQL_PREFIX = f"WITH {WIDE_CTE}"
 
