@@ -22,6 +22,24 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
+               max_file_partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Shuffle and scan sizing for an input of ``input_bytes``.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    before adaptive execution coalesces small ones and splits skewed ones; scans
+    read up to ``max_file_partition_bytes`` per task.  For 100 TB this gives
+    ~400,000 initial shuffle partitions, within what AQE coalesces well.
+    """
+    partitions = max(8, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(max_file_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "martlake",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     builder = (SparkSession.builder.master(master).appName(app_name)

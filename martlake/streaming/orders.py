@@ -36,6 +36,17 @@ def known_status(spark: SparkSession, status_dir: str, before_batch: int | None
     return status.drop("batch_id") if "batch_id" in status.columns else status
 
 
+def compact_status(spark: SparkSession, status_dir: str, out_dir: str) -> str:
+    """Write the status of all batches as one table, one row per user, in a new folder.
+
+    The per-batch status folders grow by one per micro-batch; a compacted copy
+    lets readers and a restarted job (pointed at the new folder) scan few files.
+    """
+    status = known_status(spark, status_dir)
+    status.dropDuplicates(["user_id"]).write.mode("errorifexists").parquet(os.path.join(out_dir, "batch_id=0"))
+    return out_dir
+
+
 def flag_batch(spark: SparkSession, orders: DataFrame, status_dir: str, batch_id: int) -> DataFrame:
     """Flag one batch's orders against the status of earlier batches, and record new first orders.
 

@@ -194,3 +194,22 @@ def test_daily_first_seen_stream_and_archive(spark, tmp_path):
     assert keys == [("2024-01-01", "a", "23"), ("2024-01-02", "a", "00"), ("2024-01-02", "b", "03")]
     archived = sorted(r.log_offset for r in spark.read.json(arch).collect())
     assert archived == [1, 2, 3, 4, 5]
+
+
+def test_status_compaction_keeps_one_row_per_user(spark, tmp_path):
+    src, status, out, ck = (str(tmp_path / p) for p in ("src", "status", "out", "ck"))
+    t = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    schema = spark.createDataFrame([], ORDER_SCHEMA).schema
+    for i, rows in enumerate([[(1, 7, t), (2, 8, t)], [(3, 7, t), (4, 9, t)]]):
+        deliver(spark, rows, ORDER_SCHEMA, src, i)
+        run_to_end(orders.first_orders_stream(read_files_stream(spark, src, schema, 1), status, out, ck))
+    compacted = orders.compact_status(spark, status, str(tmp_path / "compacted"))
+    got = sorted((r.user_id, r.first_order_id) for r in orders.known_status(spark, compacted).collect())
+    assert got == [(7, 1), (8, 2), (9, 4)]
+
+
+def test_scale_conf_sizes_partitions():
+    from martlake.session import scale_conf
+    conf = scale_conf(100 * 1024 ** 4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
+    assert int(scale_conf(10)["spark.sql.shuffle.partitions"]) == 8
