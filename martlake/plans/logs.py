@@ -169,3 +169,6 @@ REALTIME_HOUR_DAU_SQL = f"""WITH {LOG_MESSAGES_CTE}
 SELECT CASE WHEN dt = DATE '2025-06-10' THEN 'today' ELSE 'yesterday' END AS day, hr,
        CAST(count(*) AS BIGINT) AS value
 FROM dau WHERE dt IN (DATE '2025-06-10', DATE '2025-06-09') GROUP BY 1, 2"""
+
+ARCHIVE_APP_LOGS_SQL = """SELECT DISTINCT log_partition, log_offset, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, line
+FROM app_log"""
