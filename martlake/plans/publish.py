@@ -8,6 +8,7 @@ adding copies, and days not in the run are left alone.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -57,3 +58,20 @@ def publish_rejects(spark: SparkSession, tables_dir: str, logs_dir: str, changes
     w = Warehouse(spark, tables_dir)
     applog.rejected_lines(w.app_log).write.mode("overwrite").parquet(logs_dir)
     changes.quarantine_changes(w.db_changes).write.mode("overwrite").parquet(changes_dir)
+
+
+def publish_topic(df, out_dir: str, topic: str) -> None:
+    """Write ``value`` messages (JSON text) into the topic's folder; rerunning replaces the topic."""
+    df.select("value").write.mode("overwrite").text(os.path.join(out_dir, f"topic={topic}"))
+
+
+def publish_order_records(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Enriched order headers as JSON messages in the ``dwd_order_info`` topic folder."""
+    publish_topic(ord_ops.encode_headers(Warehouse(spark, tables_dir).header_facts()), out_dir, "dwd_order_info")
+
+
+def publish_wide_records(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Wide order rows as JSON messages in the ``dws_order_wide`` topic folder."""
+    from ..functions.jsonfields import encode_json
+    wide = Warehouse(spark, tables_dir).wide().select(encode_json(WIDE_COLUMNS).alias("value"))
+    publish_topic(wide, out_dir, "dws_order_wide")

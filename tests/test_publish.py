@@ -29,3 +29,15 @@ def test_wide_and_index_publish_once(spark, sf001, tmp_path):
     assert index.count() == index.select("id").distinct().count()
     publish.publish_order_wide(spark, sf001, wide_dir, days=[dt.date(2025, 6, 10)])
     assert spark.read.parquet(wide_dir).count() == total
+
+
+def test_topics_hold_one_message_per_row(spark, sf001, tmp_path):
+    import json
+    out = str(tmp_path / "topics")
+    for _ in range(2):
+        publish.publish_order_records(spark, sf001, out)
+        publish.publish_wide_records(spark, sf001, out)
+    headers = spark.read.text(os.path.join(out, "topic=dwd_order_info")).collect()
+    wide = spark.read.text(os.path.join(out, "topic=dws_order_wide")).collect()
+    assert len({json.loads(r.value)["id"] for r in headers}) == len(headers) == 1499
+    assert len(wide) == 3361 and all("order_detail_id" in json.loads(r.value) for r in wide[:10])

@@ -213,3 +213,34 @@ def test_scale_conf_sizes_partitions():
     conf = scale_conf(100 * 1024 ** 4)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
     assert int(scale_conf(10)["spark.sql.shuffle.partitions"]) == 8
+
+
+def test_app_log_and_canal_routers_resume(spark, tmp_path):
+    from martlake.operators import applog
+    src, topics, rejects, ck = (str(tmp_path / p) for p in ("src", "topics", "rejects", "ck"))
+    day = dt.datetime(2024, 1, 2, tzinfo=UTC)
+    # Log lines, the broken one included, are made up for the test.
+    deliveries = [[(1, 0, day, '{"common":{"mid":"a"},"start":{},"ts":1704153600000}'), (2, 0, day, "{bad")],
+                  [(1, 0, day, '{"common":{"mid":"a"},"start":{},"ts":1704153600000}'),
+                   (3, 0, day, '{"common":{"mid":"b"},"page":{},"ts":"1704153600001"}')]]
+    schema = spark.createDataFrame([], APP_LOG_SCHEMA).schema
+    for i, rows in enumerate(deliveries):
+        deliver(spark, rows, APP_LOG_SCHEMA, src, i)
+        run_to_end(routing.route_app_log_stream(read_files_stream(spark, src, schema, 1), topics, rejects, ck))
+    routed = sorted((r.log_offset, r.topic) for r in read_batches(spark, topics).collect())
+    assert routed == [(1, "start"), (3, "event")]
+    assert [(r.log_offset, r.reason is not None) for r in read_batches(spark, rejects).collect()] == [(2, True)]
+    everything = spark.createDataFrame([r for d in deliveries for r in d], APP_LOG_SCHEMA)
+    assert sorted((r.log_offset, r.topic) for r in applog.route_logs(everything).collect()) == sorted(
+        routed + [(2, "reject")])
+
+    csrc, ctopics, cck = (str(tmp_path / p) for p in ("csrc", "ctopics", "cck"))
+    canal_schema = "msg_offset long, table string, type string, data array<string>"
+    canal = [[(1, "user_info", "INSERT", ['{"id":"1"}', '{"id":"2"}']), (2, "user_info", "UPDATE", ['{"id":"1"}'])],
+             [(3, "cart_info", "INSERT", ['{"id":"9"}']), (4, "user_info", "insert", ['{"id":"3"}'])]]
+    cschema = spark.createDataFrame([], canal_schema).schema
+    for i, rows in enumerate(canal):
+        deliver(spark, rows, canal_schema, csrc, i)
+        run_to_end(routing.route_canal_stream(read_files_stream(spark, csrc, cschema, 1), ctopics, cck))
+    got = sorted((r.msg_offset, r.pos, r.topic) for r in read_batches(spark, ctopics).collect())
+    assert got == [(1, 1, "ods_user_info"), (1, 2, "ods_user_info"), (3, 1, "ods_cart_info")]
