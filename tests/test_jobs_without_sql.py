@@ -105,3 +105,21 @@ def test_search_jobs_on_tables_agree(spark, tables):
     page = search.search_page(spark, tables).collect()
     assert highlighted == found
     assert {r["doc_id"] for r in page} <= found and len(page) == min(20, len(found))
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from martlake.plans import changes as change_plans
+    jobs = [logs.daily_active_devices, orders.order_time_parts, reports.brand_amount_stat,
+            orders.encode_order_records, change_plans.sku_dimension, logs.duplicate_log_deliveries]
+
+    def snapshot():
+        return {j.__name__: sorted(map(str, j(spark, sf001).collect())) for j in jobs}
+
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    utc = snapshot()
+    spark.conf.set(key, "America/Los_Angeles")
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set(key, before)
