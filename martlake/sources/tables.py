@@ -54,10 +54,13 @@ def read_dimension(spark: SparkSession, path: str, columns: list[str] | None = N
 def spread(df: DataFrame) -> DataFrame:
     """Spread a narrow scan over the cluster before CPU-heavy row work (JSON parsing).
 
-    A large table arrives in many splits and is returned unchanged.  Only when the
-    scan has fewer partitions than the cluster's default parallelism (a small or
-    single-row-group file) are its rows dealt round-robin to that many tasks.
+    A large table arrives in many splits and is returned unchanged, as is a
+    stream.  Only when a batch scan has fewer partitions than the cluster's
+    default parallelism (a small or single-row-group file) are its rows dealt
+    round-robin to that many tasks.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
