@@ -258,3 +258,20 @@ def start_without_idle_batches(spark: SparkSession, starter: Callable[[], Stream
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+def sliding_window_arrivals_stream(line_stream: DataFrame, out_dir: str, checkpoint: str,
+                                   trigger: dict | None = None, size: str = "20 seconds", slide: str = "5 seconds",
+                                   watermark: str = "10 minutes") -> StreamingQuery:
+    """Distinct lines per sliding window of their creation time, each window written once it closes.
+
+    Repeated lines are removed within the watermark; in append mode a window's
+    count is emitted when the watermark passes the window's end.
+    """
+    lines = (line_stream.select("id", "create_time").withWatermark("create_time", watermark)
+             .dropDuplicatesWithinWatermark(["id"]))
+    counts = (lines.groupBy(F.window("create_time", size, slide).alias("w"))
+              .agg(F.count(F.lit(1)).alias("lines"))
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines"))
+    writer = counts.writeStream.format("parquet").outputMode("append")
+    return start(writer, checkpoint, trigger, "sliding_window_arrivals", path=out_dir)

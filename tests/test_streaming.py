@@ -244,3 +244,20 @@ def test_app_log_and_canal_routers_resume(spark, tmp_path):
         run_to_end(routing.route_canal_stream(read_files_stream(spark, csrc, cschema, 1), ctopics, cck))
     got = sorted((r.msg_offset, r.pos, r.topic) for r in read_batches(spark, ctopics).collect())
     assert got == [(1, 1, "ods_user_info"), (1, 2, "ods_user_info"), (3, 1, "ods_cart_info")]
+
+
+def test_sliding_window_stream_counts_closed_windows(spark, tmp_path):
+    from martlake.operators import matching
+    src, out, ck = (str(tmp_path / p) for p in ("src", "out", "ck"))
+    base = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    def s(n):
+        return base + dt.timedelta(seconds=n)
+    deliveries = [[(1, 1, s(0)), (2, 1, s(7)), (1, 1, s(0))], [(3, 2, s(19)), (4, 3, s(3600))]]
+    schema = spark.createDataFrame([], LINE_SCHEMA).schema
+    for i, rows in enumerate(deliveries):
+        deliver(spark, rows, LINE_SCHEMA, src, i)
+        run_to_end(orders.sliding_window_arrivals_stream(read_files_stream(spark, src, schema, 1), out, ck))
+    got = {(r.window_start, r.lines) for r in spark.read.parquet(out).collect()}
+    lines = spark.createDataFrame([r for r in deliveries[0] + deliveries[1] if r[0] != 4], LINE_SCHEMA)
+    expected = {(r.window_start, r.lines) for r in matching.sliding_window_counts(lines.dropDuplicates(["id"])).collect()}
+    assert got == expected
