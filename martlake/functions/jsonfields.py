@@ -45,16 +45,17 @@ def is_nonempty_object(text: Column) -> Column:
 
 
 def typed_field(payload: Column, name: str, spark_type: str) -> Column:
-    """Field ``name`` read as text and cast to ``spark_type``; values that do not cast are NULL."""
+    """Field ``name`` read as text and cast to ``spark_type``; values that do not cast are NULL.
+
+    Decimal text with more places than the type is rounded half up by the cast;
+    timestamp text without a zone is read as UTC.
+    """
     text = field_text(payload, f"$.{name}")
-    t = spark_type.lower()
-    if t == "string":
+    kind = spark_type.lower()
+    if kind == "string":
         return text
-    if t == "timestamp":
+    if kind == "timestamp":
         return text_to_utc_timestamp(text)
-    if t.startswith("decimal"):
-        # Long decimals are rounded half up to the column's scale by the cast.
-        return F.trim(text).try_cast(spark_type)
     return F.trim(text).try_cast(spark_type)
 
 

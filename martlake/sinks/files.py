@@ -55,9 +55,5 @@ def append_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> Non
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def latest_dataset(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-__all__ = ["append_partitioned", "batch_folder", "latest_dataset", "overwrite_batch", "read_batches",
+__all__ = ["append_partitioned", "batch_folder", "overwrite_batch", "read_batches",
            "write_daily_keyed", "write_topics"]

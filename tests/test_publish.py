@@ -41,3 +41,13 @@ def test_topics_hold_one_message_per_row(spark, sf001, tmp_path):
     wide = spark.read.text(os.path.join(out, "topic=dws_order_wide")).collect()
     assert len({json.loads(r.value)["id"] for r in headers}) == len(headers) == 1499
     assert len(wide) == 3361 and all("order_detail_id" in json.loads(r.value) for r in wide[:10])
+
+
+def test_dimension_read_by_key_list(spark, sf001, tmp_path):
+    from martlake.plans import changes as change_plans
+    from martlake.sources.tables import read_dimension
+    out = str(tmp_path / "dim_sku")
+    change_plans.sku_dimension(spark, sf001).write.parquet(out)
+    keys = spark.createDataFrame([(1,), (1,), (2,), (-5,)], "sku_id long")
+    got = sorted(r.id for r in read_dimension(spark, out, ["id", "tm_name"], keys).collect())
+    assert got == [1, 2]
