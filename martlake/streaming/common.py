@@ -8,6 +8,9 @@ runs and tests).
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 CATCH_UP = {"availableNow": True}
@@ -38,3 +41,21 @@ def dropped_by_watermark(query: StreamingQuery) -> list[dict]:
                         "operator_name": op.get("operatorName"),
                         "dropped": int(op.get("numRowsDroppedByWatermark", 0))})
     return out
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start queries inside this block with ``partitions`` shuffle (and state store) partitions.
+
+    A stateful query keeps the partition count it first started with in its
+    checkpoint, so the setting matters only for new queries; it is read when a
+    query starts, and the session's value is restored on leaving the block.
+    Defaults to the cluster's default parallelism.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
