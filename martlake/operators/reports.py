@@ -23,7 +23,8 @@ def _date(value) -> _dt.date:
     return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(str(value))
 
 
-def _ts(value) -> _dt.datetime:
+def utc_instant(value) -> _dt.datetime:
+    """An aware datetime; naive values and ISO text are read as UTC."""
     if isinstance(value, _dt.datetime):
         return value if value.tzinfo else value.replace(tzinfo=_dt.timezone.utc)
     return _dt.datetime.fromisoformat(str(value)).replace(tzinfo=_dt.timezone.utc)
@@ -59,7 +60,7 @@ def brand_amount_stat(wide: DataFrame, window_seconds: int = 5) -> DataFrame:
 
 def brand_revenue_between(stats: DataFrame, start, end) -> DataFrame:
     """Sum of brand stats with ``start < stat_time < end``; both bounds excluded."""
-    s, e = _ts(start), _ts(end)
+    s, e = utc_instant(start), utc_instant(end)
     inside = stats.where((F.col("stat_time") > F.lit(s)) & (F.col("stat_time") < F.lit(e)))
     return inside.groupBy("trademark_id", "trademark_name").agg(F.sum("amount").cast(SUM).alias("amount"))
 

@@ -59,15 +59,29 @@ def brand_amount_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _brand_stats(Warehouse(spark, tables_dir))
 
 
+def _brand_stats_near(w: Warehouse, start, end, window_seconds: int = 5) -> DataFrame:
+    """Brand sums only for orders whose window can end inside (start, end).
+
+    A window ending after ``start`` holds times after ``start - window``; one ending
+    before ``end`` holds times before ``end``.  The wide table is bounded to those
+    days, so the bound reaches the header and line scans.
+    """
+    s, e = reports.utc_instant(start), reports.utc_instant(end)
+    first = (s - _dt.timedelta(seconds=window_seconds)).date()
+    wide = w.wide(first, e.date(), enrich_headers=False)
+    return reports.brand_amount_stat(wide, window_seconds)
+
+
 def brand_revenue_between(spark: SparkSession, tables_dir: str, start=BRAND_RANGE[0],
                           end=BRAND_RANGE[1]) -> DataFrame:
-    return reports.brand_revenue_between(_brand_stats(Warehouse(spark, tables_dir)), start, end)
+    stats = _brand_stats_near(Warehouse(spark, tables_dir), start, end)
+    return reports.brand_revenue_between(stats, start, end)
 
 
 def top_brands(spark: SparkSession, tables_dir: str, start=BRAND_RANGE[0], end=BRAND_RANGE[1],
                n: int = TOP_N) -> DataFrame:
-    between = reports.brand_revenue_between(_brand_stats(Warehouse(spark, tables_dir)), start, end)
-    return reports.top_brands(between, n)
+    stats = _brand_stats_near(Warehouse(spark, tables_dir), start, end)
+    return reports.top_brands(reports.brand_revenue_between(stats, start, end), n)
 
 
 def trademark_sum_chart(spark: SparkSession, tables_dir: str, start=BRAND_RANGE[0], end=BRAND_RANGE[1],
