@@ -27,26 +27,32 @@ def quarantine_bad_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def province_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current province rows: snapshot overwritten by the newest routed change per id."""
     return Warehouse(spark, tables_dir).province_dim.select("id", "name", "area_code", "iso_code")
 
 
 def user_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current user rows with age band and gender label as of the reporting date."""
     return Warehouse(spark, tables_dir).user_dim
 
 
 def trademark_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current brand rows keyed by brand id: snapshot overwritten by the newest routed change."""
     return Warehouse(spark, tables_dir).trademark_dim
 
 
 def category3_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current leaf-category rows: snapshot overwritten by the newest routed change per id."""
     return Warehouse(spark, tables_dir).category3_dim.select("id", "name", "category2_id")
 
 
 def spu_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current product-family rows: snapshot overwritten by the newest routed change per id."""
     return Warehouse(spark, tables_dir).spu_dim
 
 
 def sku_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current SKU rows with brand, leaf-category and product-family names from their dimensions."""
     return Warehouse(spark, tables_dir).sku_dim
 
 

@@ -47,21 +47,25 @@ def daily_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dau_total(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> DataFrame:
+    """Number of distinct devices with a start log on one UTC day (0 for a day without data)."""
     w = Warehouse(spark, tables_dir)
     return activity.dau_total(w.device_days, date)
 
 
 def dau_by_hour(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> DataFrame:
+    """Active devices of one day by the UTC hour of their first start log that day."""
     w = Warehouse(spark, tables_dir)
     return activity.dau_by_hour(w.dau, date).select("hr", F.col("dau").cast("long"))
 
 
 def new_devices(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> DataFrame:
+    """Devices whose earliest active day over the whole log is the given date."""
     w = Warehouse(spark, tables_dir)
     return activity.new_devices(w.device_starts, date)
 
 
 def approx_daily_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of active devices per UTC day, for cheap dashboards."""
     w = Warehouse(spark, tables_dir)
     return activity.approx_daily_devices(w.app_log).select("dt", F.col("dau_estimate").cast("long"))
 
@@ -170,5 +174,6 @@ SELECT CASE WHEN dt = DATE '2025-06-10' THEN 'today' ELSE 'yesterday' END AS day
        CAST(count(*) AS BIGINT) AS value
 FROM dau WHERE dt IN (DATE '2025-06-10', DATE '2025-06-09') GROUP BY 1, 2"""
 
-ARCHIVE_APP_LOGS_SQL = """SELECT DISTINCT log_partition, log_offset, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, line
+ARCHIVE_APP_LOGS_SQL = """SELECT DISTINCT log_partition, log_offset,
+       CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, line
 FROM app_log"""

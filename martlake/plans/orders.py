@@ -14,6 +14,7 @@ from .warehouse import Warehouse
 
 
 def first_order_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order flagged '1' when it is its user's earliest (by creation time, then id), else '0'."""
     orders = Warehouse(spark, tables_dir).orders()
     return ord_ops.flag_first_orders(orders.select("id", "user_id", "create_time")).select(
         "id", "user_id", "if_first_order")
@@ -26,10 +27,12 @@ def user_status_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC creation date and two-digit hour of every order."""
     return ord_ops.order_time_parts(Warehouse(spark, tables_dir).orders())
 
 
 def order_header_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order headers with time parts, first-order flag, and province and user attributes."""
     return Warehouse(spark, tables_dir).header_facts().select(*HEADER_FACT_COLUMNS)
 
 
@@ -39,20 +42,24 @@ def encode_order_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_line_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with product family, brand and category from the SKU dimension."""
     return Warehouse(spark, tables_dir).line_facts().select(*LINE_FACT_COLUMNS)
 
 
 def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose SKU, or whose SKU's brand, is unknown, with the revenue at stake."""
     w = Warehouse(spark, tables_dir)
     return ord_ops.orphan_lines(w.lines(), w.sku_dim)
 
 
 def order_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose stated original total differs from the sum of their lines."""
     w = Warehouse(spark, tables_dir)
     return ord_ops.order_total_mismatch(w.orders(), w.lines())
 
 
 def orders_with_unknown_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose province or user has no dimension row, so enrichment leaves them blank."""
     w = Warehouse(spark, tables_dir)
     return ord_ops.orders_with_unknown_dimensions(w.orders(), w.province_dim, w.user_dim)
 
@@ -70,11 +77,13 @@ def join_in_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines paired with no header, with the reason and the time gap to their order."""
     w = Warehouse(spark, tables_dir)
     return matching.unmatched_lines(w.orders(), w.lines(), w.tolerance_seconds)
 
 
 def sliding_window_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct order lines per 20-second window sliding by 5 seconds."""
     return matching.sliding_window_counts(Warehouse(spark, tables_dir).lines())
 
 
@@ -85,10 +94,12 @@ def allocate_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_wide_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header and line facts paired within 20 seconds, with each line's share of the payment."""
     return Warehouse(spark, tables_dir).wide().select(*WIDE_COLUMNS)
 
 
 def allocation_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose allocated line shares do not add up to the amount paid, and whether they are complete."""
     w = Warehouse(spark, tables_dir)
     wide = w.wide(enrich_headers=False, enrich_lines=False)
     return allocation_balance(wide, w.lines())

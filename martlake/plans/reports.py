@@ -18,18 +18,21 @@ def _date(value) -> _dt.date:
 
 
 def revenue_total(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> DataFrame:
+    """Total revenue of one day (0 when there is none)."""
     d = _date(date)
     wide = Warehouse(spark, tables_dir).wide(d, d, enrich_headers=False, enrich_lines=False)
     return reports.revenue_total(wide, d)
 
 
 def revenue_by_hour(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> DataFrame:
+    """Revenue of one day by UTC hour of order creation."""
     d = _date(date)
     wide = Warehouse(spark, tables_dir).wide(d, d, enrich_headers=False, enrich_lines=False)
     return reports.revenue_by_hour(wide, d)
 
 
 def realtime_hour_revenue(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> DataFrame:
+    """Revenue by hour for a day ('today') and the day before ('yesterday')."""
     d = _date(date)
     y = d - _dt.timedelta(days=1)
     wide = Warehouse(spark, tables_dir).wide(y, d, enrich_headers=False, enrich_lines=False)
@@ -38,6 +41,7 @@ def realtime_hour_revenue(spark: SparkSession, tables_dir: str, date=DEFAULT_DAT
 
 
 def realtime_total(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> DataFrame:
+    """Headline figures of one day: active devices, new devices and revenue."""
     d = _date(date)
     w = Warehouse(spark, tables_dir)
     wide = w.wide(d, d, enrich_headers=False, enrich_lines=False)
@@ -46,6 +50,7 @@ def realtime_total(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> D
 
 
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: active devices, new devices, orders and revenue."""
     w = Warehouse(spark, tables_dir)
     wide = w.wide(enrich_headers=False, enrich_lines=False)
     return reports.daily_kpis(w.device_days, activity.new_devices_by_day(w.device_starts), wide)
@@ -56,6 +61,7 @@ def _brand_stats(w: Warehouse) -> DataFrame:
 
 
 def brand_amount_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per brand per 5-second window of order creation (window end as stat_time)."""
     return _brand_stats(Warehouse(spark, tables_dir))
 
 
@@ -74,33 +80,39 @@ def _brand_stats_near(w: Warehouse, start, end, window_seconds: int = 5) -> Data
 
 def brand_revenue_between(spark: SparkSession, tables_dir: str, start=BRAND_RANGE[0],
                           end=BRAND_RANGE[1]) -> DataFrame:
+    """Brand revenue between two instants, both excluded, from the 5-second brand sums."""
     stats = _brand_stats_near(Warehouse(spark, tables_dir), start, end)
     return reports.brand_revenue_between(stats, start, end)
 
 
 def top_brands(spark: SparkSession, tables_dir: str, start=BRAND_RANGE[0], end=BRAND_RANGE[1],
                n: int = TOP_N) -> DataFrame:
+    """The n brands with most revenue between two instants, ranked."""
     stats = _brand_stats_near(Warehouse(spark, tables_dir), start, end)
     return reports.top_brands(reports.brand_revenue_between(stats, start, end), n)
 
 
 def trademark_sum_chart(spark: SparkSession, tables_dir: str, start=BRAND_RANGE[0], end=BRAND_RANGE[1],
                         n: int = TOP_N) -> DataFrame:
+    """Chart series for the top brands: name, amount and a constant series id."""
     return reports.chart_series(top_brands(spark, tables_dir, start, end, n))
 
 
 def brand_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and units per brand and day."""
     wide = Warehouse(spark, tables_dir).wide(enrich_headers=False)
     return reports.by_day_and(wide, ["dt", "tm_id", "tm_name"], [F.sum("sku_num").cast("long").alias("units")])
 
 
 def revenue_by_category_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and units per leaf category and day."""
     wide = Warehouse(spark, tables_dir).wide(enrich_headers=False)
     return reports.by_day_and(wide, ["dt", "category3_id", "category3_name"],
                               [F.sum("sku_num").cast("long").alias("units")])
 
 
 def revenue_by_province_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and buyers per province and day."""
     wide = Warehouse(spark, tables_dir).wide(enrich_lines=False)
     return reports.by_day_and(wide, ["dt", "province_name"],
                               [F.countDistinct("order_id").alias("orders"),
@@ -108,18 +120,21 @@ def revenue_by_province_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_age_group_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and buyers by customer age band and gender label."""
     wide = Warehouse(spark, tables_dir).wide(enrich_lines=False)
     return reports.by_day_and(wide, ["user_age_group", "user_gender"],
                               [F.countDistinct("user_id").alias("buyers")])
 
 
 def first_order_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue from first versus repeat orders, per day."""
     wide = Warehouse(spark, tables_dir).wide(enrich_lines=False)
     return (wide.groupBy("dt", "if_first_order")
             .agg(F.countDistinct("order_id").alias("orders"), reports.revenue().alias("order_amount")))
 
 
 def approx_buyers_by_province(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog estimate of distinct buyers per province and day."""
     wide = Warehouse(spark, tables_dir).wide(enrich_lines=False)
     return (wide.groupBy("dt", "province_name")
             .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("buyers_estimate")))
