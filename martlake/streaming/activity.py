@@ -1,12 +1,13 @@
 """Streaming daily active devices.
 
 Each device's first start log per UTC day passes once across micro-batches.
-The deduplication key holds the day's start instant, which is also the
-watermark column, so state for a day is evicted once the watermark passes it.
-Because the watermark moves in whole days, the delay must cover the allowed
-lateness plus one day: with 49 hours, a start log is only dropped once a log
-stamped three days after its day has arrived, so every log arriving within 25
-hours of its day's end is kept.  Later ones are counted by the late-start report.
+A start log that arrives (``received_at``) more than 25 hours after its day
+ends is dropped, as the daily table may no longer be rewritten for that day;
+the late-start report counts those.  The remaining logs of a (day, device) are
+deduplicated within a window of processing time longer than the span in which
+they can arrive (a day plus the allowed lateness plus clock skew), so the state
+for a key is evicted after the window, and no row is discarded because the
+feed's own timestamps are out of order.
 """
 
 from __future__ import annotations
@@ -15,21 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.timeparts import date_start, millis_hour
+from ..functions.timeparts import MILLIS_PER_DAY, millis_hour
 from ..operators.applog import start_logs
-from .common import start
+from .common import drop_repeats, start
 
 
-def daily_first_seen(log_stream: DataFrame, delay: str = "49 hours") -> DataFrame:
-    starts = start_logs(log_stream, dedupe=False, keep=["log_partition", "log_offset", "line"])
-    keyed = starts.withColumn("day_start", date_start(F.col("dt")))
-    first = keyed.withWatermark("day_start", delay).dropDuplicates(["day_start", "mid"])
+def daily_first_seen(log_stream: DataFrame, allowed_hours_after_day: int = 25,
+                     dedupe_window: str = "50 hours") -> DataFrame:
+    starts = start_logs(log_stream, dedupe=False, keep=["log_partition", "log_offset", "received_at", "line"])
+    limit_ms = ((F.unix_date("dt").cast("long") + 1) * F.lit(MILLIS_PER_DAY)
+                + F.lit(allowed_hours_after_day * 3_600_000))
+    timely = starts.where(F.unix_millis(F.col("received_at")) <= limit_ms)
+    first = drop_repeats(timely, ["dt", "mid"], dedupe_window)
     return first.select("dt", "mid", "uid", "ar", "ch", "vc", millis_hour(F.col("ts")).alias("hr"),
                         F.lit("00").alias("mi"), "ts")
 
 
 def daily_first_seen_stream(log_stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                            delay: str = "49 hours") -> StreamingQuery:
+                            allowed_hours_after_day: int = 25, dedupe_window: str = "50 hours") -> StreamingQuery:
     """Append each (dt, mid) once to a table partitioned by dt (file sink, exactly once)."""
-    writer = daily_first_seen(log_stream, delay).writeStream.format("parquet").partitionBy("dt").outputMode("append")
+    first = daily_first_seen(log_stream, allowed_hours_after_day, dedupe_window)
+    writer = first.writeStream.format("parquet").partitionBy("dt").outputMode("append")
     return start(writer, checkpoint, trigger, "daily_first_seen", path=out_dir)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 CATCH_UP = {"availableNow": True}
@@ -59,3 +60,14 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
         yield
     finally:
         spark.conf.set(key, previous)
+
+
+def drop_repeats(stream: DataFrame, key: list[str], window: str) -> DataFrame:
+    """Drop rows whose key was already seen within ``window`` of processing time.
+
+    The watermark is on the time each micro-batch runs, so rows are never
+    discarded as late whatever their own timestamps, and the state for a key
+    is evicted ``window`` after it was first seen.
+    """
+    return (stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", window)
+            .dropDuplicatesWithinWatermark(key).drop("_arrival"))

@@ -1,8 +1,9 @@
 """Streaming routers for the app-log and change-capture feeds.
 
-Repeated deliveries of one message are removed with
-``dropDuplicatesWithinWatermark`` on the message position, so deduplication
-state is bounded by the watermark instead of growing forever.  Each
+Repeated deliveries of one message are removed on the message position within
+a window of processing time (``drop_repeats``): the feed's own timestamps may be
+out of order, and no message is ever discarded as late, while deduplication
+state is still evicted after the window.  Each
 micro-batch writes into its own ``batch_id`` folder with overwrite, which makes
 a replayed batch harmless; the checkpoint records which input a batch covered,
 so a restart continues after the last completed batch.
@@ -17,16 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.timeparts import utc_date
 from ..operators import applog, changes
 from ..sinks.files import overwrite_batch, write_topics
-from .common import start
+from .common import drop_repeats, start
 
 
 def route_maxwell_stream(change_stream: DataFrame, topics_dir: str, rejects_dir: str, checkpoint: str,
-                         trigger: dict | None = None, dedupe_delay: str = "6 hours") -> StreamingQuery:
+                         trigger: dict | None = None, dedupe_window: str = "6 hours") -> StreamingQuery:
     """Route the Maxwell change stream to ``ods_<table>`` folders and quarantine bad payloads."""
-    msgs = (change_stream.withColumn("_event_time", F.timestamp_seconds("ts"))
-            .withWatermark("_event_time", dedupe_delay)
-            .dropDuplicatesWithinWatermark(changes.MAXWELL_KEY)
-            .drop("_event_time"))
+    msgs = drop_repeats(change_stream, changes.MAXWELL_KEY, dedupe_window)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -46,10 +44,9 @@ def route_canal_stream(canal_stream: DataFrame, topics_dir: str, checkpoint: str
 
 
 def route_app_log_stream(log_stream: DataFrame, topics_dir: str, rejects_dir: str, checkpoint: str,
-                         trigger: dict | None = None, dedupe_delay: str = "1 hour") -> StreamingQuery:
+                         trigger: dict | None = None, dedupe_window: str = "1 hour") -> StreamingQuery:
     """Split raw app logs into start and event folders; invalid lines go to rejects with a reason."""
-    msgs = (log_stream.withWatermark("received_at", dedupe_delay)
-            .dropDuplicatesWithinWatermark(applog.MESSAGE_KEY))
+    msgs = drop_repeats(log_stream, applog.MESSAGE_KEY, dedupe_window)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -67,14 +64,13 @@ def route_app_log_stream(log_stream: DataFrame, topics_dir: str, rejects_dir: st
 
 
 def archive_logs_stream(log_stream: DataFrame, archive_dir: str, checkpoint: str, trigger: dict | None = None,
-                        dedupe_delay: str = "1 hour") -> StreamingQuery:
+                        dedupe_window: str = "1 hour") -> StreamingQuery:
     """Keep every raw message once, before parsing, as JSON-lines text in ``ingest_date`` folders.
 
     The file sink commits each batch in its metadata log, so a replayed batch
     adds no second copy.
     """
-    msgs = (log_stream.withWatermark("received_at", dedupe_delay)
-            .dropDuplicatesWithinWatermark(applog.MESSAGE_KEY)
+    msgs = (drop_repeats(log_stream, applog.MESSAGE_KEY, dedupe_window)
             .select("log_partition", "log_offset", utc_date(F.col("received_at")).alias("ingest_date"), "line"))
     writer = msgs.writeStream.format("json").partitionBy("ingest_date").outputMode("append")
     return start(writer, checkpoint, trigger, "archive_app_logs", path=archive_dir)
