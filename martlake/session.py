@@ -11,8 +11,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -55,27 +56,28 @@ def build_session(master: str = "local[*]", app_name: str = "martlake",
 
 def work_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, created only when none is configured."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    path = tempfile.mkdtemp(prefix="martlake-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martlake-"))
+        root = spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run of one job, under the shared work root."""
-    root = work_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A path not used before for one run of one job, under the shared work root; Spark's writers create it."""
+    return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back.
+
+    This cuts the lineage: later steps read the files, also after an executor
+    is lost, and Spark plans them with the table's measured size.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
@@ -84,19 +86,16 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    Jobs that run Python on executors (grouped Pandas functions) need the
-    package there.  When it is not installed on the cluster, it is zipped into
-    the shared work folder and added with ``addPyFile``.
+    Jobs that run Python on executors need the package there.  It is zipped on
+    the driver and served to the executors with ``addPyFile``, so no folder has
+    to be shared for it.
     """
-    import zipfile
-
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
-    dest = os.path.join(new_work_dir(spark, "pyfiles"), "martlake.zip")
+    dest = os.path.join(tempfile.mkdtemp(prefix="martlake-py-"), "martlake.zip")
     with zipfile.ZipFile(dest, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, _, files in os.walk(package_dir):
             for name in files:
@@ -104,4 +103,4 @@ def ship_package(spark: SparkSession) -> None:
                     path = os.path.join(folder, name)
                     archive.write(path, os.path.relpath(path, parent))
     sc.addPyFile(dest)
-    _SHIPPED.add(app)
+    _SHIPPED.add(sc.applicationId)
