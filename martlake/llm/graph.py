@@ -22,7 +22,8 @@ def components(edges: DataFrame) -> DataFrame:
     (alternating over larger and smaller neighbours), which keeps the number of
     edges below that of the start and ends after a number of rounds that grows
     with the logarithm of the longest path.  Minimums are combined before each
-    shuffle, so a node with very many neighbours needs no task of its own.
+    shuffle, and looked up in a table of their own, so that Spark can split the
+    neighbours of a node that has very many.
     """
     edges = edges.where("a is not null and b is not null")
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -31,10 +32,10 @@ def components(edges: DataFrame) -> DataFrame:
     before = _fingerprint(links)
     while True:
         both = links.union(links.select("b", "a"))
-        low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        low = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low")), "lowest")
         hung = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        hung = hung.distinct()
-        low = hung.groupBy("a").agg(F.min("b").alias("low"))
+        hung = saved(hung.distinct(), "hung")
+        low = saved(hung.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         small = hung.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = saved(small.where("a <> b").union(low.select("a", "low")).distinct(), "links")
         now = _fingerprint(links)

@@ -28,20 +28,28 @@ SAMPLE_WORDS = 100_000
 SAMPLE_DOCUMENTS = 2_000
 ROUNDS = 4
 LONGEST_WORD = 40
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
+BASE = 0x9E3779B97F4A7C15
 FLOOR = 1e-7
 
 
 class Vocabulary(NamedTuple):
-    """ids: the number of each piece, and -1 for what only begins a piece; size: the number of pieces."""
+    """size: the number of pieces; hashes: of all beginnings of pieces, ascending; ids: the piece of each, or -1."""
 
-    ids: dict[str, int]
     size: int
+    hashes: np.ndarray
+    ids: np.ndarray
 
 
 def vocabulary_of(pieces: list[str]) -> Vocabulary:
-    ids = {piece[:end]: -1 for piece in pieces for end in range(1, len(piece))}
-    return Vocabulary(ids | {piece: i for i, piece in enumerate(pieces)}, len(pieces))
+    known: dict[int, int] = {}
+    for i, piece in enumerate(pieces):
+        h = 0
+        for end, letter in enumerate(piece, 1):
+            h = (h * BASE + ord(letter) + 1) % 2**64
+            known[h] = i if end == len(piece) else known.get(h, -1)
+    hashes = np.array(sorted(known), dtype=np.uint64)
+    return Vocabulary(len(pieces), hashes, np.array([known[int(h)] for h in hashes], dtype=np.int64))
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
@@ -58,63 +66,77 @@ def parts(word: str) -> list[str]:
     return [(MARK if at == 0 else "") + word[at:at + LONGEST_WORD] for at in range(0, len(word), LONGEST_WORD)]
 
 
-def cuts(part: str, vocabulary: Vocabulary) -> list[tuple[int, int, int]]:
-    """``(start, end, piece)`` of all pieces inside ``part``; a character that is no piece is the unknown one."""
-    ids, out = vocabulary.ids, []
-    for start in range(len(part)):
-        for end in range(start + 1, len(part) + 1):
-            piece = ids.get(part[start:end])
-            if piece is None:
-                break
-            if piece >= 0:
-                out.append((start, end, piece))
-        if ids.get(part[start], -1) < 0:
-            out.append((start, start + 1, vocabulary.size))
-    return out
+def lattice(texts: list[str], vocabulary: Vocabulary) -> np.ndarray:
+    """``(end, start, row, piece)`` of all pieces inside the texts, by end.
+
+    A character that is no piece itself counts as the unknown one, whose number
+    is the size of the vocabulary.
+    """
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4").astype(np.uint64) + np.uint64(1)
+    lengths = np.array([len(t) for t in texts], dtype=np.int64)
+    row = np.repeat(np.arange(len(texts)), lengths)
+    start = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    active, h, size, found = np.arange(len(codes)), np.zeros(len(codes), dtype=np.uint64), 0, []
+    while len(active):
+        h = h * np.uint64(BASE) + codes[active + size]
+        size += 1
+        at = np.minimum(np.searchsorted(vocabulary.hashes, h), len(vocabulary.hashes) - 1)
+        begun = vocabulary.hashes[at] == h
+        piece = np.where(begun, vocabulary.ids[at], -1)
+        if size == 1:
+            piece[piece < 0] = vocabulary.size
+        hit = active[piece >= 0]
+        found.append(np.stack([start[hit] + size, start[hit], row[hit], piece[piece >= 0]]))
+        longer = begun & (start[active] + size < lengths[row[active]])
+        active, h = active[longer], h[longer]
+    out = np.concatenate([*found, np.empty((4, 0), np.int64)], axis=1)
+    return out[:, np.argsort(out[0].astype(np.uint8), kind="stable")]
+
+
+def forward_pass(cuts: np.ndarray, rows: int, chances: np.ndarray) -> np.ndarray:
+    """For each position and row, the sum over all segmentations of what lies before; all rows advance together."""
+    reached = np.zeros((LONGEST_WORD + 2, rows))
+    reached[0] = 1
+    steps = np.searchsorted(cuts[0], np.arange(1, LONGEST_WORD + 3))
+    for end, (a, b) in enumerate(zip(steps, steps[1:]), 1):
+        _, start, row, piece = cuts[:, a:b]
+        reached[end] = np.bincount(row, reached[start, row] * chances[piece], rows)
+    return reached
 
 
 def word_scores(words: list[str], vocabulary: Vocabulary, chances: np.ndarray) -> np.ndarray:
-    """The log probability of each word in each language: a forward pass over all segmentations.
+    """The log probability of each word in each language, over all segmentations.
 
-    ``chances`` has a row for each piece and a last one for unknown characters.
-    All words advance together, one character at a time.
+    ``chances`` has a row for each piece and a last one for unknown characters,
+    and a column for each language.
     """
     pieces = [(i, part) for i, word in enumerate(words) for part in parts(word)]
-    found = [(end, row, start, piece) for row, (_, part) in enumerate(pieces)
-             for start, end, piece in cuts(part, vocabulary)]
     out = np.zeros((len(words), chances.shape[1]))
-    if not found:
-        return out
-    end, row, start, piece = np.array(found, dtype=np.int64).T
-    order = np.lexsort((row, end))
-    end, row, start, piece = end[order], row[order], start[order], piece[order]
-    forward = np.zeros((LONGEST_WORD + 2, len(pieces), chances.shape[1]))
-    forward[0] = 1
-    steps = np.searchsorted(end, np.arange(1, int(end[-1]) + 2))
-    for step, (a, b) in enumerate(zip(steps, steps[1:]), 1):
-        if a < b:
-            first = np.flatnonzero(np.diff(row[a:b], prepend=-1))
-            forward[step, row[a:b][first]] = np.add.reduceat(forward[start[a:b], row[a:b]] * chances[piece[a:b]], first)
-    lengths = [len(part) for _, part in pieces]
-    np.add.at(out, [i for i, _ in pieces], np.log(forward[lengths, np.arange(len(pieces))]))
+    if pieces:
+        owner, texts = zip(*pieces)
+        cuts, lengths = lattice(texts, vocabulary), [len(t) for t in texts]
+        for i, own in enumerate(np.ascontiguousarray(chances.T)):
+            last = forward_pass(cuts, len(texts), own)[lengths, np.arange(len(texts))]
+            out[:, i] = np.bincount(owner, np.log(last), len(words))
     return out
 
 
 def fit_language(words: dict[str, int], vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
     """Piece probabilities that make the counted words likely, by expectation maximisation."""
     chances = np.full(vocabulary.size + 1, 1 / vocabulary.size)
-    lattices = [(len(part), n, cuts(part, vocabulary)) for word, n in words.items() for part in parts(word)]
+    pieces = [(n, part) for word, n in words.items() for part in parts(word)]
+    if not pieces:
+        return chances
+    counts, texts = np.array([n for n, _ in pieces]), [part for _, part in pieces]
+    cuts, rows, lengths = lattice(texts, vocabulary), np.arange(len(texts)), np.array([len(t) for t in texts])
+    end, start, row, piece = cuts
+    mirrored = np.stack([lengths[row] - start, lengths[row] - end, row, piece])
+    mirrored = mirrored[:, np.argsort(mirrored[0], kind="stable")]
     for _ in range(rounds):
-        expected, now = np.zeros(len(chances)), chances.tolist()
-        for length, n, lattice in lattices:
-            forward, backward = [1.0] + [0.0] * length, [0.0] * length + [1.0]
-            for start, end, piece in lattice:
-                forward[end] += forward[start] * now[piece]
-            for start, end, piece in reversed(lattice):
-                backward[start] += backward[end] * now[piece]
-            for start, end, piece in lattice:
-                expected[piece] += n * forward[start] * now[piece] * backward[end] / forward[length]
-        chances = np.maximum(expected / max(expected.sum(), 1), FLOOR)
+        before, after = forward_pass(cuts, len(texts), chances), forward_pass(mirrored, len(texts), chances)
+        share = before[start, row] * chances[piece] * after[lengths[row] - end, row] / before[lengths, rows][row]
+        expected = np.bincount(piece, share * counts[row], vocabulary.size + 1)
+        chances = np.maximum(expected / expected.sum(), FLOOR)
     return chances
 
 
@@ -193,7 +215,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 at, fresh, scores = {}, list(set().union(*words)), scores[:0]
             at.update(zip(fresh, range(len(at), len(at) + len(fresh))))
             scores = np.concatenate([scores, word_scores(fresh, vocabulary, chances)])
-            totals = [scores[[at[word] for word in some]].sum(axis=0) if some else None for some in words]
+            totals = [scores[list(map(at.__getitem__, some))].sum(axis=0) if some else None for some in words]
             names = [languages[int(x.argmax())] if x is not None else "und" for x in totals]
             certain = [1 / float(np.exp(x - x.max()).sum()) if x is not None else 0.0 for x in totals]
             yield pa.RecordBatch.from_arrays(
