@@ -16,6 +16,8 @@ order.
 
 from __future__ import annotations
 
+import functools
+import os
 import struct
 import uuid
 import zlib
@@ -80,6 +82,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, some)) + end for some in words]
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this process; the tasks that follow each other in it share the known words."""
+    return WordEncoder(tokenizer)
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Write the token ids of each text of ``docs(doc_id, text)`` to record files in ``folder``.
 
@@ -98,10 +106,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        encoder, part = WordEncoder(shared.value), TaskContext.get().partitionId()
+        encoder, part = word_encoder(shared.value), TaskContext.get().partitionId()
         name, offset, before, out = f"part-{part:06d}-{uuid.uuid4().hex}.records", 0, 0, None
         store, path = fs.FileSystem.from_uri(folder)
         for batch in slices(batches, "text"):
