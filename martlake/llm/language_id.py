@@ -160,9 +160,11 @@ def fit(labelled: DataFrame, vocabulary_file: str, max_documents: int = SAMPLE_D
     ship_package(spark)
     vocabulary = read_vocabulary(vocabulary_file)
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    sizes = labelled.groupBy("lang").count().collect()  # a number for each language, like the model's columns
+    size = F.create_map(*(F.lit(x) for row in sizes for x in row))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.join(sizes, "lang").where(chance * F.col("n") < max_documents).select("lang", "text")
+    sample = labelled.where(chance * size[F.col("lang")] < max_documents) if sizes else labelled.limit(0)
+    sample = sample.select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):

@@ -22,7 +22,7 @@ from martlake.session import saved, ship_package
 MAX_REPEATS = 3
 BLOCK_WORDS = 2048
 BLOCKS_PER_SOURCE = 1000
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 BUCKET_SLOTS = 1 << 16
 
 
@@ -104,14 +104,14 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]] = cycl
     wanted = targets(sizes, weigh(sources), max_repeats)
     words = block_words or min(BLOCK_WORDS, max(1, sum(sizes) // (BLOCKS_PER_SOURCE * max(1, len(sizes)))))
 
-    table = spark.createDataFrame([(i, *x) for i, x in enumerate(zip(sources, sizes, wanted))],
-                                  "source_no long, name string, source_size long, target double")
+    buckets = [known[s]["rows"] // BUCKET_ROWS + 1 for s in sources]
+    table = spark.createDataFrame([(i, *x) for i, x in enumerate(zip(sources, sizes, wanted, buckets))],
+                                  "source_no long, name string, source_size long, target double, buckets long")
     documents = sized.join(table, sized["source"].eqNullSafe(table["name"])).drop("name")
 
-    buckets = sum(r["rows"] for r in known.values()) // BUCKET_ROWS + 1
     order = F.xxhash64(F.lit(seed), "doc_id")
     shuffled = running_total(
-        documents.withColumn("order", order).withColumn("bucket", F.expr(f"pmod(shiftright(order, 20), {buckets})")),
+        documents.withColumn("order", order).withColumn("bucket", F.expr("pmod(shiftright(order, 20), buckets)")),
         "source_no", "bucket", ["order", "doc_id", "row"], "size", "before")
     copies = shuffled.where("size > 0").select("*", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("turn"))
     copies = copies.withColumn("start", F.col("turn") * F.col("source_size") + F.col("before")).where(
