@@ -34,7 +34,8 @@ from martlake.session import ship_package
 
 HEAD, HEAD_BYTES, TAIL_BYTES, NAME_BYTES = struct.Struct("<QI"), 12, 4, 9
 READ_BYTES = 8_000_000
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
+JOINED_WORDS = 200
 INDEX = ("file string, part int, offset long, length long, doc_id long, n_tokens long, before long")
 
 
@@ -71,13 +72,23 @@ class WordEncoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, many in one text; where a token begins tells its word."""
+        groups = [words[i:i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        found = self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, found):
+            begins = np.cumsum([0, *(len(word) + 1 for word in group[:-1])])
+            of_word = np.searchsorted(begins, [begin for begin, _ in encoding.offsets], side="right") - 1
+            ends = (np.cumsum(np.bincount(of_word, minlength=len(group))) * self.kind.itemsize).tolist()
+            data = np.array(encoding.ids, self.kind).tobytes()
+            self.known.update(zip(group, map(data.__getitem__, map(slice, [0, *ends], ends))))
+
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         words = [(text or "").replace("\n", " ").split(" ") for text in texts]
         fresh = list(set().union(*words) - self.known.keys())
         if len(self.known) + len(fresh) > KNOWN_WORDS:
             self.known, fresh = {}, list(set().union(*words))
-        found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(fresh, found))
+        self.learn(fresh)
         end = np.array([end_id], self.kind).tobytes()
         return [b"".join(map(self.known.__getitem__, some)) + end for some in words]
 
