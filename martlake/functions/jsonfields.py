@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 from .timeparts import text_to_utc_timestamp
 
 
+END = "end of text"
+
+
+def _with_end(text: Column) -> Column:
+    """VARIANT of an array with the text's value and a mark; the mark is missing or late if more text follows."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
+
+
+def _whole(pair: Column) -> Column:
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == END, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text, NULL when it does not parse."""
-    return F.try_parse_json(text)
+    """VARIANT of a text that is one JSON value and nothing else, NULL otherwise."""
+    return _whole(_with_end(text))
 
 
 def with_parsed(df: DataFrame, text_col: str, keep: list[str], out_col: str = "_v") -> DataFrame:
@@ -26,7 +38,8 @@ def with_parsed(df: DataFrame, text_col: str, keep: list[str], out_col: str = "_
     cannot copy the parse into an earlier filter (which would parse each row
     several times, and before any repartition that spreads the work).
     """
-    return df.select(*keep, F.inline(F.array(F.struct(parse(F.col(text_col)).alias(out_col)))))
+    parsed = df.select(*keep, F.inline(F.array(F.struct(_with_end(F.col(text_col)).alias("_pair")))))
+    return parsed.select(*keep, _whole(F.col("_pair")).alias(out_col))
 
 
 def field_text(payload: Column, path: str) -> Column:
@@ -36,12 +49,12 @@ def field_text(payload: Column, path: str) -> Column:
 
 def is_object(text: Column) -> Column:
     """True when the text parses as a JSON object (possibly empty)."""
-    return F.try_parse_json(text).isNotNull() & F.json_object_keys(text).isNotNull()
+    return parse(text).isNotNull() & F.json_object_keys(text).isNotNull()
 
 
 def is_nonempty_object(text: Column) -> Column:
     """True when the text parses as a JSON object with at least one key."""
-    return F.try_parse_json(text).isNotNull() & (F.coalesce(F.size(F.json_object_keys(text)), F.lit(0)) > 0)
+    return parse(text).isNotNull() & (F.coalesce(F.size(F.json_object_keys(text)), F.lit(0)) > 0)
 
 
 def typed_field(payload: Column, name: str, spark_type: str) -> Column:

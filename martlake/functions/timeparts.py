@@ -15,6 +15,8 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 MILLIS_PER_HOUR = 3_600_000
 MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
+FIRST_MILLIS = -62_135_596_800_000  # 0001-01-01 00:00:00.000
+LAST_MILLIS = 253_402_300_799_999  # 9999-12-31 23:59:59.999
 
 
 def int_div(value: Column, divisor: Column | int) -> Column:
@@ -43,9 +45,14 @@ def utc_hour(ts: Column) -> Column:
     return two_digits(int_div(F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)), MICROS_PER_HOUR))
 
 
+def on_calendar(ms: Column) -> Column:
+    """Whether epoch milliseconds lie in the years 1 to 9999."""
+    return ms.between(FIRST_MILLIS, LAST_MILLIS)
+
+
 def millis_date(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(floor_div(ms, MILLIS_PER_DAY).cast("int"))
+    """UTC calendar date of epoch milliseconds, NULL outside the calendar."""
+    return F.date_from_unix_date(floor_div(F.when(on_calendar(ms), ms), MILLIS_PER_DAY).cast("int"))
 
 
 def millis_hour(ms: Column) -> Column:
@@ -65,9 +72,10 @@ def window_end(ts: Column, seconds: int) -> Column:
 
 
 def text_to_utc_timestamp(text: Column) -> Column:
-    """Parse timestamp text written in UTC ('yyyy-MM-dd HH:mm:ss'); text naming a zone keeps it."""
+    """Parse timestamp or date text written in UTC ('yyyy-MM-dd HH:mm:ss'); text naming a zone keeps it."""
     trimmed = F.trim(text)
     return F.coalesce(F.concat(trimmed, F.lit("Z")).try_cast("timestamp"),
+                      F.concat(trimmed, F.lit(" 00:00:00Z")).try_cast("timestamp"),
                       trimmed.try_cast("timestamp"))
 
 

@@ -3,7 +3,8 @@
 A message is identified by its position ``(log_partition, log_offset)``; the
 feed may deliver one twice, as an identical row.  A line is valid when it is a
 JSON object whose ``ts`` is an integer or a string of digits (epoch
-milliseconds).  A valid line with a non-null ``start`` value, even ``{}``, is a
+milliseconds).  If ``ts`` lies outside the years that a date can have, the line
+stays valid but has no event time, and reports by day leave it out.  A valid line with a non-null ``start`` value, even ``{}``, is a
 start log; every other valid line is an event log.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.jsonfields import field_text, parse, with_parsed
 from ..sources.tables import spread
-from ..functions.timeparts import MICROS_PER_DAY, MILLIS_PER_DAY, floor_div, millis_date, millis_hour
+from ..functions.timeparts import MICROS_PER_DAY, MILLIS_PER_DAY, floor_div, millis_date, millis_hour, on_calendar
 
 MESSAGE_KEY = ["log_partition", "log_offset"]
 COMMON_FIELDS = ["mid", "uid", "ar", "ch", "vc"]
@@ -27,9 +28,10 @@ def distinct_messages(app_log: DataFrame) -> DataFrame:
     return app_log.dropDuplicates(MESSAGE_KEY)
 
 
-def _epoch_ms(ts_text: Column) -> Column:
-    digits = ts_text.rlike(r"^[0-9]+$")
-    return F.when(digits, ts_text.try_cast("long"))
+def _epoch_ms(payload: Column) -> Column:
+    text, kind = field_text(payload, "$.ts"), F.schema_of_variant(F.try_variant_get(payload, "$.ts", "variant"))
+    integer = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"^[0-9]+$"))
+    return F.when(integer, text.try_cast("long"))
 
 
 def parse_lines(app_log: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -40,7 +42,7 @@ def parse_lines(app_log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep if keep is not None else app_log.columns
     parsed = with_parsed(app_log, "line", keep)
-    ts = _epoch_ms(field_text(F.col("_v"), "$.ts"))
+    ts = _epoch_ms(F.col("_v"))
     out = parsed.select(
         *keep,
         ts.alias("ts"),
@@ -58,7 +60,7 @@ def parse_lines(app_log: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *keep,
         *[F.when(valid, F.col(c)).alias(c) for c in COMMON_FIELDS],
         F.col("ts"),
-        F.when(valid, F.timestamp_millis(F.col("ts"))).alias("event_time"),
+        F.when(valid & on_calendar(F.col("ts")), F.timestamp_millis(F.col("ts"))).alias("event_time"),
         F.when(valid, F.col("_has_start")).alias("is_start"),
         valid.alias("valid"),
         reason.alias("reason"),
@@ -94,18 +96,19 @@ def start_logs(app_log: DataFrame, dedupe: bool = True, keep: list[str] | None =
     repeated rows (a minimum per device, a distinct count), which saves a full
     shuffle of the largest table.
     """
-    keep = keep if keep is not None else MESSAGE_KEY
+    keep = keep if keep is not None else [*MESSAGE_KEY, "line"]
     src = distinct_messages(app_log) if dedupe else spread(app_log)
     parsed = parse_lines(src, keep=keep)
     return (parsed.where(F.col("valid") & F.col("is_start")
-                         & F.col("mid").isNotNull() & (F.length("mid") > 0))
+                         & F.col("mid").isNotNull() & (F.length("mid") > 0) & on_calendar(F.col("ts")))
             .withColumn("dt", millis_date(F.col("ts"))))
 
 
 def log_time_parts(app_log: DataFrame, late_after_seconds: int = 60) -> DataFrame:
     """Date, hour and arrival lateness of every valid message."""
     parsed = parse_lines(distinct_messages(app_log), keep=MESSAGE_KEY + ["received_at", "line"])
-    late = F.unix_micros(F.col("received_at")) > (F.col("ts") * 1000 + F.lit(late_after_seconds * 1_000_000))
+    due = F.when(on_calendar(F.col("ts")), F.col("ts")) * 1000 + F.lit(late_after_seconds * 1_000_000)
+    late = F.unix_micros(F.col("received_at")) > due
     return (parsed.where("valid")
             .select("log_partition", "log_offset", "ts", millis_date(F.col("ts")).alias("dt"),
                     millis_hour(F.col("ts")).alias("hr"), late.alias("late")))

@@ -24,10 +24,9 @@ def _date(value) -> _dt.date:
 
 
 def utc_instant(value) -> _dt.datetime:
-    """An aware datetime; naive values and ISO text are read as UTC."""
-    if isinstance(value, _dt.datetime):
-        return value if value.tzinfo else value.replace(tzinfo=_dt.timezone.utc)
-    return _dt.datetime.fromisoformat(str(value)).replace(tzinfo=_dt.timezone.utc)
+    """The instant in UTC; values and ISO text without a zone are read as UTC."""
+    instant = value if isinstance(value, _dt.datetime) else _dt.datetime.fromisoformat(str(value))
+    return instant.astimezone(_dt.timezone.utc) if instant.tzinfo else instant.replace(tzinfo=_dt.timezone.utc)
 
 
 def revenue(col: str = "final_detail_amount"):

@@ -1,13 +1,8 @@
 """Streaming daily active devices.
 
-Each device's first start log per UTC day passes once across micro-batches.
-A start log that arrives (``received_at``) more than 25 hours after its day
-ends is dropped, as the daily table may no longer be rewritten for that day;
-the late-start report counts those.  The remaining logs of a (day, device) are
-deduplicated within a window of processing time longer than the span in which
-they can arrive (a day plus the allowed lateness plus clock skew), so the state
-for a key is evicted after the window, and no row is discarded because the
-feed's own timestamps are out of order.
+Each device's first start log to arrive for a UTC day passes, and no later one
+does, across micro-batches and restarts and however late it comes.  The state
+holds one entry for each device and day.
 """
 
 from __future__ import annotations
@@ -16,25 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.timeparts import MILLIS_PER_DAY, millis_hour
+from ..functions.timeparts import millis_hour
 from ..operators.applog import start_logs
 from .common import drop_repeats, start
 
 
-def daily_first_seen(log_stream: DataFrame, allowed_hours_after_day: int = 25,
-                     dedupe_window: str = "50 hours") -> DataFrame:
-    starts = start_logs(log_stream, dedupe=False, keep=["log_partition", "log_offset", "received_at", "line"])
-    limit_ms = ((F.unix_date("dt").cast("long") + 1) * F.lit(MILLIS_PER_DAY)
-                + F.lit(allowed_hours_after_day * 3_600_000))
-    timely = starts.where(F.unix_millis(F.col("received_at")) <= limit_ms)
-    first = drop_repeats(timely, ["dt", "mid"], dedupe_window)
+def daily_first_seen(log_stream: DataFrame) -> DataFrame:
+    first = drop_repeats(start_logs(log_stream, dedupe=False), ["dt", "mid"])
     return first.select("dt", "mid", "uid", "ar", "ch", "vc", millis_hour(F.col("ts")).alias("hr"),
                         F.lit("00").alias("mi"), "ts")
 
 
-def daily_first_seen_stream(log_stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                            allowed_hours_after_day: int = 25, dedupe_window: str = "50 hours") -> StreamingQuery:
+def daily_first_seen_stream(log_stream: DataFrame, out_dir: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
     """Append each (dt, mid) once to a table partitioned by dt (file sink, exactly once)."""
-    first = daily_first_seen(log_stream, allowed_hours_after_day, dedupe_window)
-    writer = first.writeStream.format("parquet").partitionBy("dt").outputMode("append")
+    writer = daily_first_seen(log_stream).writeStream.format("parquet").partitionBy("dt").outputMode("append")
     return start(writer, checkpoint, trigger, "daily_first_seen", path=out_dir)

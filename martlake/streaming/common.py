@@ -11,7 +11,6 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 CATCH_UP = {"availableNow": True}
@@ -62,12 +61,10 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
         spark.conf.set(key, previous)
 
 
-def drop_repeats(stream: DataFrame, key: list[str], window: str) -> DataFrame:
-    """Drop rows whose key was already seen within ``window`` of processing time.
+def drop_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Drop rows whose key was seen before, however long ago and in whichever run of the query.
 
-    The watermark is on the time each micro-batch runs, so rows are never
-    discarded as late whatever their own timestamps, and the state for a key
-    is evicted ``window`` after it was first seen.
+    No watermark bounds the state: it holds one entry for each key.  For feeds
+    of many keys, run with the RocksDB state store, which keeps them on disk.
     """
-    return (stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", window)
-            .dropDuplicatesWithinWatermark(key).drop("_arrival"))
+    return stream.dropDuplicates(key)

@@ -41,9 +41,10 @@ def compact_status(spark: SparkSession, status_dir: str, out_dir: str) -> str:
 
     The per-batch status folders grow by one per micro-batch; a compacted copy
     lets readers and a restarted job (pointed at the new folder) scan few files.
+    It stands before every batch, so no batch overwrites it.
     """
     status = known_status(spark, status_dir)
-    status.dropDuplicates(["user_id"]).write.mode("errorifexists").parquet(os.path.join(out_dir, "batch_id=0"))
+    status.dropDuplicates(["user_id"]).write.mode("errorifexists").parquet(os.path.join(out_dir, "batch_id=-1"))
     return out_dir
 
 

@@ -1,10 +1,7 @@
 """Streaming routers for the app-log and change-capture feeds.
 
-Repeated deliveries of one message are removed on the message position within
-a window of processing time (``drop_repeats``): the feed's own timestamps may be
-out of order, and no message is ever discarded as late, while deduplication
-state is still evicted after the window.  Each
-micro-batch writes into its own ``batch_id`` folder with overwrite, which makes
+Repeated deliveries of one message are removed on the message position, however
+late the repeat arrives (``drop_repeats``).  Each micro-batch writes into its own ``batch_id`` folder with overwrite, which makes
 a replayed batch harmless; the checkpoint records which input a batch covered,
 so a restart continues after the last completed batch.
 """
@@ -22,9 +19,9 @@ from .common import drop_repeats, start
 
 
 def route_maxwell_stream(change_stream: DataFrame, topics_dir: str, rejects_dir: str, checkpoint: str,
-                         trigger: dict | None = None, dedupe_window: str = "6 hours") -> StreamingQuery:
+                         trigger: dict | None = None) -> StreamingQuery:
     """Route the Maxwell change stream to ``ods_<table>`` folders and quarantine bad payloads."""
-    msgs = drop_repeats(change_stream, changes.MAXWELL_KEY, dedupe_window)
+    msgs = drop_repeats(change_stream, changes.MAXWELL_KEY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -37,16 +34,19 @@ def route_maxwell_stream(change_stream: DataFrame, topics_dir: str, rejects_dir:
 
 def route_canal_stream(canal_stream: DataFrame, topics_dir: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
+    """Route the rows of Canal insert batches to ``ods_<table>`` folders."""
+    msgs = drop_repeats(canal_stream, ["msg_offset"])
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_topics(changes.route_canal(batch), topics_dir, batch_id)
 
-    return start(canal_stream.writeStream.foreachBatch(write_batch), checkpoint, trigger, "route_canal")
+    return start(msgs.writeStream.foreachBatch(write_batch), checkpoint, trigger, "route_canal")
 
 
 def route_app_log_stream(log_stream: DataFrame, topics_dir: str, rejects_dir: str, checkpoint: str,
-                         trigger: dict | None = None, dedupe_window: str = "1 hour") -> StreamingQuery:
+                         trigger: dict | None = None) -> StreamingQuery:
     """Split raw app logs into start and event folders; invalid lines go to rejects with a reason."""
-    msgs = drop_repeats(log_stream, applog.MESSAGE_KEY, dedupe_window)
+    msgs = drop_repeats(log_stream, applog.MESSAGE_KEY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -63,14 +63,14 @@ def route_app_log_stream(log_stream: DataFrame, topics_dir: str, rejects_dir: st
     return start(msgs.writeStream.foreachBatch(write_batch), checkpoint, trigger, "route_app_logs")
 
 
-def archive_logs_stream(log_stream: DataFrame, archive_dir: str, checkpoint: str, trigger: dict | None = None,
-                        dedupe_window: str = "1 hour") -> StreamingQuery:
+def archive_logs_stream(log_stream: DataFrame, archive_dir: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
     """Keep every raw message once, before parsing, as JSON-lines text in ``ingest_date`` folders.
 
     The file sink commits each batch in its metadata log, so a replayed batch
     adds no second copy.
     """
-    msgs = (drop_repeats(log_stream, applog.MESSAGE_KEY, dedupe_window)
+    msgs = (drop_repeats(log_stream, applog.MESSAGE_KEY)
             .select("log_partition", "log_offset", utc_date(F.col("received_at")).alias("ingest_date"), "line"))
     writer = msgs.writeStream.format("json").partitionBy("ingest_date").outputMode("append")
     return start(writer, checkpoint, trigger, "archive_app_logs", path=archive_dir)

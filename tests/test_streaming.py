@@ -206,6 +206,20 @@ def test_status_compaction_keeps_one_row_per_user(spark, tmp_path):
     compacted = orders.compact_status(spark, status, str(tmp_path / "compacted"))
     got = sorted((r.user_id, r.first_order_id) for r in orders.known_status(spark, compacted).collect())
     assert got == [(7, 1), (8, 2), (9, 4)]
+    # A job with a new checkpoint counts its batches from 0 again and still knows every user.
+    run_to_end(orders.first_orders_stream(read_files_stream(spark, src, schema, 1), compacted, out + "2", ck + "2"))
+    assert sorted((r.user_id, r.first_order_id) for r in orders.known_status(spark, compacted).collect()) == got
+
+
+def test_repeats_are_dropped_in_later_runs(spark, tmp_path):
+    src, topics, ck = (str(tmp_path / p) for p in ("src", "topics", "ck"))
+    columns = "msg_offset long, table string, type string, data array<string>"
+    schema = spark.createDataFrame([], columns).schema
+    first, second = (1, "t", "INSERT", ['{"id":1}', '{"id":2}']), (2, "t", "INSERT", ['{"id":3}'])
+    for i, rows in enumerate([[first], [first, second], [second, first]]):
+        deliver(spark, rows, columns, src, i)
+        run_to_end(routing.route_canal_stream(read_files_stream(spark, src, schema, 1), topics, ck))
+    assert sorted((r.msg_offset, r.pos) for r in read_batches(spark, topics).collect()) == [(1, 1), (1, 2), (2, 1)]
 
 
 def test_scale_conf_sizes_partitions():
