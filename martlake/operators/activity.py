@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timeparts import millis_hour
@@ -79,6 +79,30 @@ def new_devices_by_day(days: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_devices"))
 
 
+def new_devices_by_hour(dau: DataFrame, date) -> DataFrame:
+    """Devices whose earliest active day is ``date``, by the hour of their first start."""
+    first = dau.groupBy("mid").agg(F.min(F.struct("dt", "hr")).alias("first"))
+    return (first.where(F.col("first.dt") == F.lit(_date(date))).groupBy(F.col("first.hr").alias("hr"))
+            .agg(F.count(F.lit(1)).alias("new_devices")))
+
+
+def retention(days: DataFrame, after: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Devices by first active day, and the share active again exactly so many days later.
+
+    ``days(dt, mid)`` may repeat rows; an empty ``mid`` does not count.  A share
+    is null if its day lies after the latest day of all.  A device's days meet
+    in one row, one entry for each day.
+    """
+    seen = days.where("mid <> ''").groupBy("mid").agg(F.collect_set("dt").alias("days"))
+    seen = seen.select("days", F.array_min("days").alias("first_day"), F.array_max("days").alias("latest"))
+    again = [F.sum(F.array_contains("days", F.date_add("first_day", n)).cast("long")).alias(f"n_{n}") for n in after]
+    by_day = seen.groupBy("first_day").agg(F.count(F.lit(1)).alias("devices"), F.max("latest").alias("latest"), *again)
+    latest = F.max("latest").over(Window.partitionBy())  # over one row for each day
+    return by_day.withColumn("latest", latest).select("first_day", "devices", *[
+        F.when(F.date_add("first_day", n) <= F.col("latest"), F.col(f"n_{n}") / F.col("devices")).alias(f"retained_{n}")
+        for n in after])
+
+
 def approx_daily_devices(app_log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct active devices per day, without a per-device shuffle."""
     starts = start_logs(app_log, dedupe=False, keep=["line"])
@@ -86,4 +110,5 @@ def approx_daily_devices(app_log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 __all__ = ["COMMON_FIELDS", "DAU_COLUMNS", "approx_daily_devices", "daily_first_seen", "dau_by_hour",
-           "dau_total", "device_days", "device_starts", "first_active_day", "new_devices", "new_devices_by_day"]
+           "dau_total", "device_days", "device_starts", "first_active_day", "new_devices", "new_devices_by_day",
+           "new_devices_by_hour", "retention"]

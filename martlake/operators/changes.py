@@ -9,7 +9,7 @@ the newest change per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.jsonfields import is_nonempty_object, is_object, typed_field, with_parsed
@@ -79,3 +79,33 @@ def table_changes(db_changes: DataFrame, table: str, fields: dict[str, str]) ->
     """Routed changes of one source table decoded into typed columns with ``_seq``/``_part``."""
     routed = maxwell_routed(db_changes.where(F.col("table") == F.lit(table)))
     return decode_rows(routed, fields)
+
+
+def latest_order_status(orders: DataFrame, db_changes: DataFrame) -> DataFrame:
+    """Status of each order: that of its newest ``update`` message, or else the one it was inserted with."""
+    updates = db_changes.where((F.col("table") == "order_info") & (F.col("type") == "update"))
+    read = with_parsed(updates, "data", ["msg_offset", "ts"]).select(
+        typed_field(F.col("_v"), "id", "long").alias("id"), F.col("msg_offset").cast("long").alias("seq"),
+        typed_field(F.col("_v"), "order_status", "string").alias("order_status"), "ts")
+    known = orders.select("id", F.lit(-1).cast("long"), "order_status", F.lit(None).cast("long"))
+    newest = (read.where("id is not null and order_status is not null").union(known)
+              .groupBy("id").agg(F.max(F.struct("seq", "order_status", "ts")).alias("last")))
+    return newest.select("id", "last.order_status", F.timestamp_seconds("last.ts").alias("changed_at"))
+
+
+def price_changes(skus: DataFrame, db_changes: DataFrame) -> DataFrame:
+    """Each message that changes a SKU's price, with the price before it and when that one came."""
+    money = "decimal(16,2)"
+    routed = maxwell_routed(distinct_changes(db_changes.where(F.col("table") == "sku_info")))
+    prices = with_parsed(routed, "data", ["msg_partition", "msg_offset", "ts"]).select(
+        "msg_partition", "msg_offset", typed_field(F.col("_v"), "id", "long").alias("sku_id"), "ts",
+        typed_field(F.col("_v"), "price", money).alias("price")).where("sku_id is not null and price is not null")
+    known = skus.select(F.lit(None).cast("int"), F.lit(None).cast("long"), "id", F.lit(None).cast("long"),
+                        F.col("price").cast(money))
+    in_order = Window.partitionBy("sku_id").orderBy(F.col("msg_offset").asc_nulls_first())
+    steps = prices.union(known).withColumn("before", F.lag("price").over(in_order)).where(
+        "before is null or before <> price")
+    return (steps.withColumn("previous_at", F.timestamp_seconds(F.lag("ts").over(in_order)))
+            .where("before is not null")
+            .select("msg_partition", "msg_offset", "sku_id", F.timestamp_seconds("ts").alias("changed_at"), "price",
+                    F.col("before").alias("previous_price"), "previous_at"))

@@ -63,6 +63,18 @@ def dimension_lookup_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.lookup_by_keys(w.sku_dim, keys)
 
 
+def order_status_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current status of every order, from the inserts and the later changes."""
+    tables = Warehouse(spark, tables_dir).tables
+    return changes.latest_order_status(tables.read("order_info", ["id", "order_status"]), tables.read("db_changes"))
+
+
+def sku_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price history of the SKUs: each change with the price before it and the times of both."""
+    tables = Warehouse(spark, tables_dir).tables
+    return changes.price_changes(tables.read("sku_info", ["id", "price"]), tables.read("db_changes"))
+
+
 def user_age_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age, age band and gender label of every user of the snapshot."""
     w = Warehouse(spark, tables_dir)
@@ -192,3 +204,15 @@ USER_AGE_GROUPS_SQL = """SELECT id, CAST(floor((DATE '2025-06-30' - birthday) /
        ELSE '21岁到30岁' END AS age_group,
   CASE WHEN gender = 'M' THEN '男' ELSE '女' END AS gender_name
 FROM user_info"""
+
+ORDER_STATUS_LATEST_SQL = """WITH updates AS (
+  SELECT TRY_CAST(trim(json_extract_string(j, '$.id')) AS BIGINT) AS id,
+         json_extract_string(j, '$.order_status') AS order_status, msg_offset, ts
+  FROM (SELECT *, CASE WHEN json_valid(data) THEN data END AS j FROM db_changes
+        WHERE "table" = 'order_info' AND type = 'update')
+), states AS (
+  SELECT id, order_status, -1 AS msg_offset, NULL AS ts FROM order_info
+  UNION ALL SELECT * FROM updates WHERE id IS NOT NULL AND order_status IS NOT NULL
+)
+SELECT id, arg_max(order_status, msg_offset) AS order_status, to_timestamp(arg_max(ts, msg_offset)) AS changed_at
+FROM states GROUP BY id"""

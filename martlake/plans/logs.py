@@ -64,6 +64,17 @@ def new_devices(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> Data
     return activity.new_devices(w.device_starts, date)
 
 
+def new_devices_by_hour(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> DataFrame:
+    """New devices of one day by the hour of their first start."""
+    return activity.new_devices_by_hour(Warehouse(spark, tables_dir).dau, date)
+
+
+def device_retention_by_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the devices first active on a day that are active again 1, 7 and 28 days later."""
+    w = Warehouse(spark, tables_dir)
+    return activity.retention(w.device_starts.select("dt", "mid").union(w.tables.read("dau_history", ["dt", "mid"])))
+
+
 def approx_daily_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of active devices per UTC day, for cheap dashboards."""
     w = Warehouse(spark, tables_dir)
@@ -177,3 +188,21 @@ FROM dau WHERE dt IN (DATE '2025-06-10', DATE '2025-06-09') GROUP BY 1, 2"""
 ARCHIVE_APP_LOGS_SQL = """SELECT DISTINCT log_partition, log_offset,
        CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, line
 FROM app_log"""
+
+NEW_DEVICES_BY_HOUR_SQL = f"""WITH {LOG_MESSAGES_CTE}
+, firsts AS (SELECT mid, min(dt) AS dt FROM dau GROUP BY mid)
+SELECT hr, CAST(count(*) AS BIGINT) AS new_devices
+FROM dau JOIN firsts USING (dt, mid) WHERE dt = DATE '2025-06-10' GROUP BY hr"""
+
+DEVICE_RETENTION_BY_FIRST_DAY_SQL = f"""WITH {LOG_MESSAGES_CTE}
+, days AS (SELECT dt, mid FROM dau UNION SELECT dt, mid FROM dau_history WHERE mid <> '')
+, firsts AS (SELECT mid, min(dt) AS first_day, (SELECT max(dt) FROM days) AS latest FROM days GROUP BY mid)
+SELECT first_day, CAST(count(*) AS BIGINT) AS devices,
+       CASE WHEN first_day + 1 <= any_value(latest) THEN count(a.mid) / count(*) END AS retained_1,
+       CASE WHEN first_day + 7 <= any_value(latest) THEN count(b.mid) / count(*) END AS retained_7,
+       CASE WHEN first_day + 28 <= any_value(latest) THEN count(c.mid) / count(*) END AS retained_28
+FROM firsts f
+LEFT JOIN days a ON a.mid = f.mid AND a.dt = first_day + 1
+LEFT JOIN days b ON b.mid = f.mid AND b.dt = first_day + 7
+LEFT JOIN days c ON c.mid = f.mid AND c.dt = first_day + 28
+GROUP BY first_day"""

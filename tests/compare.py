@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["app_log", "order_info", "order_detail", "user_info", "sku_info", "spu_info", "base_trademark",
-          "base_category3", "base_province", "db_changes", "canal_changes", "documents"]
+          "base_category3", "base_province", "db_changes", "canal_changes", "documents", "dau_history"]
 
 
 def duck(tables_dir):
