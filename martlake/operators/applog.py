@@ -34,12 +34,16 @@ def _epoch_ms(payload: Column) -> Column:
     return F.when(integer, text.try_cast("long"))
 
 
-def parse_lines(app_log: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def parse_lines(app_log: DataFrame, keep: list[str] | None = None,
+                more: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Add parsed fields to every row: ts, is_start, valid, common fields, event_time.
 
     The line is parsed once into VARIANT.  ``ts`` is only read from an object
     (a path on an array or scalar is NULL), so ``valid`` implies an object.
+    ``more`` names further columns to read from valid lines, each with its path
+    and type.
     """
+    more = more or {}
     keep = keep if keep is not None else app_log.columns
     parsed = with_parsed(app_log, "line", keep)
     ts = _epoch_ms(F.col("_v"))
@@ -49,6 +53,7 @@ def parse_lines(app_log: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *[field_text(F.col("_v"), f"$.common.{c}").alias(c) for c in COMMON_FIELDS],
         field_text(F.col("_v"), "$.start").isNotNull().alias("_has_start"),
         F.col("_v").isNull().alias("_unparsed"),
+        *[F.try_variant_get(F.col("_v"), path, kind).alias(name) for name, (path, kind) in more.items()],
     )
     valid = F.col("ts").isNotNull()
     reason = (F.when(valid, F.lit(None).cast("string"))
@@ -64,6 +69,7 @@ def parse_lines(app_log: DataFrame, keep: list[str] | None = None) -> DataFrame:
         F.when(valid, F.col("_has_start")).alias("is_start"),
         valid.alias("valid"),
         reason.alias("reason"),
+        *[F.when(valid, F.col(name)).alias(name) for name in more],
     )
 
 

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.jsonfields import typed_field, with_parsed
 from ..functions.money import MONEY
 from ..functions.people import age_group, gender_label, user_age
-from .changes import table_changes
+from .changes import maxwell_routed, table_changes
 
 PROVINCE_FIELDS = {"id": "bigint", "name": "string", "area_code": "string", "iso_code": "string"}
 USER_FIELDS = {"id": "bigint", "user_level": "string", "birthday": "date", "gender": "string"}
@@ -75,6 +76,30 @@ def user_dimension(user_info: DataFrame, db_changes: DataFrame, as_of="2025-06-3
     return dim.select("id", "user_level", "birthday", "gender", "age_group", "gender_name")
 
 
+def user_history(user_info: DataFrame, db_changes: DataFrame) -> DataFrame:
+    """Every state of each user with the time it was valid; the open one is current.
+
+    States follow each other in message order.  One that changes nothing opens no
+    new period, which also disposes of repeated messages.
+    """
+    routed = maxwell_routed(db_changes.where(F.col("table") == "user_info"))
+    changed = with_parsed(routed, "data", ["msg_offset", "msg_partition", "ts"]).select(
+        "msg_offset", "msg_partition", "ts", *[typed_field(F.col("_v"), c, t).alias(c) for c, t in USER_FIELDS.items()])
+    none = F.lit(None)
+    known = _cast_snapshot(user_info, USER_FIELDS).select(
+        none.cast("long").alias("msg_offset"), none.cast("int").alias("msg_partition"), none.cast("long").alias("ts"),
+        *USER_FIELDS)
+    in_order = Window.partitionBy("id").orderBy("msg_offset", "msg_partition")
+    state = F.struct("user_level", "birthday", "gender")
+    periods = (known.union(changed.where("id is not null"))
+               .withColumn("same", F.lag(state).over(in_order).eqNullSafe(state)).where("not same")
+               .withColumn("version", F.row_number().over(in_order))
+               .withColumn("next_ts", F.lead("ts").over(in_order)))
+    return periods.select("id", "version", "user_level", "birthday", "gender",
+                          F.timestamp_seconds("ts").alias("valid_from"), F.timestamp_seconds("next_ts").alias("valid_to"),
+                          F.col("next_ts").isNull().alias("is_current"))
+
+
 def trademark_dimension(base_trademark: DataFrame, db_changes: DataFrame) -> DataFrame:
     snap = _cast_snapshot(base_trademark, TRADEMARK_FIELDS)
     dim = latest_per_key(snap, table_changes(db_changes, "base_trademark", TRADEMARK_FIELDS),

@@ -36,6 +36,12 @@ def user_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Warehouse(spark, tables_dir).user_dim
 
 
+def user_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past state of each user with its validity period, for reports as of a past time."""
+    tables = Warehouse(spark, tables_dir).tables
+    return dimensions.user_history(tables.read("user_info"), tables.read("db_changes"))
+
+
 def trademark_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current brand rows keyed by brand id: snapshot overwritten by the newest routed change."""
     return Warehouse(spark, tables_dir).trademark_dim
@@ -216,3 +222,22 @@ ORDER_STATUS_LATEST_SQL = """WITH updates AS (
 )
 SELECT id, arg_max(order_status, msg_offset) AS order_status, to_timestamp(arg_max(ts, msg_offset)) AS changed_at
 FROM states GROUP BY id"""
+
+USER_DIMENSION_HISTORY_SQL = f"""WITH {CHANGE_MESSAGES_CTE},
+sent AS (SELECT DISTINCT msg_partition, msg_offset, ts FROM db_changes),
+states AS (
+  SELECT id, -1 AS seq, NULL AS ts, user_level, birthday, gender FROM user_info
+  UNION ALL
+  SELECT TRY_CAST(trim(json_extract_string(data, '$.id')) AS BIGINT), msg_offset, ts,
+         json_extract_string(data, '$.user_level'), TRY_CAST(trim(json_extract_string(data, '$.birthday')) AS DATE),
+         json_extract_string(data, '$.gender')
+  FROM routed JOIN sent USING (msg_partition, msg_offset) WHERE "table" = 'user_info'
+),
+steps AS (
+  SELECT *, row(user_level, birthday, gender) AS now, lag(row(user_level, birthday, gender)) OVER w AS before,
+         row_number() OVER w AS n
+  FROM states WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY seq)
+)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, user_level, birthday, gender,
+       to_timestamp(ts) AS valid_from, to_timestamp(lead(ts) OVER w) AS valid_to, lead(seq) OVER w IS NULL AS is_current
+FROM steps WHERE n = 1 OR now IS DISTINCT FROM before WINDOW w AS (PARTITION BY id ORDER BY seq)"""
