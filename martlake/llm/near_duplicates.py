@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from martlake.llm.batches import slices
-from martlake.llm.graph import components
 from martlake.llm.shingles import mix, shingle_sets
+from martlake.operators.graph import components
 from martlake.session import saved, ship_package
 
 WIDTH = 5
