@@ -136,8 +136,7 @@ def denormalize_sku(skus: DataFrame, trademarks: DataFrame, categories: DataFram
     out = (skus.join(tm, skus.tm_id == tm._tm_id, "left")
            .join(c3, skus.category3_id == c3._c3_id, "left")
            .join(spu, skus.spu_id == spu._spu_id, "left"))
-    return out.select("id", "spu_id", "price", "sku_name", "tm_id", "category3_id", "create_time",
-                      "tm_name", "category3_name", "spu_name")
+    return out.select(*[skus[c] for c in skus.columns], "tm_name", "category3_name", "spu_name")
 
 
 def lookup_by_keys(dim: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:

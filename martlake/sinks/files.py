@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,11 +28,19 @@ def overwrite_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[
 
 
 def read_batches(spark: SparkSession, base: str, schema=None) -> DataFrame:
-    """All batch folders written under ``base`` as one table with a ``batch_id`` column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.option("basePath", base).parquet(base)
+    """All batch folders written under ``base`` as one table with a ``batch_id`` column.
+
+    With a ``schema``, a folder that no batch has written yet is an empty table.
+    """
+    reader = spark.read.option("basePath", base)
+    if schema is None:
+        return reader.parquet(base)
+    try:
+        return reader.schema(schema).parquet(base)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_topics(df: DataFrame, base: str, batch_id: int) -> None:

@@ -14,21 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, StructType)
 
+from ..functions.jsonfields import encode_json
+from ..functions.timeparts import utc_date
 from ..operators import orders as ord_ops
-from ..session import ship_package
 from ..operators.wide import WIDE_COLUMNS
-from ..sinks.files import overwrite_batch, read_batches
+from ..session import ship_package
+from ..sinks.files import overwrite_batch, read_batches, write_topics
 from .common import start
 
 STATUS_SCHEMA = StructType([StructField("user_id", LongType()), StructField("if_consumed", StringType()),
                             StructField("first_order_id", LongType())])
 
 
-def _ensure_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-
-
 def known_status(spark: SparkSession, status_dir: str, before_batch: int | None = None) -> DataFrame:
     status = read_batches(spark, status_dir, STATUS_SCHEMA)
     if before_batch is not None and "batch_id" in status.columns:
@@ -71,7 +68,6 @@ def flag_batch(spark: SparkSession, orders: DataFrame, status_dir: str, batch_id
 def first_orders_stream(order_stream: DataFrame, status_dir: str, out_dir: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Flag streamed orders, remembering forever which users have ordered."""
-    _ensure_dir(status_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -89,7 +85,6 @@ def header_facts_stream(order_stream: DataFrame, status_dir: str, out_dir: str,
     ``dimensions(spark)`` returns (province, user) dimensions as they stand when
     the batch runs; they are re-read for every batch.
     """
-    _ensure_dir(status_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -102,6 +97,32 @@ def header_facts_stream(order_stream: DataFrame, status_dir: str, out_dir: str,
     return start(order_stream.writeStream.foreachBatch(write_batch), checkpoint, trigger, "header_facts")
 
 
+def order_headers_stream(order_stream: DataFrame, status_dir: str, topics_dir: str, index_dir: str, checkpoint: str,
+                         dimensions: Callable[[SparkSession], tuple[DataFrame, DataFrame]],
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Flag and enrich streamed headers, publish them as messages, and index them by day and order id.
+
+    An order that an earlier batch has indexed is left out, so repeated rows
+    count once; only the days that occur in the batch are looked up for that.
+    ``dimensions`` is called for every batch, as in :func:`header_facts_stream`.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        orders = batch.select(*ord_ops.ORDER_COLUMNS).dropDuplicates(["id"])
+        dated = orders.withColumn("dt", utc_date(F.col("create_time")))
+        days = [r["dt"] for r in dated.select("dt").distinct().collect()]
+        known = read_batches(spark, index_dir, "id long, dt date, batch_id int")
+        known = known.where(F.col("dt").isin(days) & (F.col("batch_id") < batch_id)).select("id")
+        flagged = flag_batch(spark, dated.join(known, "id", "left_anti").select(*orders.columns), status_dir, batch_id)
+        enriched = ord_ops.attach_header_dimensions(flagged, *dimensions(spark)).persist()
+        overwrite_batch(enriched.withColumn("dt", F.col("create_date")), index_dir, batch_id, partition_by=["dt"])
+        write_topics(ord_ops.encode_headers(enriched).withColumn("topic", F.lit("dwd_order_info")), topics_dir, batch_id)
+        enriched.unpersist()
+
+    return start(order_stream.writeStream.foreachBatch(write_batch), checkpoint, trigger, "order_headers")
+
+
 def line_facts_stream(line_stream: DataFrame, out_dir: str, checkpoint: str,
                       sku_dimension: Callable[[SparkSession], DataFrame],
                       trigger: dict | None = None) -> StreamingQuery:
@@ -241,6 +262,14 @@ def wide_stream(header_facts: DataFrame, line_facts: DataFrame, wide_dir: str, c
                                                                        path=wide_dir))
 
 
+def wide_messages_stream(wide_rows: DataFrame, topic_dir: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Send each new row of the wide table, read as a stream, as one JSON message to a topic folder."""
+    messages = wide_rows.select("order_id", "order_detail_id", encode_json(WIDE_COLUMNS).alias("value"))
+    return start(messages.writeStream.format("parquet").outputMode("append"), checkpoint, trigger, "wide_messages",
+                 path=topic_dir)
+
+
 def start_without_idle_batches(spark: SparkSession, starter: Callable[[], StreamingQuery]) -> StreamingQuery:
     """Start a query whose keyed state uses processing-time timeouts without idle micro-batches.
 

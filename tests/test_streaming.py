@@ -7,7 +7,7 @@ import time
 from decimal import Decimal as D
 
 from martlake.operators import changes as change_ops
-from martlake.operators.dimensions import USER_FIELDS, user_rows
+from martlake.operators.dimensions import USER_FIELDS, user_rows, with_user_attributes
 from martlake.sinks.files import read_batches
 from martlake.sources.streams import read_files_stream
 from martlake.streaming import activity, dimensions, orders, reports, routing
@@ -275,3 +275,51 @@ def test_sliding_window_stream_counts_closed_windows(spark, tmp_path):
     lines = spark.createDataFrame([r for r in deliveries[0] + deliveries[1] if r[0] != 4], LINE_SCHEMA)
     expected = {(r.window_start, r.lines) for r in matching.sliding_window_counts(lines.dropDuplicates(["id"])).collect()}
     assert got == expected
+
+
+def test_later_orders_get_the_names_that_hold_when_they_arrive(spark, tmp_path):
+    at = lambda name: str(tmp_path / name)
+    when = dt.datetime(2024, 1, 2, 3, tzinfo=UTC)
+    table = spark.createDataFrame
+    snapshots = {
+        "base_province": table([(1, "Old province", "11", "P1")], "id long, name string, area_code string, iso_code string"),
+        "user_info": table([(5, "1", None, "M")], "id long, user_level string, birthday date, gender string"),
+        "base_trademark": table([(7, "Old brand")], "tm_id long, tm_name string"),
+        "base_category3": table([(8, "Shoes", 1)], "id long, name string, category2_id long"),
+        "spu_info": table([(9, "Boot")], "id long, spu_name string"),
+        "sku_info": table([(i, 9, D("1.00"), f"Boot {i}", 7, 8, when) for i in (2, 3)],
+                          "id long, spu_id long, price decimal(16,2), sku_name string, tm_id long, category3_id long, "
+                          "create_time timestamp")}
+    sku = '{"id":2,"spu_id":9,"price":2.5,"sku_name":"Boot 2","tm_id":7,"category3_id":8}'
+    deliveries = [[change(1, "cart_info", "insert", '{"id":1}')],
+                  [change(2, "base_trademark", "update", '{"tm_id":7,"tm_name":"New brand"}'),
+                   change(3, "base_province", "update", '{"id":1,"name":"New province"}'),
+                   change(4, "sku_info", "update", sku)]]
+    order_schema = ("id long, province_id long, order_status string, user_id long, final_total_amount decimal(16,2), "
+                    "benefit_reduce_amount decimal(16,2), original_total_amount decimal(16,2), feight_fee decimal(16,2), "
+                    "expire_time timestamp, create_time timestamp, operate_time timestamp")
+    order = lambda i: (i, 1, "1001", 5, D(9), D(0), D(9), D(0), when, when, None)
+    orders_sent = [[order(1), order(1)], [order(1), order(2)]]
+    changes_schema, orders_schema = (table([], s).schema for s in (CHANGE_SCHEMA, order_schema))
+    names = []
+
+    def current(session):
+        users = dimensions.current_table(session, snapshots, at("log"), "user_info")
+        return (dimensions.current_table(session, snapshots, at("log"), "base_province"),
+                with_user_attributes(users, "2024-06-30"))
+
+    for i in range(2):
+        deliver(spark, deliveries[i], CHANGE_SCHEMA, at("changes"), i)
+        deliver(spark, orders_sent[i], order_schema, at("orders"), i)
+        run_to_end(dimensions.catalogue_stream(read_files_stream(spark, at("changes"), changes_schema), snapshots,
+                                               at("log"), at("ck_log")))
+        run_to_end(orders.order_headers_stream(read_files_stream(spark, at("orders"), orders_schema), at("status"),
+                                               at("topics"), at("index"), at("ck_orders"), current))
+        names.append({r.id: (r.tm_name, str(r.price)) for r in
+                      dimensions.current_skus(spark, snapshots, at("log")).collect()})
+    assert names == [{2: ("Old brand", "1.00"), 3: ("Old brand", "1.00")},
+                     {2: ("New brand", "2.50"), 3: ("Old brand", "1.00")}]
+    index = sorted((r.id, r.province_name, r.if_first_order) for r in read_batches(spark, at("index")).collect())
+    assert index == [(1, "Old province", "1"), (2, "New province", "0")]
+    sent = read_batches(spark, at("topics")).collect()
+    assert sorted((r.topic, json.loads(r.value)["id"]) for r in sent) == [("dwd_order_info", 1), ("dwd_order_info", 2)]
