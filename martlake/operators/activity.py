@@ -74,9 +74,11 @@ def new_devices(days: DataFrame, date) -> DataFrame:
     return counted.select(F.lit(d).alias("dt"), F.col("n").cast("long").alias("new_devices"))
 
 
-def new_devices_by_day(days: DataFrame) -> DataFrame:
-    return first_active_day(days).groupBy(F.col("first_dt").alias("dt")).agg(
-        F.count(F.lit(1)).alias("new_devices"))
+def devices_of_day(days: DataFrame, date) -> DataFrame:
+    """One row with the devices active on ``date`` and those of them that are new, in one pass."""
+    d = F.lit(_date(date))
+    devices = days.groupBy("mid").agg(F.min("dt").alias("first"), F.bool_or(F.col("dt") == d).alias("active"))
+    return devices.agg(F.count_if("active").alias("dau"), F.count_if(F.col("first") == d).alias("new_devices"))
 
 
 def new_devices_by_hour(dau: DataFrame, date) -> DataFrame:
@@ -110,5 +112,5 @@ def approx_daily_devices(app_log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 __all__ = ["COMMON_FIELDS", "DAU_COLUMNS", "approx_daily_devices", "daily_first_seen", "dau_by_hour",
-           "dau_total", "device_days", "device_starts", "first_active_day", "new_devices", "new_devices_by_day",
+           "dau_total", "device_days", "device_starts", "devices_of_day", "first_active_day", "new_devices",
            "new_devices_by_hour", "retention"]

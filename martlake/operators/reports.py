@@ -46,19 +46,28 @@ def revenue_by_hour(wide: DataFrame, date) -> DataFrame:
             .agg(revenue().alias("order_amount")))
 
 
+def brand_amounts(wide: DataFrame, window_seconds: int = 5) -> DataFrame:
+    """Brand and amount of each wide row, with the end of its epoch-aligned window as ``stat_time``."""
+    return wide.select(window_end(F.col("create_time"), window_seconds).alias("stat_time"),
+                       F.col("tm_id").alias("trademark_id"), F.col("tm_name").alias("trademark_name"),
+                       F.col("final_detail_amount").alias("amount"))
+
+
 def brand_amount_stat(wide: DataFrame, window_seconds: int = 5) -> DataFrame:
-    """Revenue per brand per epoch-aligned window; ``stat_time`` is the window end.
+    """Revenue per brand per window.
 
     Brand id and name form a two-column key, so a name holding an underscore
     stays whole and a NULL brand is its own group.
     """
-    return (wide.groupBy(window_end(F.col("create_time"), window_seconds).alias("stat_time"),
-                         F.col("tm_id").alias("trademark_id"), F.col("tm_name").alias("trademark_name"))
-            .agg(revenue().alias("amount")))
+    return (brand_amounts(wide, window_seconds).groupBy("stat_time", "trademark_id", "trademark_name")
+            .agg(revenue("amount").alias("amount")))
 
 
 def brand_revenue_between(stats: DataFrame, start, end) -> DataFrame:
-    """Sum of brand stats with ``start < stat_time < end``; both bounds excluded."""
+    """Sum per brand where ``start < stat_time < end``, both bounds excluded.
+
+    Takes stored brand sums or plain :func:`brand_amounts`; the latter save a grouping.
+    """
     s, e = utc_instant(start), utc_instant(end)
     inside = stats.where((F.col("stat_time") > F.lit(s)) & (F.col("stat_time") < F.lit(e)))
     return inside.groupBy("trademark_id", "trademark_name").agg(F.sum("amount").cast(SUM).alias("amount"))
@@ -81,35 +90,47 @@ def chart_series(top: DataFrame) -> DataFrame:
                       F.lit(1).cast("int").alias("s"))
 
 
-def realtime_total(dau_count: DataFrame, new_count: DataFrame, revenue_row: DataFrame) -> DataFrame:
-    """Three headline rows (id, name, value) from three one-row aggregates."""
-    def row(df, col, key):
-        return df.select(F.lit(key).alias("id"), F.lit(REALTIME_LABELS[key]).alias("name"),
-                         F.coalesce(F.col(col), F.lit(0)).cast(SUM).alias("value"))
-    return (row(dau_count, "dau", "dau")
-            .unionByName(row(new_count, "new_devices", "new_mid"))
-            .unionByName(row(revenue_row, "order_amount", "order_amount")))
+def realtime_total(devices: DataFrame, revenue_row: DataFrame) -> DataFrame:
+    """Three headline rows (id, name, value) from a row with ``dau`` and ``new_devices`` and one with the revenue."""
+    def row(key, col):
+        return F.struct(F.lit(key).alias("id"), F.lit(REALTIME_LABELS[key]).alias("name"),
+                        F.coalesce(F.col(col), F.lit(0)).cast(SUM).alias("value"))
+    return (devices.select(F.inline(F.array(row("dau", "dau"), row("new_mid", "new_devices"))))
+            .unionByName(revenue_row.select(F.inline(F.array(row("order_amount", "order_amount"))))))
 
 
-def today_and_yesterday(hourly_today: DataFrame, hourly_yesterday: DataFrame, value_col: str,
-                        value_type: str) -> DataFrame:
-    def tag(df, label):
-        return df.select(F.lit(label).alias("day"), "hr", F.col(value_col).cast(value_type).alias("value"))
-    return tag(hourly_today, "today").unionByName(tag(hourly_yesterday, "yesterday"))
+def today_and_yesterday(rows: DataFrame, hour, value, date) -> DataFrame:
+    """An aggregate by hour for ``date`` ('today') and the day before ('yesterday'), in one grouping."""
+    d = _date(date)
+    days = rows.where(F.col("dt").isin(d, d - _dt.timedelta(days=1)))
+    day = F.when(F.col("dt") == F.lit(d), "today").otherwise("yesterday")
+    return days.groupBy(day.alias("day"), hour.alias("hr")).agg(value.alias("value"))
 
 
 def by_day_and(wide: DataFrame, keys: list, extra_aggs: list | None = None) -> DataFrame:
     return wide.groupBy(*keys).agg(revenue().alias("order_amount"), *(extra_aggs or []))
 
 
-def daily_kpis(dau: DataFrame, new_by_day: DataFrame, wide: DataFrame) -> DataFrame:
-    """Per day with activity: active devices, new devices, orders and revenue (missing -> 0)."""
-    active = dau.groupBy("dt").agg(F.count(F.lit(1)).alias("dau"))
-    orders = wide.groupBy("dt").agg(F.countDistinct("order_id").alias("orders"), revenue().alias("order_amount"))
-    days = active.join(orders, "dt", "full_outer").join(new_by_day, "dt", "left")
-    return days.select("dt", F.coalesce("dau", F.lit(0)).cast("long").alias("dau"),
-                       F.coalesce("new_devices", F.lit(0)).cast("long").alias("new_devices"),
-                       F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+def per_order(wide: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per order with its revenue and ``keys``, all of them columns of the order.
+
+    Wide rows already lie together by order, so this needs no shuffle, and
+    orders can then be counted without a distinct count.
+    """
+    return wide.groupBy("order_id", *keys).agg(revenue().alias("final_detail_amount"))
+
+
+def daily_kpis(device_days: DataFrame, wide: DataFrame) -> DataFrame:
+    """Per day with activity: active devices, new devices, orders and revenue (missing -> 0).
+
+    ``device_days`` holds each (dt, mid) once; a device is new on its earliest day.
+    """
+    first = F.min("dt").over(Window.partitionBy("mid"))
+    active = device_days.withColumn("first", first).groupBy("dt").agg(
+        F.count(F.lit(1)).alias("dau"), F.count_if(F.col("dt") == F.col("first")).alias("new_devices"))
+    orders = by_day_and(per_order(wide, ["dt"]), ["dt"], [F.count(F.lit(1)).alias("orders")])
+    days = active.join(orders, "dt", "full_outer")
+    return days.select("dt", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("dau", "new_devices", "orders")],
                        F.coalesce("order_amount", F.lit(0)).cast(SUM).alias("order_amount"))
 
 

@@ -6,8 +6,6 @@ DataFrame; nothing runs until the result is read or written.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,11 +81,7 @@ def approx_daily_active_devices(spark: SparkSession, tables_dir: str) -> DataFra
 
 def realtime_hour_dau(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> DataFrame:
     """Active devices by hour for a day ('today') and the day before ('yesterday')."""
-    d = date if isinstance(date, _dt.date) else _dt.date.fromisoformat(str(date))
-    w = Warehouse(spark, tables_dir)
-    dau = w.dau.where(F.col("dt").isin(d, d - _dt.timedelta(days=1)))
-    return today_and_yesterday(activity.dau_by_hour(dau, d),
-                               activity.dau_by_hour(dau, d - _dt.timedelta(days=1)), "dau", "long")
+    return today_and_yesterday(Warehouse(spark, tables_dir).dau, F.col("hr"), F.count(F.lit(1)), date)
 
 
 # Equivalent SQL (DuckDB dialect) over the raw tables registered as views under

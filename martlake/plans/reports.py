@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timeparts import utc_date, utc_hour
 from ..operators import activity, reports
 from .logs import LOG_MESSAGES_CTE
 from .orders import WIDE_CTE
@@ -36,8 +37,7 @@ def realtime_hour_revenue(spark: SparkSession, tables_dir: str, date=DEFAULT_DAT
     d = _date(date)
     y = d - _dt.timedelta(days=1)
     wide = Warehouse(spark, tables_dir).wide(y, d, enrich_headers=False, enrich_lines=False)
-    return reports.today_and_yesterday(reports.revenue_by_hour(wide, d), reports.revenue_by_hour(wide, y),
-                                       "order_amount", reports.SUM)
+    return reports.today_and_yesterday(wide, utc_hour(F.col("create_time")), reports.revenue(), d)
 
 
 def realtime_total(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> DataFrame:
@@ -45,15 +45,14 @@ def realtime_total(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE) -> D
     d = _date(date)
     w = Warehouse(spark, tables_dir)
     wide = w.wide(d, d, enrich_headers=False, enrich_lines=False)
-    return reports.realtime_total(activity.dau_total(w.device_days, d), activity.new_devices(w.device_starts, d),
-                                  reports.revenue_total(wide, d))
+    return reports.realtime_total(activity.devices_of_day(w.device_starts, d), reports.revenue_total(wide, d))
 
 
 def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: active devices, new devices, orders and revenue."""
     w = Warehouse(spark, tables_dir)
     wide = w.wide(enrich_headers=False, enrich_lines=False)
-    return reports.daily_kpis(w.device_days, activity.new_devices_by_day(w.device_starts), wide)
+    return reports.daily_kpis(w.device_days, wide)
 
 
 def _brand_stats(w: Warehouse) -> DataFrame:
@@ -65,8 +64,8 @@ def brand_amount_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _brand_stats(Warehouse(spark, tables_dir))
 
 
-def _brand_stats_near(w: Warehouse, start, end, window_seconds: int = 5) -> DataFrame:
-    """Brand sums only for orders whose window can end inside (start, end).
+def _brand_amounts_near(w: Warehouse, start, end, window_seconds: int = 5) -> DataFrame:
+    """Brand amounts only for orders whose window can end inside (start, end).
 
     A window ending after ``start`` holds times after ``start - window``; one ending
     before ``end`` holds times before ``end``.  The wide table is bounded to those
@@ -75,21 +74,21 @@ def _brand_stats_near(w: Warehouse, start, end, window_seconds: int = 5) -> Data
     s, e = reports.utc_instant(start), reports.utc_instant(end)
     first = (s - _dt.timedelta(seconds=window_seconds)).date()
     wide = w.wide(first, e.date(), enrich_headers=False)
-    return reports.brand_amount_stat(wide, window_seconds)
+    return reports.brand_amounts(wide, window_seconds)
 
 
 def brand_revenue_between(spark: SparkSession, tables_dir: str, start=BRAND_RANGE[0],
                           end=BRAND_RANGE[1]) -> DataFrame:
-    """Brand revenue between two instants, both excluded, from the 5-second brand sums."""
-    stats = _brand_stats_near(Warehouse(spark, tables_dir), start, end)
-    return reports.brand_revenue_between(stats, start, end)
+    """Brand revenue between two instants, both excluded, by 5-second window of order creation."""
+    amounts = _brand_amounts_near(Warehouse(spark, tables_dir), start, end)
+    return reports.brand_revenue_between(amounts, start, end)
 
 
 def top_brands(spark: SparkSession, tables_dir: str, start=BRAND_RANGE[0], end=BRAND_RANGE[1],
                n: int = TOP_N) -> DataFrame:
     """The n brands with most revenue between two instants, ranked."""
-    stats = _brand_stats_near(Warehouse(spark, tables_dir), start, end)
-    return reports.top_brands(reports.brand_revenue_between(stats, start, end), n)
+    amounts = _brand_amounts_near(Warehouse(spark, tables_dir), start, end)
+    return reports.top_brands(reports.brand_revenue_between(amounts, start, end), n)
 
 
 def trademark_sum_chart(spark: SparkSession, tables_dir: str, start=BRAND_RANGE[0], end=BRAND_RANGE[1],
@@ -114,9 +113,9 @@ def revenue_by_category_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_by_province_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, orders and buyers per province and day."""
     wide = Warehouse(spark, tables_dir).wide(enrich_lines=False)
-    return reports.by_day_and(wide, ["dt", "province_name"],
-                              [F.countDistinct("order_id").alias("orders"),
-                               F.countDistinct("user_id").alias("buyers")])
+    orders = reports.per_order(wide, ["dt", "province_name", "user_id"])
+    return reports.by_day_and(orders, ["dt", "province_name"], [F.count(F.lit(1)).alias("orders"),
+                                                                F.countDistinct("user_id").alias("buyers")])
 
 
 def revenue_by_age_group_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,8 +128,9 @@ def revenue_by_age_group_gender(spark: SparkSession, tables_dir: str) -> DataFra
 def first_order_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue from first versus repeat orders, per day."""
     wide = Warehouse(spark, tables_dir).wide(enrich_lines=False)
-    return (wide.groupBy("dt", "if_first_order")
-            .agg(F.countDistinct("order_id").alias("orders"), reports.revenue().alias("order_amount")))
+    orders = reports.per_order(wide, ["dt", "if_first_order"])
+    return reports.by_day_and(orders, ["dt", "if_first_order"], [F.count(F.lit(1)).alias("orders")]).select(
+        "dt", "if_first_order", "orders", "order_amount")
 
 
 def approx_buyers_by_province(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -142,7 +142,6 @@ def approx_buyers_by_province(spark: SparkSession, tables_dir: str, rsd: float =
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of order value per UTC day."""
-    from ..functions.timeparts import utc_date
     orders = Warehouse(spark, tables_dir).orders().select("id", "create_time", "final_total_amount")
     q = F.percentile_approx("final_total_amount", [0.5, 0.9], accuracy)
     per_day = (orders.groupBy(utc_date(F.col("create_time")).alias("dt"))
