@@ -22,16 +22,24 @@ def _with_end(text: Column) -> Column:
 
 
 def _whole(pair: Column) -> Column:
-    return F.when(F.try_variant_get(pair, "$[1]", "string") == END, F.try_variant_get(pair, "$[0]", "variant"))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == END, pair)
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a text that is one JSON value and nothing else, NULL otherwise."""
+    """Payload for :func:`field` if the text is one JSON value and nothing else, NULL otherwise.
+
+    The value stays inside its array: taking it out would build every VARIANT twice.
+    """
     return _whole(_with_end(text))
 
 
+def field(payload: Column, path: str, spark_type: str) -> Column:
+    """The value at ``path`` of a parsed text, NULL if it is missing or of another type."""
+    return F.try_variant_get(payload, path.replace("$", "$[0]", 1), spark_type)
+
+
 def with_parsed(df: DataFrame, text_col: str, keep: list[str], out_col: str = "_v") -> DataFrame:
-    """``keep`` columns plus the VARIANT of ``text_col``, parsed exactly once per row.
+    """``keep`` columns plus the payload of ``text_col`` (see :func:`parse`), parsed exactly once per row.
 
     The parse is produced by a generator over a one-element array.  Predicates
     on fields of the result cannot be pushed beneath a generator, so Catalyst
@@ -44,7 +52,7 @@ def with_parsed(df: DataFrame, text_col: str, keep: list[str], out_col: str = "_
 
 def field_text(payload: Column, path: str) -> Column:
     """A field as text: strings as they are, numbers and nested values as their JSON text."""
-    return F.try_variant_get(payload, path, "string")
+    return field(payload, path, "string")
 
 
 def is_object(text: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonfields import field_text, parse, with_parsed
+from ..functions.jsonfields import field, field_text, parse, with_parsed
 from ..sources.tables import spread
 from ..functions.timeparts import MICROS_PER_DAY, MILLIS_PER_DAY, floor_div, millis_date, millis_hour, on_calendar
 
@@ -29,7 +29,7 @@ def distinct_messages(app_log: DataFrame) -> DataFrame:
 
 
 def _epoch_ms(payload: Column) -> Column:
-    text, kind = field_text(payload, "$.ts"), F.schema_of_variant(F.try_variant_get(payload, "$.ts", "variant"))
+    text, kind = field_text(payload, "$.ts"), F.schema_of_variant(field(payload, "$.ts", "variant"))
     integer = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"^[0-9]+$"))
     return F.when(integer, text.try_cast("long"))
 
@@ -53,13 +53,13 @@ def parse_lines(app_log: DataFrame, keep: list[str] | None = None,
         *[field_text(F.col("_v"), f"$.common.{c}").alias(c) for c in COMMON_FIELDS],
         field_text(F.col("_v"), "$.start").isNotNull().alias("_has_start"),
         F.col("_v").isNull().alias("_unparsed"),
-        *[F.try_variant_get(F.col("_v"), path, kind).alias(name) for name, (path, kind) in more.items()],
+        *[field(F.col("_v"), path, kind).alias(name) for name, (path, kind) in more.items()],
     )
     valid = F.col("ts").isNotNull()
     reason = (F.when(valid, F.lit(None).cast("string"))
               .when(F.col("line").isNull(), F.lit("null line"))
               .when(F.col("_unparsed"), F.lit("malformed json"))
-              .when(~F.schema_of_variant(parse(F.col("line"))).startswith("OBJECT"), F.lit("not a json object"))
+              .when(~F.schema_of_variant(field(parse(F.col("line")), "$", "variant")).startswith("OBJECT"), F.lit("not a json object"))
               .otherwise(F.lit("missing or non-integer ts")))
     return out.select(
         *keep,
