@@ -48,6 +48,12 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_repeat_words", F.coalesce(_total(covered), F.lit(0).cast("long"))).drop("ranked", "found")
 
 
+def line_sketch(words: Column) -> Column:
+    """The smallest hash of five neighbouring words of a line, or of all if it has fewer; edits mostly leave it."""
+    starts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW + 1, F.lit(1)))
+    return F.array_min(F.transform(starts, lambda x, i: F.xxhash64(x, *(F.get(words, i + k) for k in range(1, WINDOW)))))
+
+
 def measured(docs: DataFrame, host: str) -> DataFrame:
     """Counts of each text, whether they fail, and what the line rule needs: hashes of the text and its lines."""
     text = F.coalesce("text", F.lit(""))
@@ -62,7 +68,8 @@ def measured(docs: DataFrame, host: str) -> DataFrame:
     docs = docs.select("*", F.flatten("line_words").alias("words"), worded.alias("worded"))
     docs = repeated_words(docs)
     hashed = F.transform(F.filter("line_words", lambda x: F.size(x) > 0), lambda x: F.struct(
-        F.xxhash64(F.lower(F.concat_ws(" ", x))).alias("line"), F.size(x).cast("long").alias("n")))
+        F.xxhash64(F.lower(F.concat_ws(" ", x))).alias("line"), F.size(x).cast("long").alias("n"),
+        line_sketch(x).alias("sketch")))
     docs = docs.select(
         "doc_id", "host", "text_hash", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
         (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
@@ -74,15 +81,28 @@ def measured(docs: DataFrame, host: str) -> DataFrame:
 def common_lines(texts: DataFrame, min_documents: int, host_share: float) -> DataFrame:
     """``(host, line)`` of the lines that too many different documents of a host hold.
 
-    Copies of a text count once, and so do texts with equal ``sketch`` (the
-    smallest hash of their word windows, which near copies mostly share).  A
-    line is common if more than ``min_documents`` and ``host_share`` of the
-    host's documents hold it, and these documents mostly differ otherwise.
+    Copies of a text count once, and so do texts whose own lines have the same
+    smallest sketch, which near copies mostly share.  A text's own lines are
+    those whose sketch at most ``min_documents`` texts hold: a passage that
+    many share does not make them look like copies, however much of them it
+    is.  Texts without own lines are compared as a whole.  A line is common if
+    more than ``min_documents`` and ``host_share`` of the host's documents hold
+    it, and these documents mostly differ otherwise.
     """
     hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
-    lines = texts.select("host", "sketch", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line"))
-    counted = (lines.distinct().groupBy("host", "line")
-               .agg(F.count_distinct("sketch").alias("different"), F.count(F.lit(1)).alias("texts"))
+    lines = (texts.select("host", "text_hash", F.col("sketch").alias("whole"), F.explode("lines").alias("x"))
+             .select("host", "text_hash", "whole", "x.line", "x.sketch").distinct())
+    shared = (lines.select("host", "text_hash", "sketch").distinct().groupBy("host", "sketch")
+              .agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > min_documents)
+              .select(F.col("host").alias("shared_host"), F.col("sketch").alias("shared_sketch")))
+    lines = lines.join(shared, F.col("host").eqNullSafe(F.col("shared_host"))
+                       & (F.col("sketch") == F.col("shared_sketch")), "left")
+    own = F.min(F.when(F.col("shared_sketch").isNull(), F.col("sketch")))
+    candidates = F.collect_set(F.when(F.col("shared_sketch").isNotNull(), F.col("line")))
+    held = (lines.groupBy("host", "text_hash").agg(F.coalesce(own, F.min("whole")).alias("rest"), candidates.alias("lines"))
+            .select("host", "rest", F.explode("lines").alias("line")))
+    counted = (held.groupBy("host", "line")
+               .agg(F.count_distinct("rest").alias("different"), F.count(F.lit(1)).alias("texts"))
                .where((F.col("different") > min_documents) & (2 * F.col("different") > F.col("texts"))))
     same_host = counted["host"].eqNullSafe(hosts["host"])
     return (counted.join(hosts, same_host).where(F.col("different") > host_share * F.col("documents"))

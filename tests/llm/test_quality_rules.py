@@ -50,5 +50,27 @@ def test_lines_common_on_a_host_are_removed_and_depleted_documents_go(make):
                     for i, t, s in rows if i not in (100, 101, 102)}
 
 
+def test_a_passage_is_common_however_much_of_the_documents_it_makes_up(make):
+    rng = random.Random(3)
+    rows = []
+    for host, own in (("70", 43), ("80", 25), ("90", 11)):  # own words beside the 100 of the passage
+        passage = "\n".join(sentence(rng, 10) for _ in range(10))
+        rows += [(len(rows) + i, f"{passage}\n{sentence(rng, own)}", host) for i in range(40)]
+    judged = quality_rules(make(rows, "doc_id long, text string, source string"))
+    assert {r.n_common_words for r in judged.collect()} == {100}
+    assert {r.doc_id for r in judged.where("kept").collect()} == set(range(40))  # 43 of 143 words are enough
+
+
+def test_copies_with_an_edit_each_do_not_make_their_lines_common(make):
+    rng = random.Random(4)
+    lines, rows = [sentence(rng, 40) for _ in range(50)], []
+    for i in range(50):
+        words = lines[i].split()
+        words[rng.randrange(40)] = "edited"
+        rows.append((i, "\n".join([*lines[:i], " ".join(words), *lines[i + 1:]]), "a"))
+    judged = quality_rules(make(rows, "doc_id long, text string, source string"))
+    assert judged.where("kept and n_common_words = 0").count() == 50
+
+
 def test_table_without_rows(make):
     assert quality_rules(make([], "doc_id long, text string, source string")).collect() == []
