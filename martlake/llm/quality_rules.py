@@ -18,7 +18,6 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_DOCUMENTS = 10
-HOST_SHARE = 0.005
 MIN_WORDS_LEFT = 0.3
 
 
@@ -78,7 +77,7 @@ def measured(docs: DataFrame, host: str) -> DataFrame:
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 
 
-def common_lines(texts: DataFrame, min_documents: int, host_share: float) -> DataFrame:
+def common_lines(texts: DataFrame, min_documents: int) -> DataFrame:
     """``(host, line)`` of the lines that too many different documents of a host hold.
 
     Copies of a text count once, and so do texts whose own lines have the same
@@ -86,10 +85,9 @@ def common_lines(texts: DataFrame, min_documents: int, host_share: float) -> Dat
     those whose sketch at most ``min_documents`` texts hold: a passage that
     many share does not make them look like copies, however much of them it
     is.  Texts without own lines are compared as a whole.  A line is common if
-    more than ``min_documents`` and ``host_share`` of the host's documents hold
-    it, and these documents mostly differ otherwise.
+    more than ``min_documents`` documents hold it, however large the host is,
+    and these documents mostly differ otherwise.
     """
-    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
     lines = (texts.select("host", "text_hash", F.col("sketch").alias("whole"), F.explode("lines").alias("x"))
              .select("host", "text_hash", "whole", "x.line", "x.sketch").distinct())
     shared = (lines.select("host", "text_hash", "sketch").distinct().groupBy("host", "sketch")
@@ -101,16 +99,14 @@ def common_lines(texts: DataFrame, min_documents: int, host_share: float) -> Dat
     candidates = F.collect_set(F.when(F.col("shared_sketch").isNotNull(), F.col("line")))
     held = (lines.groupBy("host", "text_hash").agg(F.coalesce(own, F.min("whole")).alias("rest"), candidates.alias("lines"))
             .select("host", "rest", F.explode("lines").alias("line")))
-    counted = (held.groupBy("host", "line")
-               .agg(F.count_distinct("rest").alias("different"), F.count(F.lit(1)).alias("texts"))
-               .where((F.col("different") > min_documents) & (2 * F.col("different") > F.col("texts"))))
-    same_host = counted["host"].eqNullSafe(hosts["host"])
-    return (counted.join(hosts, same_host).where(F.col("different") > host_share * F.col("documents"))
-            .select(counted["host"], "line"))
+    return (held.groupBy("host", "line")
+            .agg(F.count_distinct("rest").alias("different"), F.count(F.lit(1)).alias("texts"))
+            .where((F.col("different") > min_documents) & (2 * F.col("different") > F.col("texts")))
+            .select("host", "line"))
 
 
 def quality_rules(docs: DataFrame, host: str = "source", min_documents: int = MIN_DOCUMENTS,
-                  host_share: float = HOST_SHARE, min_words_left: float = MIN_WORDS_LEFT) -> DataFrame:
+                  min_words_left: float = MIN_WORDS_LEFT) -> DataFrame:
     """Judge each document of ``docs(doc_id, text, <host>)``.
 
     Returns one row per row of ``docs``: the counts ``n_words``, ``word_chars``
@@ -126,7 +122,7 @@ def quality_rules(docs: DataFrame, host: str = "source", min_documents: int = MI
     ignored.
     """
     texts = saved(measured(docs, host).withColumn("row", F.monotonically_increasing_id()), "quality")
-    common = common_lines(texts, min_documents, host_share)
+    common = common_lines(texts, min_documents)
     lines = texts.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.line", "x.n")
     hits = (lines.join(common, lines["host"].eqNullSafe(common["host"]) & (lines["line"] == common["line"]))
             .groupBy("row").agg(F.sum("n").alias("n_common_words"), F.collect_set(lines["line"]).alias("common")))

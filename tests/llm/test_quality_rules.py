@@ -61,6 +61,14 @@ def test_a_passage_is_common_however_much_of_the_documents_it_makes_up(make):
     assert {r.doc_id for r in judged.where("kept").collect()} == set(range(40))  # 43 of 143 words are enough
 
 
+def test_a_passage_is_common_on_a_host_of_any_size(make):
+    rng = random.Random(5)
+    passage = sentence(rng)
+    rows = [(i, f"{sentence(rng, 30)}\n{passage}" if i < 11 else sentence(rng), "a") for i in range(4000)]
+    judged = quality_rules(make(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in judged.where("n_common_words = 12").collect()} == set(range(11))
+
+
 def test_copies_with_an_edit_each_do_not_make_their_lines_common(make):
     rng = random.Random(4)
     lines, rows = [sentence(rng, 40) for _ in range(50)], []
