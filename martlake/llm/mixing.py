@@ -1,14 +1,16 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
 The mix is a row of slots, each of which takes one block of words from one
-source.  Slot i belongs to the source whose stretch of the cumulative targets
-holds the i-th van der Corput point, so every stretch of the mix has nearly the
+source.  A source has as many slots as its target needs, the last one for what
+is left of it.  The slots of all sources, laid end to end, are taken in the
+order of van der Corput points, so every stretch of the mix has nearly the
 wanted shares.  The r-th slot of a source takes the r-th block of its shuffled
 documents, laid end to end and repeated as often as the limit allows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -48,27 +50,33 @@ def targets(sizes: list[int], weights: list[float], max_repeats: int = MAX_REPEA
     return out
 
 
-def van_der_corput(n: np.ndarray) -> np.ndarray:
-    """The bits of each number mirrored at the binary point: evenly spread points in [0, 1)."""
+def van_der_corput(n: np.ndarray, bits: int) -> np.ndarray:
+    """The last ``bits`` bits of each number in reverse: evenly spread, and each number below 2**bits comes once."""
     n = n.astype(np.uint64)
     for shift, mask in ((1, 0x5555555555555555), (2, 0x3333333333333333), (4, 0x0F0F0F0F0F0F0F0F)):
         shift, mask = np.uint64(shift), np.uint64(mask)
         n = ((n >> shift) & mask) | ((n & mask) << shift)
-    return (n.byteswap() >> np.uint64(11)) * 2.0**-53
+    return (n.byteswap() >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def schedule(spark, wanted: list[float], block_words: int) -> DataFrame:
-    """``(slot, source_no, rank)``: the source of each slot, and how many slots it had before."""
-    ends = np.cumsum(wanted)
-    slots = round(float(ends[-1]) / block_words) if len(ends) else 0
+def schedule(spark, counts: list[int]) -> DataFrame:
+    """``(slot, source_no, rank)``: the source of each slot, and how many slots it had before.
+
+    Each source has its number of ``counts``.  Slots ascend, with gaps.
+    """
+    ends = np.cumsum(counts, dtype=np.int64)
+    slots = int(ends[-1]) if len(ends) else 0
+    bits = max(1, slots.bit_length())
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slot = batch.column(0).to_numpy()
-            source = np.searchsorted(ends, van_der_corput(slot) * ends[-1], side="right")
+            place = van_der_corput(slot, bits)
+            slot, place = slot[place < slots], place[place < slots]
+            source = np.searchsorted(ends, place, side="right")
             yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(source)], ["slot", "source_no"])
 
-    dealt = spark.range(slots).mapInArrow(assign, "slot long, source_no long")
+    dealt = spark.range(2**bits if slots else 0).mapInArrow(assign, "slot long, source_no long")
     dealt = dealt.withColumn("bucket", F.expr(f"slot div {BUCKET_SLOTS}")).withColumn("one", F.lit(1))
     return running_total(dealt, "source_no", "bucket", ["slot"], "one", "rank").select("slot", "source_no", "rank")
 
@@ -83,7 +91,8 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]] = cycl
 
     ``pieces``: ``slot``, ``row``, ``doc_id``, ``size``, ``turn`` (0 when the mix
     first uses the document), ``first_word`` and ``n_words``.  Read by slot,
-    they are the mix.  The same input and seed give the same mix.
+    they are the mix.  The same input and seed give the same mix.  Each source
+    gives its target, rounded up to a word.
 
     ``weigh`` gets the sources in order of their code points, null last as a
     source of its own, and returns their weights.  The targets add up to the
@@ -104,9 +113,10 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]] = cycl
     wanted = targets(sizes, weigh(sources), max_repeats)
     words = block_words or min(BLOCK_WORDS, max(1, sum(sizes) // (BLOCKS_PER_SOURCE * max(1, len(sizes)))))
 
+    limits = [min(math.ceil(t), max_repeats * size) for t, size in zip(wanted, sizes)]
     buckets = [known[s]["rows"] // BUCKET_ROWS + 1 for s in sources]
-    table = spark.createDataFrame([(i, *x) for i, x in enumerate(zip(sources, sizes, wanted, buckets))],
-                                  "source_no long, name string, source_size long, target double, buckets long")
+    table = spark.createDataFrame([(i, *x) for i, x in enumerate(zip(sources, sizes, wanted, limits, buckets))],
+                                  "source_no long, name string, source_size long, target double, limit long, buckets long")
     documents = sized.join(table, sized["source"].eqNullSafe(table["name"])).drop("name")
 
     order = F.xxhash64(F.lit(seed), "doc_id")
@@ -115,12 +125,12 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]] = cycl
         "source_no", "bucket", ["order", "doc_id", "row"], "size", "before")
     copies = shuffled.where("size > 0").select("*", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("turn"))
     copies = copies.withColumn("start", F.col("turn") * F.col("source_size") + F.col("before")).where(
-        F.col("start") < 1.1 * F.col("target") + 64 * words)  # later ones have no slot
+        "start < limit").withColumn("end", F.least(F.col("start") + F.col("size"), "limit"))
     blocks = copies.select("*", F.explode(F.expr(
-        f"sequence(start div {words}, (start + size - 1) div {words})")).alias("rank"))
+        f"sequence(start div {words}, (end - 1) div {words})")).alias("rank"))
     first, last = F.greatest("start", F.col("rank") * words), F.least(
-        F.col("start") + F.col("size"), (F.col("rank") + 1) * words)
-    pieces = blocks.join(schedule(spark, wanted, words), ["source_no", "rank"]).select(
+        "end", (F.col("rank") + 1) * words)
+    pieces = blocks.join(schedule(spark, [-(-n // words) for n in limits]), ["source_no", "rank"]).select(
         "slot", "row", "doc_id", "size", "turn", (first - F.col("start")).alias("first_word"), (last - first).alias("n_words"))
     return documents.select("row", "doc_id", "source", "size", "source_size", "target"), pieces
 

@@ -45,6 +45,16 @@ def test_mix_follows_the_targets_everywhere(make):
     assert texts == taken
 
 
+def test_small_sources_give_their_target(make):
+    rows = [(i, "w " * 5000, "ab"[i % 2]) for i in range(100)] + [(200 + i, "w " * (i + 1), f"small {i}") for i in range(30)]
+    documents, pieces = mix(make(rows, "doc_id long, text string, source string"), block_words=2048)
+    taken = Counter()
+    for r in pieces.collect():
+        taken[r.doc_id] += r.n_words
+    small = [r for r in documents.collect() if r.doc_id >= 200]
+    assert len(small) == 30 and all(0 <= taken[r.doc_id] - r.target < 1 for r in small)
+
+
 def test_table_without_rows(make):
     documents, pieces = mix(make([], "doc_id long, text string, source string"))
     assert documents.collect() == [] and pieces.collect() == []
