@@ -19,6 +19,8 @@ from martlake.session import ship_package
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head script style template noscript iframe object svg canvas audio video datalist select textarea".split())
+#: Any other start tag ends an open head, as text does.
+IN_HEAD = set("base link meta noframes noscript script style template title".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 BLOCKS = PARAGRAPHS | set("""html body div section article aside header footer nav main address form fieldset legend
     figcaption details summary li dt dd tr caption option center""".split())
@@ -62,6 +64,8 @@ class TreeBuilder(HTMLParser):
             del self.open[outermost:]
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in ENDS:
             self.close_to(*ENDS[tag])
         if tag in CELLS and self.open[-1].tag in ROW_GROUPS | {"table"}:
@@ -83,6 +87,8 @@ class TreeBuilder(HTMLParser):
             return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and BLANKS.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

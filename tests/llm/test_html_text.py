@@ -34,3 +34,9 @@ def test_other_columns_stay(make):
     pages = make([(1, "u", "<p>x", "old"), (2, None, None, "old")], "page_id long, url string, html string, text string")
     assert sorted(tuple(r) for r in with_text(pages).collect()) == [(1, "u", "x"), (2, None, None)]
     assert with_text(pages.limit(0)).collect() == []
+
+
+def test_a_head_ends_where_the_body_begins_without_tags():
+    assert page_text("<html><head><title>t</title><h1>a</h1><p>b") == "a\n\nb"
+    assert page_text("<head>\n<meta charset=utf-8><style>s</style>\n a <b>b</b>") == "a b"
+    assert page_text("<head><noscript><p>n</p></noscript><title>t</title></head>a") == "a"
