@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+PART_PARTNERS = 1000
+
 
 def bought_together(lines: DataFrame) -> DataFrame:
     """Every pair of SKUs that share an order, with confidence both ways and lift.
@@ -26,26 +28,31 @@ def bought_together(lines: DataFrame) -> DataFrame:
                     (both * every / (F.col("held_a") * F.col("held_b"))).alias("lift")))
 
 
-def recommend(bought: DataFrame, viewed: DataFrame, pairs: DataFrame, n: int = 5, neighbours: int = 50,
-              view_weight: float = 0.3) -> DataFrame:
+def recommend(bought: DataFrame, viewed: DataFrame, pairs: DataFrame, n: int = 5, view_weight: float = 0.3) -> DataFrame:
     """The ``n`` SKUs each user is most likely to buy next, best first, none that they already bought.
 
     A SKU scores the sum of its similarity to each SKU the user bought, or
     viewed (counted ``view_weight``).  Similarity is the cosine of two SKUs'
     orders, the root of the product of both confidences in ``pairs`` (see
-    :func:`bought_together`); each SKU counts its ``neighbours`` most similar
-    ones.  ``bought`` and ``viewed`` hold ``(user_id, sku_id)``.  Users whose
-    SKUs were only ever bought alone get no rows.
+    :func:`bought_together`), all of which count; they are read several times.
+    ``bought`` and ``viewed`` hold ``(user_id, sku_id)``.  Users whose SKUs were
+    only ever bought alone get no rows.
+
+    The partners of a SKU are dealt into parts of about 1000, so that one with
+    very many does not meet all its users in one task.
     """
     alike = F.sqrt(F.col("confidence_ab") * F.col("confidence_ba")).alias("alike")
     similar = pairs.select(F.col("sku_a").alias("sku_id"), F.col("sku_b").alias("other"), alike).union(
         pairs.select("sku_b", "sku_a", alike))
-    nearest = Window.partitionBy("sku_id").orderBy(F.desc("alike"), "other")
-    similar = similar.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours)
+    parts = similar.groupBy("sku_id").agg(F.expr(f"count(1) div {PART_PARTNERS} + 1").alias("parts"))
+    similar = similar.join(parts, "sku_id").select(
+        "sku_id", F.pmod(F.xxhash64("other"), "parts").alias("part"), "other", "alike")
     bought = bought.distinct()
     interest = (bought.withColumn("weight", F.lit(1.0)).union(viewed.distinct().withColumn("weight", F.lit(view_weight)))
                 .groupBy("user_id", "sku_id").agg(F.max("weight").alias("weight")))
-    scores = interest.join(similar, "sku_id").groupBy("user_id", F.col("other").alias("sku_id")).agg(
+    interest = interest.join(parts, "sku_id").select(
+        "user_id", "sku_id", "weight", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    scores = interest.join(similar, ["sku_id", "part"]).groupBy("user_id", F.col("other").alias("sku_id")).agg(
         F.round(F.sum(F.col("weight") * F.col("alike")), 9).alias("score"))
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "sku_id")
     fresh = scores.join(bought, ["user_id", "sku_id"], "left_anti")

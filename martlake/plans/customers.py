@@ -43,7 +43,7 @@ def recommend_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     touches = behaviour.sku_touches(w.app_log).where(F.col("kind") == behaviour.VIEW)
     viewed = touches.select(F.trim("uid").try_cast("long").alias("user_id"), "sku_id").where("user_id is not null")
     bought = saved(buyers.join(lines, "order_id").select("user_id", "sku_id").distinct(), "bought")
-    return baskets.recommend(bought, viewed, baskets.bought_together(lines))
+    return baskets.recommend(bought, viewed, saved(baskets.bought_together(lines), "pairs"))
 
 
 # Equivalent SQL (DuckDB dialect) over the raw tables registered under their own names.

@@ -56,6 +56,13 @@ def test_recommends_what_is_bought_with_the_users_skus(spark):
     assert sorted((r.user_id, r.rank, r.sku_id) for r in rows) == [(7, 1, 11), (7, 2, 12), (8, 1, 10), (9, 1, 10)]
 
 
+def test_every_partner_of_a_sku_counts(spark):
+    lines = spark.createDataFrame([(i, s) for i in range(1, 2101) for s in (0, i)], "order_id long, sku_id long")
+    bought = spark.createDataFrame([(7, s) for s in range(2096)], "user_id long, sku_id long")
+    rows = recommend(bought, bought.limit(0), bought_together(lines)).collect()
+    assert sorted((r["rank"], r.sku_id) for r in rows) == [(i + 1, 2096 + i) for i in range(5)]
+
+
 def test_recommendations_on_tables(spark, data_root):
     rows = customers.recommend_skus(spark, os.path.join(data_root, "sf0.01")).collect()
     assert rows and len({(r.user_id, r.rank) for r in rows}) == len({(r.user_id, r.sku_id) for r in rows}) == len(rows)
