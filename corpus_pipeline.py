@@ -28,9 +28,13 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each class of near duplicates: that with the smallest id, or any if none has an id."""
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mix into training sequences."""
-    return pack(docs)
+    """Pack the mix into training sequences; a text without an id goes by a negative number made from its hash."""
+    named = F.coalesce(F.col("doc_id").cast("long"), -1 - F.shiftrightunsigned(F.xxhash64("text"), 1))
+    return pack(docs.withColumn("doc_id", named))
 
 
 STAGES = [

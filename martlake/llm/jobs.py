@@ -37,7 +37,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document, and whether the rules keep it."""
-    return quality_rules.quality_rules(read(spark, tables_dir, "documents"))
+    return quality_rules.quality_rules(read(spark, tables_dir, "documents")).drop("host", "text_hash")
 
 
 def document_languages(spark: SparkSession, tables_dir: str, vocabulary_file: str | None = None) -> DataFrame:

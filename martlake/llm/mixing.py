@@ -89,8 +89,8 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]] = cycl
     ``doc_id``, ``source``, ``size`` (words of the text, 0 for null),
     ``source_size`` and ``target`` (words wanted from its source).
 
-    ``pieces``: ``slot``, ``row``, ``doc_id``, ``size``, ``turn`` (0 when the mix
-    first uses the document), ``first_word`` and ``n_words``.  Read by slot,
+    ``pieces``: ``slot``, ``row``, ``doc_id``, ``text_hash``, ``size``, ``turn`` (0
+    when the mix first uses the document), ``first_word`` and ``n_words``.  Read by slot,
     they are the mix.  The same input and seed give the same mix.  Each source
     gives its target, rounded up to a word.
 
@@ -104,7 +104,7 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]] = cycl
     spark = docs.sparkSession
     ship_package(spark)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = saved(docs.select("doc_id", "source", size.alias("size")).withColumn(
+    sized = saved(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_hash")).withColumn(
         "row", F.monotonically_increasing_id()), "sizes")
     known = {r["source"]: r for r in sized.groupBy("source").agg(
         F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()}
@@ -119,10 +119,10 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]] = cycl
                                   "source_no long, name string, source_size long, target double, limit long, buckets long")
     documents = sized.join(table, sized["source"].eqNullSafe(table["name"])).drop("name")
 
-    order = F.xxhash64(F.lit(seed), "doc_id")
+    order = F.xxhash64(F.lit(seed), F.coalesce("doc_id", "text_hash"))
     shuffled = running_total(
         documents.withColumn("order", order).withColumn("bucket", F.expr("pmod(shiftright(order, 20), buckets)")),
-        "source_no", "bucket", ["order", "doc_id", "row"], "size", "before")
+        "source_no", "bucket", ["order", "doc_id", "text_hash", "row"], "size", "before")
     copies = shuffled.where("size > 0").select("*", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("turn"))
     copies = copies.withColumn("start", F.col("turn") * F.col("source_size") + F.col("before")).where(
         "start < limit").withColumn("end", F.least(F.col("start") + F.col("size"), "limit"))
@@ -131,7 +131,7 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]] = cycl
     first, last = F.greatest("start", F.col("rank") * words), F.least(
         "end", (F.col("rank") + 1) * words)
     pieces = blocks.join(schedule(spark, [-(-n // words) for n in limits]), ["source_no", "rank"]).select(
-        "slot", "row", "doc_id", "size", "turn", (first - F.col("start")).alias("first_word"), (last - first).alias("n_words"))
+        "slot", "row", "doc_id", "text_hash", "size", "turn", (first - F.col("start")).alias("first_word"), (last - first).alias("n_words"))
     return documents.select("row", "doc_id", "source", "size", "source_size", "target"), pieces
 
 
@@ -139,9 +139,11 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """The rows of ``docs(doc_id, text, ...)`` as often as the mix uses them.
 
     Where a source's last block ends inside a document, ``text`` is cut to the
-    words that the mix takes, joined by spaces.  Ids should not repeat.
+    words that the mix takes, joined by spaces.  Ids may be null or repeated, but
+    not with the same text.
     """
-    uses = pieces.groupBy("doc_id", "turn").agg(F.sum("n_words").alias("_taken"), F.max("size").alias("_size"))
+    uses = pieces.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "turn").agg(F.sum("n_words").alias("_taken"), F.max("size").alias("_size"))
     words = F.slice(F.array_remove(F.split("text", BREAKS), ""), 1, F.col("_taken").cast("int"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     text = F.when(F.col("_taken") < F.col("_size"), F.array_join(words, " ")).otherwise(F.col("text"))
-    return docs.join(uses.drop("turn"), "doc_id").withColumn("text", text).select(docs.columns)
+    return docs.join(uses.drop("turn"), same).withColumn("text", text).select(docs.columns)

@@ -115,7 +115,8 @@ def quality_rules(docs: DataFrame, host: str = "source", min_documents: int = MI
     over a fifth of them in repeated windows); ``n_common_words`` (words in
     lines common on the host) and ``common`` (the hashes of these lines); and
     ``kept``: not ``base_failed``, and at least ``min_words_left`` of the words
-    outside common lines.
+    outside common lines.  ``host`` and ``text_hash`` tell with ``doc_id`` which
+    text was judged.
 
     A null text counts as empty and fails.  Documents without a host form one
     host.  Rows that repeat an id are judged one by one.  Other columns are
@@ -130,13 +131,19 @@ def quality_rules(docs: DataFrame, host: str = "source", min_documents: int = MI
     return texts.join(hits, "row", "left").withColumn(
         "n_common_words", F.coalesce("n_common_words", F.lit(0).cast("long"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (left >= min_words_left * F.col("n_words"))).alias("kept"), "n_common_words", "common")
+        (~F.col("base_failed") & (left >= min_words_left * F.col("n_words"))).alias("kept"), "n_common_words", "common",
+        "host", "text_hash")
 
 
-def without_common_lines(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The kept documents with the common lines taken out of their texts; other columns stay as they are."""
-    kept = judged.where("kept").select("doc_id", "common")
+def without_common_lines(docs: DataFrame, judged: DataFrame, host: str = "source") -> DataFrame:
+    """The kept documents with the common lines taken out of their texts; other columns stay as they are.
+
+    Each kept row comes once, also if its id is null or repeated.
+    """
+    keys = {"doc_id": F.col("doc_id"), "host": F.col(host), "text_hash": F.xxhash64(F.coalesce("text", F.lit("")))}
+    kept = judged.where("kept").dropDuplicates(list(keys)).select("common", *(F.col(k).alias(f"_{k}") for k in keys))
+    same = [x.eqNullSafe(F.col(f"_{k}")) for k, x in keys.items()]
     clean = lambda x: F.xxhash64(F.lower(F.concat_ws(" ", F.array_remove(F.split(x, BREAKS), ""))))
     lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common", clean(x)))
-    return docs.join(kept, "doc_id").withColumn(
-        "text", F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))).drop("common")
+    return docs.join(kept, same).withColumn(
+        "text", F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))).select(docs.columns)

@@ -27,3 +27,18 @@ def test_stages_take_effect(make, spark, tmp_path):
     assert texts["mixing"].keys() <= texts["secrets"].keys()
     packed = run(spark, str(tmp_path)).collect()
     assert {i for r in packed for i in r.doc_ids} == texts["mixing"].keys()
+
+
+def test_repeated_rows_and_null_ids_pass_all_stages_once(make, spark, tmp_path):
+    rng = random.Random(15)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(8)]
+    rows = [(1, texts[0])] * 3 + [(2, texts[1]), (2, texts[2])] + [(None, texts[3])] * 2 + [(None, texts[4]), (5, texts[0])]
+    docs = make([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    kept, once = docs, sorted([(1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[4])], key=str)
+    for (name, stage), expected in zip(STAGES, [sorted(rows, key=str), once, once, once]):
+        kept = stage(spark, kept, str(tmp_path))
+        assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == expected, name
+    packed = run(spark, str(tmp_path)).collect()
+    pieces = [p for r in packed for p in r.pieces]
+    assert len(pieces) == 5 and sum(p.n_words for p in pieces) == 300 and sum(p.doc_id < 0 for p in pieces) == 2
