@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from martlake.llm import (html_text, language_id, mixing, near_duplicates, packing, quality_rules, record_files,
-                          secrets, top_k, web_archive)
+                          secrets, sharding, top_k, web_archive)
 from martlake.session import new_work_dir, saved
 
 
@@ -100,3 +100,12 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The visible text of every page."""
     return html_text.with_text(read(spark, tables_dir, "pages"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard of every document on a ring of eight shards that hold equally many, and its number there."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.sharded(docs).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                         F.lit(None).cast("int").alias("grown_shard"))
