@@ -61,6 +61,24 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
         spark.conf.set(key, previous)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Start queries inside this block with the RocksDB state store, which keeps large state out of memory.
+
+    A query keeps the store that it first started with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def drop_repeats(stream: DataFrame, key: list[str]) -> DataFrame:
     """Drop rows whose key was seen before, however long ago and in whichever run of the query.
 

@@ -1,10 +1,10 @@
 """Streaming dimension upserts.
 
-Each micro-batch decodes the routed changes of one source table and writes
-them, with their change sequence, into its own ``batch_id`` folder (overwrite,
-so a replay changes nothing).  The current dimension is the newest row per key
-over the snapshot and every change folder; :func:`compact_dimension` writes
-that as a new table, one row per key, for readers that want a plain table.
+Each micro-batch decodes the routed changes of one source table and merges them,
+with their change sequence, into a keyed table (see ``sinks.keyed``), so a
+replay changes nothing and a batch costs the same however many came before.
+The current dimension is the newest row per key over the snapshot and that
+table; :func:`compact_dimension` writes it as a plain table.
 Changes that arrive out of order are still resolved by sequence, not arrival.
 
 :func:`catalogue_stream` keeps all dimensions of the order facts this way in one
@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType, _parse_datatype
 from ..operators.changes import table_changes
 from ..operators.dimensions import (CATEGORY3_FIELDS, PROVINCE_FIELDS, SKU_FIELDS, SPU_FIELDS, TRADEMARK_FIELDS,
                                     USER_FIELDS, denormalize_sku, latest_per_key)
-from ..sinks.files import overwrite_batch, read_batches
+from ..sinks.keyed import KeyedTable
 from .common import start
 
 PLAIN_TABLES = {"base_province": PROVINCE_FIELDS, "user_info": USER_FIELDS, "base_trademark": TRADEMARK_FIELDS,
@@ -35,21 +35,25 @@ def change_schema(fields: dict[str, str]) -> StructType:
                       + [StructField(n, _parse_datatype_string(t)) for n, t in fields.items()])
 
 
+def newest_changes(spark: SparkSession, changes_dir: str, fields: dict[str, str]) -> KeyedTable:
+    """The newest change of each row of one source table; its first field is the key."""
+    return KeyedTable(spark, changes_dir, change_schema(fields), next(iter(fields)))
+
+
 def dimension_changes_stream(change_stream: DataFrame, table: str, fields: dict[str, str], changes_dir: str,
                              checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each batch's decoded changes of ``table`` to the dimension's change log."""
+    """Merge each batch's decoded changes of ``table`` into the keyed table of its newest changes."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(table_changes(batch, table, fields), changes_dir, batch_id)
+        newest_changes(batch.sparkSession, changes_dir, fields).upsert(table_changes(batch, table, fields))
 
     return start(change_stream.writeStream.foreachBatch(write_batch), checkpoint, trigger, f"dim_{table}")
 
 
 def current_dimension(spark: SparkSession, snapshot: DataFrame, changes_dir: str, fields: dict[str, str],
                       key: str) -> DataFrame:
-    """Newest row per key over the snapshot and every logged change."""
-    logged = read_batches(spark, changes_dir, change_schema(fields))
+    """Newest row per key over the snapshot and all changes that have arrived."""
     snap = snapshot.select(*[snapshot[c].cast(t).alias(c) for c, t in fields.items()])
-    return latest_per_key(snap, logged.drop("batch_id"), key, list(fields))
+    return latest_per_key(snap, newest_changes(spark, changes_dir, fields).rows(), key, list(fields))
 
 
 def compact_dimension(dimension: DataFrame, out_dir: str) -> str:
@@ -88,10 +92,10 @@ def catalogue_stream(change_stream: DataFrame, snapshots: Mapping[str, DataFrame
         spark = batch.sparkSession
         batch.persist()
         for table, fields in PLAIN_TABLES.items():
-            overwrite_batch(table_changes(batch, table, fields), f"{log_dir}/{table}", batch_id)
+            newest_changes(spark, f"{log_dir}/{table}", fields).upsert(table_changes(batch, table, fields))
         names = {t: current_table(spark, snapshots, log_dir, t) for t in ("base_trademark", "base_category3", "spu_info")}
         skus = _with_names(table_changes(batch, "sku_info", SKU_FIELDS), names)
-        overwrite_batch(skus, f"{log_dir}/sku_info", batch_id)
+        newest_changes(spark, f"{log_dir}/sku_info", NAMED_SKU_FIELDS).upsert(skus)
         batch.unpersist()
 
     return start(change_stream.writeStream.foreachBatch(write_batch), checkpoint, trigger, "catalogue")

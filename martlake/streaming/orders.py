@@ -20,61 +20,84 @@ from ..operators import orders as ord_ops
 from ..operators.wide import WIDE_COLUMNS
 from ..session import ship_package
 from ..sinks.files import overwrite_batch, read_batches, write_topics
-from .common import start
+from .common import start, state_on_disk
 
 STATUS_SCHEMA = StructType([StructField("user_id", LongType()), StructField("if_consumed", StringType()),
                             StructField("first_order_id", LongType())])
 
 
-def known_status(spark: SparkSession, status_dir: str, before_batch: int | None = None) -> DataFrame:
-    status = read_batches(spark, status_dir, STATUS_SCHEMA)
-    if before_batch is not None and "batch_id" in status.columns:
-        status = status.where(F.col("batch_id") < before_batch)
-    return status.drop("batch_id") if "batch_id" in status.columns else status
+def known_status(spark: SparkSession, status_dir: str) -> DataFrame:
+    """Users who have ordered, with their first order, as the jobs below have recorded them."""
+    return read_batches(spark, status_dir, STATUS_SCHEMA).drop("batch_id")
 
 
 def compact_status(spark: SparkSession, status_dir: str, out_dir: str) -> str:
     """Write the status of all batches as one table, one row per user, in a new folder.
 
-    The per-batch status folders grow by one per micro-batch; a compacted copy
-    lets readers and a restarted job (pointed at the new folder) scan few files.
-    It stands before every batch, so no batch overwrites it.
+    It can be given to a job that starts with a new checkpoint, see :func:`with_first_orders`.
     """
     status = known_status(spark, status_dir)
     status.dropDuplicates(["user_id"]).write.mode("errorifexists").parquet(os.path.join(out_dir, "batch_id=-1"))
     return out_dir
 
 
-def flag_batch(spark: SparkSession, orders: DataFrame, status_dir: str, batch_id: int) -> DataFrame:
-    """Flag one batch's orders against the status of earlier batches, and record new first orders.
+def with_first_orders(order_stream: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The orders of a stream, and a row with the first order of each user who occurs in the batch.
 
-    A user already in the status keeps the recorded first order; a new user's
-    first order is the earliest (create_time, id) in this batch.  The new
-    statuses are written (replacing a previous attempt of the same batch) before
-    the flagged orders are returned, and a replay computes the same result
-    because it ignores its own earlier status write.
+    A user's first order is the earliest by (create_time, id) of the first batch
+    that holds any.  Spark's keyed state remembers it for ever, so a batch looks
+    up its own users only, and their orders are combined before the shuffle.
+    The batch's own time, which the checkpoint keeps for a replay, tells first
+    batches from later ones.
+
+    ``known`` may bring users from an earlier job: a stream of its status table,
+    read without a limit on files, so that all of it comes with the first batch.
     """
-    batch_users = orders.select("user_id").distinct()
-    known = known_status(spark, status_dir, batch_id).join(batch_users, "user_id", "left_semi")
-    candidates = ord_ops.user_first_orders(orders)
-    new_status = candidates.join(known.select("user_id"), "user_id", "left_anti")
-    overwrite_batch(new_status, status_dir, batch_id)
-    firsts = known.select("first_order_id").unionByName(new_status.select("first_order_id"))
-    marks = firsts.select(F.col("first_order_id").alias("_fid"), F.lit("1").alias("_flag"))
-    flagged = orders.join(marks, orders.id == marks._fid, "left")
-    return flagged.select(*orders.columns, F.coalesce("_flag", F.lit("0")).alias("if_first_order"))
+    now = F.current_timestamp()
+    seen = order_stream.select("user_id", F.struct(now.alias("at"), F.col("create_time"), F.col("id")).alias("order"))
+    if known is not None:
+        seen = seen.union(known.select("user_id", F.struct(
+            F.timestamp_seconds(F.lit(0)), F.lit(None).cast("timestamp"), F.col("first_order_id"))))
+    firsts = seen.groupBy("user_id").agg(F.min("order").alias("_first"))
+    firsts = firsts.select("user_id", F.col("_first.id").alias("_first_id"), (F.col("_first.at") == now).alias("_new"))
+    return order_stream.unionByName(firsts, allowMissingColumns=True)
 
 
-def first_orders_stream(order_stream: DataFrame, status_dir: str, out_dir: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Flag streamed orders, remembering forever which users have ordered."""
+def flagged(batch: DataFrame, status_dir: str, batch_id: int) -> DataFrame:
+    """The distinct orders of a batch of :func:`with_first_orders`, with ``if_first_order``.
+
+    Users seen for the first time are recorded before the orders are returned.
+    """
+    orders = batch.where("_new is null").drop("_first_id", "_new").dropDuplicates(["id"])
+    overwrite_batch(batch.where("_new").select("user_id", F.lit("1").alias("if_consumed"),
+                                               F.col("_first_id").alias("first_order_id")), status_dir, batch_id)
+    marks = batch.where("_new is not null").select(F.col("_first_id").alias("_fid"), F.lit("1").alias("_flag"))
+    return orders.join(marks, orders.id == marks._fid, "left").select(
+        *orders.columns, F.coalesce("_flag", F.lit("0")).alias("if_first_order"))
+
 
+def start_with_first_orders(order_stream: DataFrame, known: DataFrame | None, write: Callable[[DataFrame, int], None],
+                            checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
+    """Run ``write`` for each batch of :func:`with_first_orders`; the batch is computed once and kept meanwhile."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        orders = batch.select("id", "user_id", "create_time").dropDuplicates(["id"])
-        overwrite_batch(flag_batch(spark, orders, status_dir, batch_id), out_dir, batch_id)
+        batch.persist()
+        write(batch, batch_id)
+        batch.unpersist()
 
-    return start(order_stream.writeStream.foreachBatch(write_batch), checkpoint, trigger, "first_orders")
+    with state_on_disk(order_stream.sparkSession):
+        return start(with_first_orders(order_stream, known).writeStream.outputMode("update").foreachBatch(write_batch),
+                     checkpoint, trigger, name)
+
+
+def first_orders_stream(order_stream: DataFrame, status_dir: str, out_dir: str, checkpoint: str,
+                        trigger: dict | None = None, known: DataFrame | None = None) -> StreamingQuery:
+    """Flag streamed orders, remembering forever which users have ordered; see :func:`with_first_orders`."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_batch(flagged(batch, status_dir, batch_id), out_dir, batch_id)
+
+    return start_with_first_orders(order_stream.select("id", "user_id", "create_time"), known, write, checkpoint, trigger,
+                                   "first_orders")
 
 
 def header_facts_stream(order_stream: DataFrame, status_dir: str, out_dir: str, checkpoint: str,
@@ -86,15 +109,12 @@ def header_facts_stream(order_stream: DataFrame, status_dir: str, out_dir: str,
     the batch runs; they are re-read for every batch.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        orders = batch.select(*ord_ops.ORDER_COLUMNS).dropDuplicates(["id"])
-        flagged = flag_batch(spark, orders, status_dir, batch_id)
-        provinces, users = dimensions(spark)
-        enriched = ord_ops.attach_header_dimensions(flagged, provinces, users)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        enriched = ord_ops.attach_header_dimensions(flagged(batch, status_dir, batch_id), *dimensions(batch.sparkSession))
         overwrite_batch(enriched, out_dir, batch_id)
 
-    return start(order_stream.writeStream.foreachBatch(write_batch), checkpoint, trigger, "header_facts")
+    return start_with_first_orders(order_stream.select(*ord_ops.ORDER_COLUMNS), None, write, checkpoint, trigger,
+                                   "header_facts")
 
 
 def order_headers_stream(order_stream: DataFrame, status_dir: str, topics_dir: str, index_dir: str, checkpoint: str,
@@ -107,20 +127,20 @@ def order_headers_stream(order_stream: DataFrame, status_dir: str, topics_dir: s
     ``dimensions`` is called for every batch, as in :func:`header_facts_stream`.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        orders = batch.select(*ord_ops.ORDER_COLUMNS).dropDuplicates(["id"])
-        dated = orders.withColumn("dt", utc_date(F.col("create_time")))
+        dated = flagged(batch, status_dir, batch_id).withColumn("dt", utc_date(F.col("create_time")))
         days = [r["dt"] for r in dated.select("dt").distinct().collect()]
         known = read_batches(spark, index_dir, "id long, dt date, batch_id int")
         known = known.where(F.col("dt").isin(days) & (F.col("batch_id") < batch_id)).select("id")
-        flagged = flag_batch(spark, dated.join(known, "id", "left_anti").select(*orders.columns), status_dir, batch_id)
-        enriched = ord_ops.attach_header_dimensions(flagged, *dimensions(spark)).persist()
+        fresh = dated.join(known, "id", "left_anti").drop("dt")
+        enriched = ord_ops.attach_header_dimensions(fresh, *dimensions(spark)).persist()
         overwrite_batch(enriched.withColumn("dt", F.col("create_date")), index_dir, batch_id, partition_by=["dt"])
         write_topics(ord_ops.encode_headers(enriched).withColumn("topic", F.lit("dwd_order_info")), topics_dir, batch_id)
         enriched.unpersist()
 
-    return start(order_stream.writeStream.foreachBatch(write_batch), checkpoint, trigger, "order_headers")
+    return start_with_first_orders(order_stream.select(*ord_ops.ORDER_COLUMNS), None, write, checkpoint, trigger,
+                                   "order_headers")
 
 
 def line_facts_stream(line_stream: DataFrame, out_dir: str, checkpoint: str,

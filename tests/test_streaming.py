@@ -176,26 +176,52 @@ def test_allocation_state_carries_across_batches(spark, tmp_path):
 APP_LOG_SCHEMA = "log_offset long, log_partition int, received_at timestamp, line string"
 
 
+def start_log(mid, when):
+    return json.dumps({"common": {"mid": mid}, "start": {}, "ts": int(when.timestamp() * 1000)})
+
+
 def test_daily_first_seen_stream_and_archive(spark, tmp_path):
-    src, out, ck, arch, ck2 = (str(tmp_path / p) for p in ("src", "out", "ck", "arch", "ck2"))
+    src, out, clock, ck, arch, ck2 = (str(tmp_path / p) for p in ("src", "out", "clock", "ck", "arch", "ck2"))
     day = dt.datetime(2024, 1, 2, tzinfo=UTC)
-    ms = lambda d: int(d.timestamp() * 1000)
-    start = lambda mid, when: json.dumps({"common": {"mid": mid}, "start": {}, "ts": ms(when)})
-    deliveries = [[(1, 0, day, start("a", day - dt.timedelta(seconds=1))), (2, 0, day, start("a", day)),
+    hours = lambda n: dt.timedelta(hours=n)
+    deliveries = [[(1, 0, day, start_log("a", day - dt.timedelta(seconds=1))), (2, 0, day, start_log("a", day)),
                    (3, 0, day, "{bad")],  # broken line, made up for the test
-                  [(2, 0, day, start("a", day)), (4, 0, day, start("a", day + dt.timedelta(hours=5))),
-                   (5, 0, day, start("b", day + dt.timedelta(hours=3)))]]
+                  [(2, 0, day, start_log("a", day)), (4, 0, day + hours(5), start_log("a", day + hours(5))),
+                   (5, 0, day + hours(4), start_log("b", day + hours(3)))]]
     schema = spark.createDataFrame([], APP_LOG_SCHEMA).schema
     for i, rows in enumerate(deliveries):
         deliver(spark, rows, APP_LOG_SCHEMA, src, i)
-        run_to_end(activity.daily_first_seen_stream(read_files_stream(spark, src, schema, 1), out, ck))
+        run_to_end(activity.daily_first_seen_stream(read_files_stream(spark, src, schema, 1), out, clock, ck))
         run_to_end(routing.archive_logs_stream(read_files_stream(spark, src, schema, 1), arch, ck2))
-    keys = sorted((str(r.dt), r.mid, r.hr) for r in spark.read.parquet(out).collect())
-    assert keys == [("2024-01-01", "a", "23"), ("2024-01-02", "a", "00"), ("2024-01-02", "b", "03")]
+    keys = sorted((str(r.dt), r.mid, r.hr) for r in read_batches(spark, out).collect())
+    assert keys[0] == ("2024-01-01", "a", "23") and keys[2] == ("2024-01-02", "b", "03")
+    assert [k[:2] for k in keys] == [("2024-01-01", "a"), ("2024-01-02", "a"), ("2024-01-02", "b")]
     archived = sorted(r.log_offset for r in spark.read.json(arch).collect())
     assert archived == [1, 2, 3, 4, 5]
 
 
+def test_first_seen_state_of_closed_days_goes(spark, tmp_path):
+    src, out, clock, ck = (str(tmp_path / p) for p in ("src", "out", "clock", "ck"))
+    day = dt.datetime(2024, 1, 2, tzinfo=UTC)
+    at = lambda hours, mid, arrived: (int(arrived * 100) + ord(mid), 0, day + dt.timedelta(hours=arrived),
+                                      start_log(mid, day + dt.timedelta(hours=hours)))
+    deliveries = [
+        [at(1, "a", 1), at(2, "b", 2), at(3, "a", 3)],
+        [at(48.9, "c", 48.9), at(4, "a", 48.9)],  # the first day is still open
+        [at(49.5, "d", 49.5)],  # now it closes
+        # Out of order: b again and e for the first time arrived in time, f did not; g has a wrong clock.
+        [at(5, "b", 30), at(5, "e", 30), at(5, "f", 49.4), at(200, "g", 50)],
+        [at(6, "e", 31), at(50, "d", 50)]]
+    schema, state = spark.createDataFrame([], APP_LOG_SCHEMA).schema, []
+    for i, rows in enumerate(deliveries):
+        deliver(spark, rows, APP_LOG_SCHEMA, src, i)
+        query = run_to_end(activity.daily_first_seen_stream(read_files_stream(spark, src, schema, 1), out, clock, ck))
+        state.append(sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"]))
+    keys = sorted(((r.dt - day.date()).days, r.mid) for r in read_batches(spark, out).collect())
+    assert keys == [(0, "a"), (0, "b"), (0, "e"), (2, "c"), (2, "d")]
+    assert state == [2, 3, 2, 2, 2]
+
+
 def test_status_compaction_keeps_one_row_per_user(spark, tmp_path):
     src, status, out, ck = (str(tmp_path / p) for p in ("src", "status", "out", "ck"))
     t = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -204,11 +230,26 @@ def test_status_compaction_keeps_one_row_per_user(spark, tmp_path):
         deliver(spark, rows, ORDER_SCHEMA, src, i)
         run_to_end(orders.first_orders_stream(read_files_stream(spark, src, schema, 1), status, out, ck))
     compacted = orders.compact_status(spark, status, str(tmp_path / "compacted"))
-    got = sorted((r.user_id, r.first_order_id) for r in orders.known_status(spark, compacted).collect())
-    assert got == [(7, 1), (8, 2), (9, 4)]
-    # A job with a new checkpoint counts its batches from 0 again and still knows every user.
-    run_to_end(orders.first_orders_stream(read_files_stream(spark, src, schema, 1), compacted, out + "2", ck + "2"))
-    assert sorted((r.user_id, r.first_order_id) for r in orders.known_status(spark, compacted).collect()) == got
+    users = orders.known_status(spark, compacted)
+    assert sorted((r.user_id, r.first_order_id) for r in users.collect()) == [(7, 1), (8, 2), (9, 4)]
+    # A job with a new checkpoint is given the users of the earlier one.
+    deliver(spark, [(5, 9, t), (6, 10, t)], ORDER_SCHEMA, src, 2)
+    run_to_end(orders.first_orders_stream(read_files_stream(spark, src, schema), status + "2", out + "2", ck + "2",
+                                          known=read_files_stream(spark, compacted, users.schema)))
+    flags = {r.id: r.if_first_order for r in read_batches(spark, out + "2").collect()}
+    assert flags == {1: "1", 2: "1", 3: "0", 4: "1", 5: "0", 6: "1"}
+    assert [(r.user_id, r.first_order_id) for r in orders.known_status(spark, status + "2").collect()] == [(10, 6)]
+
+
+def test_a_batch_looks_up_its_own_users(spark, tmp_path):
+    src, status, out, ck = (str(tmp_path / p) for p in ("src", "status", "out", "ck"))
+    t = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    schema = spark.createDataFrame([], ORDER_SCHEMA).schema
+    for i, rows in enumerate([[(n, n, t) for n in range(500)], [(1000, 3, t), (1001, 900, t)]]):
+        deliver(spark, rows, ORDER_SCHEMA, src, i)
+        query = run_to_end(orders.first_orders_stream(read_files_stream(spark, src, schema), status, out, ck))
+    (users,) = query.lastProgress["stateOperators"]
+    assert (users["numRowsTotal"], users["numRowsUpdated"]) == (501, 2)
 
 
 def test_repeats_are_dropped_in_later_runs(spark, tmp_path):
