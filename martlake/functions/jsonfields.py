@@ -7,17 +7,23 @@ fields are then read by exact name with ``try_variant_get``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .timeparts import text_to_utc_timestamp
 
 
 END = "end of text"
+#: Valid JSON may repeat a key; the last value counts.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _with_end(text: Column) -> Column:
-    """VARIANT of an array with the text's value and a mark; the mark is missing or late if more text follows."""
+    """VARIANT of an array with the text's value and a mark; the mark is missing or late if more text follows.
+
+    Turns on the session's setting for repeated keys, which has no form of its own in the expression.
+    """
+    SparkSession.active().conf.set(REPEATED_KEYS, "true")
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.jsonfields import field, field_text, parse, with_parsed
 from ..sources.tables import spread
-from ..functions.timeparts import MICROS_PER_DAY, MILLIS_PER_DAY, floor_div, millis_date, millis_hour, on_calendar
+from ..functions.timeparts import MICROS_PER_DAY, floor_div, millis_date, millis_hour, on_calendar
 
 MESSAGE_KEY = ["log_partition", "log_offset"]
 COMMON_FIELDS = ["mid", "uid", "ar", "ch", "vc"]
@@ -30,7 +30,7 @@ def distinct_messages(app_log: DataFrame) -> DataFrame:
 
 def _epoch_ms(payload: Column) -> Column:
     text, kind = field_text(payload, "$.ts"), F.schema_of_variant(field(payload, "$.ts", "variant"))
-    integer = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"^[0-9]+$"))
+    integer = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"^[0-9]+\z"))
     return F.when(integer, text.try_cast("long"))
 
 
@@ -128,8 +128,8 @@ def late_start_logs(app_log: DataFrame, allowed_hours_after_day: int = 25) -> Da
     """
     parsed = parse_lines(spread(app_log), keep=MESSAGE_KEY + ["received_at", "line"])
     starts = parsed.where(F.col("valid") & F.col("is_start")).withColumn("dt", millis_date(F.col("ts")))
-    limit_ms = (F.unix_date("dt").cast("long") + 1) * F.lit(MILLIS_PER_DAY) + F.lit(allowed_hours_after_day * 3_600_000)
-    late = (starts.where(F.unix_millis(F.col("received_at")) > limit_ms)
+    limit = (F.unix_date("dt").cast("long") + 1) * F.lit(MICROS_PER_DAY) + F.lit(allowed_hours_after_day * 3_600_000_000)
+    late = (starts.where(F.unix_micros(F.col("received_at")) > limit)
             .select(*MESSAGE_KEY, "dt", "mid").dropDuplicates(MESSAGE_KEY))
     return (late.groupBy("dt")
             .agg(F.count(F.lit(1)).alias("late_logs"), F.countDistinct("mid").alias("late_devices")))

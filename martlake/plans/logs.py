@@ -157,7 +157,7 @@ LATE_START_LOGS_SQL = f"""WITH {LOG_MESSAGES_CTE}
 , s AS (SELECT *, CAST(epoch_ms(ts) AS DATE) AS dt FROM logs WHERE valid AND is_start)
 SELECT dt, CAST(count(*) AS BIGINT) AS late_logs, CAST(count(DISTINCT mid) AS BIGINT) AS late_devices
 FROM s
-WHERE epoch_ms(received_at) > (CAST(epoch(CAST(dt AS TIMESTAMP)) AS BIGINT) * 1000 + 86400000 + 25 * 3600000)
+WHERE epoch_us(received_at) > (CAST(epoch(CAST(dt AS TIMESTAMP)) AS BIGINT) + 86400 + 25 * 3600) * 1000000
 GROUP BY dt"""
 
 DAILY_ACTIVE_DEVICES_SQL = f"""WITH {LOG_MESSAGES_CTE}
