@@ -111,6 +111,30 @@ def approx_daily_devices(app_log: DataFrame, rsd: float = 0.01) -> DataFrame:
     return starts.groupBy("dt").agg(F.approx_count_distinct("mid", rsd).alias("dau_estimate"))
 
 
+def device_sketches(days: DataFrame, size: int = 14) -> DataFrame:
+    """One summary of the devices of each day of ``days(dt, mid)``: ``(dt, devices)``.
+
+    A summary has 2^``size`` bytes at most, however many devices it holds.
+    Repeated rows change nothing; an empty ``mid`` does not count.
+    """
+    return days.where("mid <> ''").groupBy("dt").agg(F.hll_sketch_agg("mid", size).alias("devices"))
+
+
+def devices_between(sketches: DataFrame, lengths: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """Distinct devices over the ``lengths`` days up to each stored day, from the days' summaries alone.
+
+    The standard error is about 0.8 % for summaries of the default size; small
+    numbers are exact.
+    """
+    lasts = sketches.select(F.col("dt").alias("last_day"))
+    length = F.explode(F.array(*map(F.lit, lengths))).alias("length")
+    parts = sketches.select("dt", "devices", length).select("*", F.explode(F.sequence(
+        F.col("dt"), F.date_add("dt", F.col("length") - 1))).alias("last_day"))
+    merged = parts.join(lasts, "last_day", "left_semi").groupBy("last_day", "length").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("devices_estimate"))
+    return merged.select(F.date_sub("last_day", F.col("length") - 1).alias("first_day"), "last_day", "devices_estimate")
+
+
 __all__ = ["COMMON_FIELDS", "DAU_COLUMNS", "approx_daily_devices", "daily_first_seen", "dau_by_hour",
-           "dau_total", "device_days", "device_starts", "devices_of_day", "first_active_day", "new_devices",
-           "new_devices_by_hour", "retention"]
+           "dau_total", "device_days", "device_sketches", "device_starts", "devices_between", "devices_of_day",
+           "first_active_day", "new_devices", "new_devices_by_hour", "retention"]

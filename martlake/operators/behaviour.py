@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timeparts import floor_div, on_calendar
+from ..functions.timeparts import MILLIS_PER_DAY, floor_div, on_calendar
 from ..session import saved
 from ..sources.tables import spread
 from .applog import MESSAGE_KEY, parse_lines
 from .graph import components
 
+#: Pages on the way to a payment, in order.
+FUNNEL = ("home", "good_detail", "cart", "trade", "payment_done")
+
 DISPLAY, VIEW, CART = "display", "view", "cart"
 
 
@@ -45,6 +48,34 @@ def sessions(app_log: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.max("exit").getField("page_id").alias("exit_page")).drop("visit")
 
 
+def purchase_funnel(app_log: DataFrame, pages: tuple[str, ...] = FUNNEL, hours: int = 24) -> DataFrame:
+    """Devices that get from the first page to each later one, in order and within ``hours``, by day of the start.
+
+    For each view of a page, the latest start from which it can be reached is
+    the latest one among earlier views of the page before it.  Views are dealt by
+    device and day, and one that a start of the day before can still reach is
+    counted there too; so a device with very many logs is spread over its days.
+    """
+    limit = hours * 3_600_000
+    parsed = parse_lines(spread(app_log), ["line"], {"page_id": ("$.page.page_id", "string")})
+    step = F.array_position(F.array(*map(F.lit, pages)), F.col("page_id")).cast("int")
+    day = lambda ts: floor_div(ts, MILLIS_PER_DAY)
+    views = parsed.where(F.col("valid") & (F.col("mid") != "") & on_calendar(F.col("ts"))).select(
+        "mid", "ts", step.alias("step")).where("step > 0")
+    views = views.select("*", F.explode(F.sequence(F.when(F.col("step") == 1, day(F.col("ts"))).otherwise(
+        day(F.col("ts") - limit)), day(F.col("ts")))).alias("day"))
+    earlier = Window.partitionBy("mid", "day").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    views = views.withColumn("start", F.when(F.col("step") == 1, F.col("ts")))
+    for k in range(2, len(pages) + 1):
+        reached = F.max(F.when(F.col("step") == k - 1, F.col("start"))).over(earlier)
+        views = views.withColumn("start", F.when(F.col("step") == k, reached).otherwise(F.col("start")))
+    devices = (views.where(F.col("ts") - F.col("start") <= limit).groupBy("mid", "day").agg(F.max("step").alias("furthest")))
+    counts = devices.groupBy("day").agg(*[F.count_if(F.col("furthest") >= k + 1).alias(f"n{k}") for k in range(len(pages))])
+    return counts.select(F.date_from_unix_date(F.col("day").cast("int")).alias("dt"), F.inline(F.array(*[
+        F.struct(F.lit(k + 1).alias("step"), F.lit(page).alias("page_id"), F.col(f"n{k}").alias("devices"))
+        for k, page in enumerate(pages)])))
+
+
 def sku_touches(app_log: DataFrame) -> DataFrame:
     """One row ``(uid, kind, sku_id)`` each time a SKU is shown, its page viewed, or put in the cart."""
     parsed = parse_lines(spread(app_log), [*MESSAGE_KEY, "line"], {

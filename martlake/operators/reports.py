@@ -149,3 +149,19 @@ def allocation_balance(wide: DataFrame, lines: DataFrame) -> DataFrame:
                 & (F.col("paired_amount") == F.col("original_total_amount").cast(SUM)))
     return joined.select("order_id", "final_total_amount", "allocated", "paired_lines",
                          F.coalesce(complete, F.lit(False)).alias("complete"))
+
+
+def revenue_cube(wide: DataFrame) -> DataFrame:
+    """Revenue, orders and buyers by day, province, brand and age group, with every subtotal.
+
+    ``all_<dimension>`` tells a total over a dimension from a null in the data.
+    """
+    brand = F.struct("tm_id", "tm_name").alias("brand")
+    rows = wide.select("dt", "province_name", brand, "user_age_group", "order_id", "user_id", "final_detail_amount")
+    cube = rows.cube("dt", "province_name", "brand", "user_age_group").agg(
+        *[(F.grouping(c) == 1).alias(name) for c, name in (
+            ("dt", "all_days"), ("province_name", "all_provinces"), ("brand", "all_brands"), ("user_age_group", "all_age_groups"))],
+        F.sum("final_detail_amount").cast(SUM).alias("order_amount"), F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("user_id").alias("buyers"))
+    return cube.select("dt", "province_name", "brand.tm_id", "brand.tm_name", "user_age_group", "all_days", "all_provinces",
+                       "all_brands", "all_age_groups", "order_amount", "orders", "buyers")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import baskets, behaviour
-from ..operators.orders import distinct_lines
+from ..operators import baskets, behaviour, history, segments
+from ..operators.orders import distinct_lines, distinct_orders
 from ..session import saved
+from .changes import CHANGE_MESSAGES_CTE
 from .logs import LOG_MESSAGES_CTE
 from .warehouse import Warehouse
 
@@ -46,6 +47,32 @@ def recommend_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.recommend(bought, viewed, saved(baskets.bought_together(lines), "pairs"))
 
 
+def orders_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders with the attributes that their customer and province had when they were placed."""
+    t = Warehouse(spark, tables_dir).tables
+    orders = distinct_orders(t.read("order_info"), ["id", "user_id", "province_id", "create_time"])
+    changes = t.read("db_changes", ["msg_partition", "msg_offset", "table", "type", "ts", "data"])
+    return history.orders_as_of(orders, t.read("user_info"), t.read("base_province"), changes)
+
+
+def order_attribution(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """The app channel and device through which each order's customer last came, within a week before it."""
+    w = Warehouse(spark, tables_dir)
+    orders = distinct_orders(w.tables.read("order_info"), ["id", "user_id", "create_time", "final_total_amount"])
+    return history.order_attribution(orders, w.app_log, days)
+
+
+def purchase_funnel(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """How many devices get from the home page to a product, the cart, the checkout and the payment each day."""
+    return behaviour.purchase_funnel(Warehouse(spark, tables_dir).app_log, hours=hours)
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers scored from 1 to 5 by how recently, how often and for how much they order."""
+    orders = Warehouse(spark, tables_dir).tables.read("order_info")
+    return segments.customer_segments(distinct_orders(orders, ["id", "user_id", "create_time", "final_total_amount"]))
+
+
 # Equivalent SQL (DuckDB dialect) over the raw tables registered under their own names.
 
 APP_SESSIONS_SQL = f"""WITH {LOG_MESSAGES_CTE}
@@ -92,3 +119,73 @@ p AS (SELECT x.sku_id AS sku_a, y.sku_id AS sku_b, count(*) AS orders_both
 SELECT sku_a, sku_b, orders_both, orders_both / na.held AS confidence_ab, orders_both / nb.held AS confidence_ba,
        orders_both * (SELECT count(DISTINCT order_id) FROM b) / (na.held * nb.held) AS lift
 FROM p JOIN n na ON na.sku_id = sku_a JOIN n nb ON nb.sku_id = sku_b"""
+
+ORDERS_AS_OF_SQL = f"""WITH {CHANGE_MESSAGES_CTE},
+sent AS (SELECT DISTINCT r.*, c.ts FROM routed r JOIN db_changes c USING (msg_partition, msg_offset)),
+o AS (SELECT DISTINCT id, user_id, province_id, create_time FROM order_info),
+u AS (
+  SELECT TRY_CAST(trim(json_extract_string(data, '$.id')) AS BIGINT) AS id, ts, msg_offset,
+         json_extract_string(data, '$.user_level') AS user_level,
+         TRY_CAST(trim(json_extract_string(data, '$.birthday')) AS DATE) AS birthday,
+         json_extract_string(data, '$.gender') AS gender
+  FROM sent WHERE "table" = 'user_info'
+  UNION ALL SELECT id, -4611686018427, -1, user_level, birthday, gender FROM user_info
+), p AS (
+  SELECT TRY_CAST(trim(json_extract_string(data, '$.id')) AS BIGINT) AS id, ts, msg_offset,
+         json_extract_string(data, '$.name') AS name
+  FROM sent WHERE "table" = 'base_province'
+  UNION ALL SELECT id, -4611686018427, -1, name FROM base_province
+), ou AS (
+  SELECT o.id AS order_id, arg_max({{'id': u.id, 'level': u.user_level, 'birthday': u.birthday, 'gender': u.gender}},
+                                   msg_offset) AS s
+  FROM o JOIN u ON u.id = o.user_id AND u.ts * 1000000 <= epoch_us(o.create_time) GROUP BY 1
+), op AS (
+  SELECT o.id AS order_id, arg_max({{'name': p.name}}, msg_offset) AS s
+  FROM o JOIN p ON p.id = o.province_id AND p.ts * 1000000 <= epoch_us(o.create_time) GROUP BY 1
+), a AS (
+  SELECT o.*, ou.s AS u, op.s AS p, floor((CAST(o.create_time AS DATE) - ou.s.birthday) / 365) AS age
+  FROM o LEFT JOIN ou ON ou.order_id = o.id LEFT JOIN op ON op.order_id = o.id
+)
+SELECT id, user_id, province_id, create_time, u.level AS user_level,
+       CASE WHEN age < 20 THEN '20岁及以下' WHEN age > 30 THEN '30岁以上' WHEN age IS NOT NULL THEN '21岁到30岁' END
+         AS user_age_group,
+       CASE WHEN u IS NULL THEN NULL WHEN u.gender = 'M' THEN '男' ELSE '女' END AS user_gender, p.name AS province_name
+FROM a"""
+
+ORDER_ATTRIBUTION_SQL = f"""WITH {LOG_MESSAGES_CTE},
+o AS (SELECT DISTINCT id, user_id, create_time, final_total_amount FROM order_info),
+t AS (
+  SELECT o.id, arg_max({{'ch': l.ch, 'mid': l.mid, 'ts': l.ts}}, (l.ts, log_partition, log_offset)) AS last
+  FROM o JOIN logs l ON l.valid AND l.uid = CAST(o.user_id AS VARCHAR)
+   AND l.ts * 1000 BETWEEN epoch_us(o.create_time) - 7 * 86400000000 AND epoch_us(o.create_time)
+  GROUP BY 1
+)
+SELECT o.*, last.ch AS channel, last.mid AS mid, make_timestamptz(last.ts * 1000) AS touched_at FROM o LEFT JOIN t USING (id)"""
+
+PURCHASE_FUNNEL_SQL = f"""WITH {LOG_MESSAGES_CTE},
+v AS (SELECT DISTINCT mid, ts, json_extract_string(line, '$.page.page_id') AS page FROM logs WHERE valid AND mid <> ''),
+s1 AS (SELECT mid, ts AS t0, ts AS t FROM v WHERE page = 'home'),
+s2 AS (SELECT s.mid, t0, min(v.ts) AS t FROM s1 s JOIN v ON v.mid = s.mid AND page = 'good_detail' AND v.ts > s.t GROUP BY 1, 2),
+s3 AS (SELECT s.mid, t0, min(v.ts) AS t FROM s2 s JOIN v ON v.mid = s.mid AND page = 'cart' AND v.ts > s.t GROUP BY 1, 2),
+s4 AS (SELECT s.mid, t0, min(v.ts) AS t FROM s3 s JOIN v ON v.mid = s.mid AND page = 'trade' AND v.ts > s.t GROUP BY 1, 2),
+s5 AS (SELECT s.mid, t0, min(v.ts) AS t FROM s4 s JOIN v ON v.mid = s.mid AND page = 'payment_done' AND v.ts > s.t GROUP BY 1, 2),
+steps AS (SELECT * FROM (VALUES (1, 'home'), (2, 'good_detail'), (3, 'cart'), (4, 'trade'), (5, 'payment_done')) AS x(step, page_id)),
+reached AS (
+  SELECT 1 AS step, * FROM s1 UNION ALL SELECT 2, * FROM s2 UNION ALL SELECT 3, * FROM s3
+  UNION ALL SELECT 4, * FROM s4 UNION ALL SELECT 5, * FROM s5
+),
+days AS (SELECT DISTINCT CAST(epoch_ms(t0) AS DATE) AS dt FROM s1)
+SELECT d.dt, s.step, s.page_id, count(DISTINCT r.mid) AS devices
+FROM days d CROSS JOIN steps s
+LEFT JOIN reached r ON r.step = s.step AND CAST(epoch_ms(r.t0) AS DATE) = d.dt AND r.t - r.t0 <= 86400000
+GROUP BY 1, 2, 3"""
+
+CUSTOMER_SEGMENTS_SQL = """WITH c AS (
+  SELECT user_id, CAST(max(create_time) AS DATE) AS last_order, count(*) AS orders,
+         CAST(sum(final_total_amount) AS DECIMAL(38,2)) AS amount
+  FROM (SELECT DISTINCT id, user_id, create_time, final_total_amount FROM order_info) GROUP BY 1
+)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INT) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INT) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER () AS INT) AS amount_score
+FROM c"""

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ..operators import activity, applog
 from ..operators.reports import today_and_yesterday
+from ..session import new_work_dir
+from ..sinks.files import write_daily_keyed
 from .warehouse import DEFAULT_DATE, Warehouse
 
 
@@ -67,6 +69,20 @@ def new_devices_by_hour(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE)
     return activity.new_devices_by_hour(Warehouse(spark, tables_dir).dau, date)
 
 
+def active_devices_between(spark: SparkSession, tables_dir: str, lengths: tuple[int, ...] = (7, 28),
+                           summaries_dir: str | None = None) -> DataFrame:
+    """Distinct devices over the 7 and the 28 days up to each day, from one stored summary for each day.
+
+    The summaries are kept in ``summaries_dir``, where each day has its own
+    folder and is renewed by itself; by default in a new work folder.
+    """
+    w = Warehouse(spark, tables_dir)
+    folder = summaries_dir or new_work_dir(spark, "device-summaries")
+    days = w.device_starts.select("dt", "mid").union(w.tables.read("dau_history", ["dt", "mid"]))
+    write_daily_keyed(activity.device_sketches(days), folder, [])
+    return activity.devices_between(spark.read.schema("devices binary, dt date").parquet(folder), lengths)
+
+
 def device_retention_by_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of the devices first active on a day that are active again 1, 7 and 28 days later."""
     w = Warehouse(spark, tables_dir)

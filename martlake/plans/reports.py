@@ -103,6 +103,11 @@ def brand_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.by_day_and(wide, ["dt", "tm_id", "tm_name"], [F.sum("sku_num").cast("long").alias("units")])
 
 
+def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and buyers by day, province, brand and age group, with every subtotal."""
+    return reports.revenue_cube(Warehouse(spark, tables_dir).wide())
+
+
 def revenue_by_category_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and units per leaf category and day."""
     wide = Warehouse(spark, tables_dir).wide(enrich_headers=False)
@@ -208,6 +213,14 @@ SELECT dt, tm_id, tm_name, CAST(sum(final_detail_amount) AS DECIMAL(38,2)) AS or
        CAST(sum(sku_num) AS BIGINT) AS units
 FROM wide GROUP BY 1, 2, 3"""
 
+REVENUE_CUBE_SQL = f"""{WIDE_SQL_PREFIX}
+SELECT dt, province_name, b.tm_id AS tm_id, b.tm_name AS tm_name, user_age_group, grouping(dt) = 1 AS all_days,
+       grouping(province_name) = 1 AS all_provinces, grouping(b) = 1 AS all_brands,
+       grouping(user_age_group) = 1 AS all_age_groups, CAST(sum(final_detail_amount) AS DECIMAL(38,2)) AS order_amount,
+       count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS buyers
+FROM (SELECT *, {{'tm_id': tm_id, 'tm_name': tm_name}} AS b FROM wide)
+GROUP BY CUBE (dt, province_name, b, user_age_group)"""
+
 REVENUE_BY_CATEGORY_DAY_SQL = f"""{WIDE_SQL_PREFIX}
 SELECT dt, category3_id, category3_name, CAST(sum(final_detail_amount) AS DECIMAL(38,2)) AS order_amount,
        CAST(sum(sku_num) AS BIGINT) AS units
