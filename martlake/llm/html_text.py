@@ -8,6 +8,8 @@ own, list items get their marks, and the cells of a table are aligned.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -18,7 +20,8 @@ from martlake.llm.batches import slices
 from martlake.session import ship_package
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object svg canvas audio video datalist select textarea".split())
+HIDDEN = set("""head title script style template noscript noframes iframe object svg canvas audio video datalist select
+    textarea rp""".split())
 #: Any other start tag ends an open head, as text does.
 IN_HEAD = set("base link meta noframes noscript script style template title".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
@@ -34,9 +37,15 @@ ENDS = (dict.fromkeys(BLOCKS - {"html", "body"} - CELLS, ({"p"}, {"td", "th", "l
         | dict.fromkeys(CELLS, (CELLS, {"table"})) | dict.fromkeys(ROW_GROUPS, (CELLS | ROWS | ROW_GROUPS, {"table"})))
 #: An end tag does not reach beyond these.
 WALLS = {"td", "th", "table"}
-UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
+#: What a style says about being shown.
+SHOWS = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)", re.IGNORECASE)
+STYLE_NOISE = re.compile(r"/\*.*?\*/|@[^{};]*(?:;|\{(?:[^{}]|\{[^{}]*\})*\})", re.DOTALL)
+STYLE_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+SELECTOR = re.compile(r"([a-z][a-z0-9]*)?((?:[.#][\w-]+)*)", re.IGNORECASE)
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 WIDEST_COLUMN = 60
+WIDEST_SPAN = 100
+TALLEST_SPAN = 65_534
 
 
 class Node:
@@ -47,25 +56,41 @@ class Node:
 
 
 class TreeBuilder(HTMLParser):
+    """Builds the tree; ``places`` finds open elements by tag, so that depth costs nothing."""
+
     def __init__(self) -> None:
         super().__init__()
         self.root = Node("", {})
         self.open = [self.root]
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.styles: list[str] = []
+
+    def close(self) -> None:
+        if self.rawdata.startswith("<!--"):  # a comment without an end takes all that follows
+            self.rawdata = ""
+        super().close()
+
+    def end_from(self, place: int) -> None:
+        """End the open element at ``place`` with all in it."""
+        for node in self.open[place:]:
+            self.places[node.tag].pop()
+        del self.open[place:]
+
+    def innermost(self, tags: set[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
 
     def close_to(self, tags: set[str], walls: set[str]) -> None:
         """End the outermost open element of ``tags`` inside the nearest wall, with all in it."""
-        outermost = None
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag in walls:
-                break
-            if self.open[at].tag in tags:
-                outermost = at
+        wall, outermost = self.innermost(walls), []
+        for tag in tags:
+            inside = bisect_right(self.places[tag], wall)
+            outermost += self.places[tag][inside:inside + 1]
         if outermost:
-            del self.open[outermost:]
+            self.end_from(min(outermost))
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self.end_from(len(self.open) - 1)
         if tag in ENDS:
             self.close_to(*ENDS[tag])
         if tag in CELLS and self.open[-1].tag in ROW_GROUPS | {"table"}:
@@ -73,25 +98,54 @@ class TreeBuilder(HTMLParser):
         node = Node(tag, dict(attributes))
         self.open[-1].children.append(node)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
         self.handle_starttag(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at].tag == tag:
-                del self.open[at:]
-            elif self.open[at].tag not in WALLS or tag in CELLS | ROWS | ROW_GROUPS | {"table"}:
-                continue
-            return
+        place = self.innermost({tag})
+        if place and (tag in CELLS | ROWS | ROW_GROUPS | {"table"} or place >= self.innermost(WALLS)):
+            self.end_from(place)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and BLANKS.sub("", data):
-            self.open.pop()
+            self.end_from(len(self.open) - 1)
+        if self.open[-1].tag == "style":
+            self.styles.append(data)
         self.open[-1].children.append(data)
 
 
+class Styles:
+    """What the rules of a page's own style sheets say about being shown.
+
+    Rules for a tag, classes and an id are read; those for elements inside
+    others, for states or for some media only are not.
+    """
+
+    def __init__(self, sheets: list[str]) -> None:
+        self.rules: dict[str, list[tuple]] = defaultdict(list)
+        for order, (selectors, body) in enumerate(STYLE_RULE.findall(STYLE_NOISE.sub("", "\n".join(sheets)))):
+            if shows := SHOWS.findall(body):
+                for selector in selectors.split(","):
+                    if (m := SELECTOR.fullmatch(selector.strip())) and m[0]:
+                        parts = {(m[1] or "").lower(), *re.findall(r"[.#][\w-]+", m[2])} - {""}
+                        weight = (m[2].count("#"), m[2].count("."), bool(m[1]), order)
+                        self.rules[min(parts)].append((weight, parts, shows))
+
+    def of(self, node: Node) -> dict[str, str]:
+        """``display`` and ``visibility`` of an element, where something sets them."""
+        own = node.attributes.get("style")
+        if not own and not self.rules:
+            return {}
+        names = {node.tag, *("." + c for c in (node.attributes.get("class") or "").split()),
+                 "#" + (node.attributes.get("id") or "")}
+        found = sorted((weight, shows) for name in names & self.rules.keys() for weight, parts, shows in self.rules[name]
+                       if parts <= names)
+        return {k.lower(): v.lower() for shows in (*(s for _, s in found), SHOWS.findall(own or "")) for k, v in shows}
+
+
 class Lines:
     """Lines of text under construction."""
 
@@ -136,13 +190,34 @@ class Lines:
             self.end(blank=True)
 
 
-def hidden(node: Node, parent: Node) -> bool:
+def hidden(node: Node, parent: Node, style: dict[str, str]) -> bool:
     a = node.attributes
-    return (node.tag in HIDDEN or "hidden" in a or node.tag == "dialog" and "open" not in a
-            or bool(a.get("style")) and bool(UNSEEN.search(a["style"]))
+    return (node.tag in HIDDEN or style.get("display", "none" if "hidden" in a else "") == "none"
+            or node.tag == "dialog" and "open" not in a
             or parent.tag == "details" and "open" not in parent.attributes and node.tag != "summary")
 
 
+def span(node: Node, name: str, most: int) -> int:
+    value = node.attributes.get(name) or "1"
+    return max(1, min(int(value), most)) if re.fullmatch(r"[0-9]{1,9}", value) else 1
+
+
+def grid(rows: list[list[tuple[list[str], int, int]]]) -> list[list[list[str]]]:
+    """Put each cell, given with the columns and rows it spans, where it stands; what it covers stays empty."""
+    out, covered = [], {}  # column: rows that a cell above still covers
+    for cells in rows:
+        row: list[list[str]] = []
+        for text, across, down in (*cells, (None, 0, 0)):
+            while covered.get(len(row)):
+                covered[len(row)] -= 1
+                row.append([])
+            for i in range(across):
+                covered[len(row)] = down - 1
+                row.append([] if i else text)
+        out.append(row)
+    return out
+
+
 def aligned(rows: list[list[list[str]]]) -> list[str]:
     """Lay out cells, each a list of lines, in columns; only columns up to WIDEST_COLUMN are filled up."""
     widths: dict[int, int] = {}
@@ -158,23 +233,25 @@ def aligned(rows: list[list[list[str]]]) -> list[str]:
     return out
 
 
-def render(root: Node) -> str:
+def render(root: Node, styles: Styles) -> str:
     """The text of a tree.  Open elements are kept on a list, so that depth does not matter."""
     page = Lines()
     outputs, tables, counters, kept = [page], [], [], 0
-    todo: list[tuple] = [(root, root, True)]
+    todo: list[tuple] = [(root, root, True, True)]
     while todo:
-        node, parent, entering = todo.pop()
+        node, parent, entering, seen = todo.pop()
         out = outputs[-1]
         if isinstance(node, str):
             closed = parent.tag == "details" and "open" not in parent.attributes
-            if not closed and (parent.tag not in ROWS | ROW_GROUPS | {"table"} or node.strip()):
+            if seen and not closed and (parent.tag not in ROWS | ROW_GROUPS | {"table"} or node.strip()):
                 out.write(node, kept > 0)
             continue
         tag = node.tag
         if entering:
-            if hidden(node, parent):
+            style = styles.of(node)
+            if hidden(node, parent, style):
                 continue
+            seen = style.get("visibility", "visible" if seen else "hidden") not in ("hidden", "collapse")
             if tag == "br":
                 out.end(blank=True)
                 continue
@@ -199,19 +276,18 @@ def render(root: Node) -> str:
                 tables[-1].append([])
             elif tag in CELLS and tables and tables[-1]:
                 outputs.append(Lines())
-            todo.append((node, parent, False))
-            todo.extend((child, node, True) for child in reversed(node.children))
+            todo.append((node, parent, False, seen))
+            todo.extend((child, node, True, seen) for child in reversed(node.children))
             continue
         if tag in CELLS and tables and tables[-1]:
             out.end()
             outputs.pop()
-            span = node.attributes.get("colspan") or "1"
-            tables[-1][-1] += [out.done, *[[]] * (min(int(span), 100) - 1 if re.fullmatch(r"\d{1,4}", span) else 0)]
+            tables[-1][-1].append((out.done, span(node, "colspan", WIDEST_SPAN), span(node, "rowspan", TALLEST_SPAN)))
             continue
         if tag in BLOCKS:
             out.end()
         if tag == "table":
-            out.block(aligned(tables.pop()))
+            out.block(aligned(grid(tables.pop())))
         elif tag == "pre":
             kept -= 1
         elif tag in ("ul", "ol"):
@@ -229,16 +305,17 @@ def page_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    return render(builder.root)
+    return render(builder.root, Styles(builder.styles))
 
 
 def with_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``text``, the visible text, in each row of ``pages(html, ...)``.
 
     Paragraphs, headings, lists and tables stand apart by an empty line; items
-    begin with ``-`` or their number; cells of a column begin at the same place.
-    Scripts, styles, comments, form values and what is marked as hidden do not
-    show.  A null page gives null; broken markup gives the text that it holds.
+    begin with ``-`` or their number; cells of a column begin at the same place,
+    unless a column before them is wider than 60 characters or a cell spans more
+    than 100 columns.  Titles, scripts, comments, form values and what is hidden,
+    also by simple rules of the page's own styles, do not show.  A null page gives null; broken markup gives the text that it holds.
     A column already called ``text`` is replaced.
     """
     ship_package(pages.sparkSession)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from martlake.llm import (html_text, language_id, mixing, near_duplicates, packing, quality_rules, record_files,
                           secrets, sharding, top_k, web_archive)
@@ -68,8 +68,17 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str, every: int = 50, k: int = 5) -> DataFrame:
-    """The ``k`` largest inner products of each ``every``-th vector with all others, in steps of 1/256."""
-    scaled = F.transform("embedding", lambda x: F.floor(256 * F.when(F.abs(x) < 2.0**40, x.cast("double"))))
+    """The ``k`` largest inner products of each ``every``-th vector with all others, in steps of 1/256.
+
+    Vectors with a null, infinite or undefined component take no part.  One that
+    does not fit 64 bits in these steps is an error.
+    """
+    def steps(x: Column) -> Column:
+        x = 256 * x.cast("double")
+        return (F.when(x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")), None).when(F.abs(x) < 2.0**63, F.floor(x))
+                .otherwise(F.raise_error(F.lit("a vector component is too large")).cast("long")))
+
+    scaled = F.transform("embedding", steps)
     vectors = read(spark, tables_dir, "embeddings").select("vec_id", scaled.alias("vector"))
     return top_k.top_k(vectors, vectors.where(F.col("vec_id") % every == 0), k)
 

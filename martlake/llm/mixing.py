@@ -142,8 +142,10 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     words that the mix takes, joined by spaces.  Ids may be null or repeated, but
     not with the same text.
     """
-    uses = pieces.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "turn").agg(F.sum("n_words").alias("_taken"), F.max("size").alias("_size"))
-    words = F.slice(F.array_remove(F.split("text", BREAKS), ""), 1, F.col("_taken").cast("int"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    text = F.when(F.col("_taken") < F.col("_size"), F.array_join(words, " ")).otherwise(F.col("text"))
-    return docs.join(uses.drop("turn"), same).withColumn("text", text).select(docs.columns)
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    of = {c: F.col(n) for c, n in zip(docs.columns, names)}
+    uses = pieces.groupBy("doc_id", "text_hash", "turn").agg(F.sum("n_words").alias("taken"), F.max("size").alias("size"))
+    words = F.slice(F.array_remove(F.split(of["text"], BREAKS), ""), 1, F.col("taken").cast("int"))
+    same = of["doc_id"].eqNullSafe(F.col("doc_id")) & (F.xxhash64(of["text"]) == F.col("text_hash"))
+    text = F.when(F.col("taken") < F.col("size"), F.array_join(words, " ")).otherwise(of["text"])
+    return docs.toDF(*names).join(uses, same).select(*((text if c == "text" else x).alias(c) for c, x in of.items()))

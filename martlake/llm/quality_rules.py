@@ -19,6 +19,14 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_DOCUMENTS = 10
 MIN_WORDS_LEFT = 0.3
+MIN_LINE_WORDS = 8
+
+SIMILARITY = 0.8
+SKETCH = 128
+#: Texts are compared if they share one of so many smallest hashes; near copies do with a probability of 0.998.
+SHARED = 4
+#: This part of a large class of near copies may look different in the sketches.
+UNSURE = 0.1
 
 
 def _total(numbers: Column) -> Column:
@@ -36,7 +44,8 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("windows", F.when(n >= WINDOW, F.transform(
         F.slice("hashes", 1, n - WINDOW + 1),
         lambda h, i: F.xxhash64(h, *(F.get("hashes", i + k) for k in range(1, WINDOW))))))
-    again = F.size(F.array_distinct("windows")) < F.size("windows")
+    docs = docs.withColumn("once", F.array_distinct("windows"))
+    again = F.size("once") < F.size("windows")
     docs = docs.withColumn("ranked", F.when(again, F.sort_array(
         F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
     same = lambda x, k: F.coalesce(F.get("ranked", k)["h"] == x["h"], F.lit(False))
@@ -47,12 +56,6 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_repeat_words", F.coalesce(_total(covered), F.lit(0).cast("long"))).drop("ranked", "found")
 
 
-def line_sketch(words: Column) -> Column:
-    """The smallest hash of five neighbouring words of a line, or of all if it has fewer; edits mostly leave it."""
-    starts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW + 1, F.lit(1)))
-    return F.array_min(F.transform(starts, lambda x, i: F.xxhash64(x, *(F.get(words, i + k) for k in range(1, WINDOW)))))
-
-
 def measured(docs: DataFrame, host: str) -> DataFrame:
     """Counts of each text, whether they fail, and what the line rule needs: hashes of the text and its lines."""
     text = F.coalesce("text", F.lit(""))
@@ -67,46 +70,55 @@ def measured(docs: DataFrame, host: str) -> DataFrame:
     docs = docs.select("*", F.flatten("line_words").alias("words"), worded.alias("worded"))
     docs = repeated_words(docs)
     hashed = F.transform(F.filter("line_words", lambda x: F.size(x) > 0), lambda x: F.struct(
-        F.xxhash64(F.lower(F.concat_ws(" ", x))).alias("line"), F.size(x).cast("long").alias("n"),
-        line_sketch(x).alias("sketch")))
+        F.xxhash64(F.lower(F.concat_ws(" ", x))).alias("line"), F.size(x).cast("long").alias("n")))
     docs = docs.select(
         "doc_id", "host", "text_hash", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
         (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        F.coalesce(F.array_min("windows"), "text_hash").alias("sketch"), hashed.alias("lines"))
+        F.coalesce(F.slice(F.sort_array("once"), 1, SKETCH), F.array("text_hash")).alias("sketch"), hashed.alias("lines"))
     return docs.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 
 
-def common_lines(texts: DataFrame, min_documents: int) -> DataFrame:
+def classes(sketches: DataFrame) -> DataFrame:
+    """``(text, class)`` of the texts that are near copies of another one of their host.
+
+    ``sketches(text, host, sketch)`` has the smallest hashes of each text's
+    five-word windows.  Texts that share one of the very smallest are compared
+    with the first text that has it, by the Jaccard similarity of the sketches.
+    """
+    keys = sketches.select("text", F.explode(F.slice("sketch", 1, SHARED)).alias("x"), "host").select(
+        "text", F.xxhash64("host", "x").alias("key"))
+    first = keys.groupBy("key").agg(F.min("text").alias("first"), F.max("text").alias("last")).where("first < last")
+    pairs = keys.join(first, "key").where("text <> first").select("text", "first").distinct()
+    both = pairs.join(sketches.select("text", F.col("sketch").alias("a")), "text").join(
+        sketches.select(F.col("text").alias("first"), F.col("sketch").alias("b")), "first")
+    both = both.withColumn("union", F.slice(F.sort_array(F.array_union("a", "b")), 1, SKETCH))
+    common = F.size(F.array_intersect(F.array_intersect("union", "a"), "b"))
+    near = saved(both.where(common >= SIMILARITY * F.size("union")).groupBy("text").agg(F.min("first").alias("class")), "near")
+    onward = near.select(F.col("text").alias("class"), F.col("class").alias("further"))  # firsts can be copies themselves
+    return near.join(onward, "class", "left").select("text", F.least("class", "further").alias("class"))
+
+
+def common_lines(texts: DataFrame, min_documents: int, min_line_words: int) -> DataFrame:
     """``(host, line)`` of the lines that too many different documents of a host hold.
 
-    Copies of a text count once, and so do texts whose own lines have the same
-    smallest sketch, which near copies mostly share.  A text's own lines are
-    those whose sketch at most ``min_documents`` texts hold: a passage that
-    many share does not make them look like copies, however much of them it
-    is.  Texts without own lines are compared as a whole.  A line is common if
-    more than ``min_documents`` documents hold it, however large the host is,
-    and these documents mostly differ otherwise.
+    Copies of a text count once, and so does each class of near copies: they do
+    not make their own lines common, nor do they hide a line that other
+    documents share.  Only the holders of frequent lines are compared.
     """
-    lines = (texts.select("host", "text_hash", F.col("sketch").alias("whole"), F.explode("lines").alias("x"))
-             .select("host", "text_hash", "whole", "x.line", "x.sketch").distinct())
-    shared = (lines.select("host", "text_hash", "sketch").distinct().groupBy("host", "sketch")
-              .agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > min_documents)
-              .select(F.col("host").alias("shared_host"), F.col("sketch").alias("shared_sketch")))
-    lines = lines.join(shared, F.col("host").eqNullSafe(F.col("shared_host"))
-                       & (F.col("sketch") == F.col("shared_sketch")), "left")
-    own = F.min(F.when(F.col("shared_sketch").isNull(), F.col("sketch")))
-    candidates = F.collect_set(F.when(F.col("shared_sketch").isNotNull(), F.col("line")))
-    held = (lines.groupBy("host", "text_hash").agg(F.coalesce(own, F.min("whole")).alias("rest"), candidates.alias("lines"))
-            .select("host", "rest", F.explode("lines").alias("line")))
-    return (held.groupBy("host", "line")
-            .agg(F.count_distinct("rest").alias("different"), F.count(F.lit(1)).alias("texts"))
-            .where((F.col("different") > min_documents) & (2 * F.col("different") > F.col("texts")))
-            .select("host", "line"))
+    lines = texts.select("host", F.xxhash64("host", "text_hash").alias("text"), F.explode("lines").alias("x"))
+    lines = lines.where(F.col("x.n") >= min_line_words).select("host", "text", F.xxhash64("host", "x.line").alias("key"), "x.line").distinct()
+    often = lines.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > min_documents)
+    held = saved(lines.join(often.select("key"), "key"), "held")
+    sketches = texts.select(F.xxhash64("host", "text_hash").alias("text"), "host", "sketch").join(
+        held.select("text").distinct(), "text", "left_semi").dropDuplicates(["text"])
+    counted = held.join(classes(saved(sketches, "sketches")), "text", "left").groupBy("host", "line").agg(
+        F.count_distinct(F.coalesce("class", "text")).alias("different"), F.count("class").alias("copies"))
+    return counted.where(F.col("different") - UNSURE * F.col("copies") > min_documents).select("host", "line")
 
 
 def quality_rules(docs: DataFrame, host: str = "source", min_documents: int = MIN_DOCUMENTS,
-                  min_words_left: float = MIN_WORDS_LEFT) -> DataFrame:
+                  min_words_left: float = MIN_WORDS_LEFT, min_line_words: int = MIN_LINE_WORDS) -> DataFrame:
     """Judge each document of ``docs(doc_id, text, <host>)``.
 
     Returns one row per row of ``docs``: the counts ``n_words``, ``word_chars``
@@ -118,12 +130,16 @@ def quality_rules(docs: DataFrame, host: str = "source", min_documents: int = MI
     outside common lines.  ``host`` and ``text_hash`` tell with ``doc_id`` which
     text was judged.
 
+    A line is common if more than ``min_documents`` documents of its host hold
+    it, near copies counted once.  Lines of fewer than ``min_line_words`` words
+    never are: code, lists and dialogue repeat such lines by their nature.
+
     A null text counts as empty and fails.  Documents without a host form one
     host.  Rows that repeat an id are judged one by one.  Other columns are
     ignored.
     """
     texts = saved(measured(docs, host).withColumn("row", F.monotonically_increasing_id()), "quality")
-    common = common_lines(texts, min_documents)
+    common = common_lines(texts, min_documents, min_line_words)
     lines = texts.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.line", "x.n")
     hits = (lines.join(common, lines["host"].eqNullSafe(common["host"]) & (lines["line"] == common["line"]))
             .groupBy("row").agg(F.sum("n").alias("n_common_words"), F.collect_set(lines["line"]).alias("common")))
@@ -140,10 +156,12 @@ def without_common_lines(docs: DataFrame, judged: DataFrame, host: str = "source
 
     Each kept row comes once, also if its id is null or repeated.
     """
-    keys = {"doc_id": F.col("doc_id"), "host": F.col(host), "text_hash": F.xxhash64(F.coalesce("text", F.lit("")))}
-    kept = judged.where("kept").dropDuplicates(list(keys)).select("common", *(F.col(k).alias(f"_{k}") for k in keys))
-    same = [x.eqNullSafe(F.col(f"_{k}")) for k, x in keys.items()]
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    of = {c: F.col(n) for c, n in zip(docs.columns, names)}
+    keys = {"doc_id": of["doc_id"], "host": of[host], "text_hash": F.xxhash64(F.coalesce(of["text"], F.lit("")))}
+    kept = judged.where("kept").dropDuplicates(list(keys)).select("common", *keys)
     clean = lambda x: F.xxhash64(F.lower(F.concat_ws(" ", F.array_remove(F.split(x, BREAKS), ""))))
-    lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common", clean(x)))
-    return docs.join(kept, same).withColumn(
-        "text", F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))).select(docs.columns)
+    lines = F.filter(F.split(of["text"], "\n"), lambda x: ~F.array_contains("common", clean(x)))
+    text = F.when(F.col("common").isNull(), of["text"]).otherwise(F.array_join(lines, "\n"))
+    found = docs.toDF(*names).join(kept, [x.eqNullSafe(F.col(k)) for k, x in keys.items()])
+    return found.select(*((text if c == "text" else x).alias(c) for c, x in of.items()))

@@ -49,12 +49,17 @@ def has_header(token: str) -> bool:
 
 
 class Kind(NamedTuple):
-    """keywords: in lower case; pattern: anchored at the keyword; valid: decides about a match."""
+    """keywords: in lower case; pattern: anchored at the keyword; valid: decides about a match.
+
+    Where the pattern fails, it fails at every later keyword in the same run of
+    ``run`` too, if that is given.
+    """
 
     name: str
     keywords: tuple[str, ...]
     pattern: re.Pattern
     valid: Callable[[re.Match], bool]
+    run: re.Pattern | None = None
 
 
 ASSIGNED = r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -66,8 +71,8 @@ KINDS = (
     Kind("access", ("akia",), re.compile(r"AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 18),
     Kind("forge", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "npm_"),
          re.compile(r"(?:gh[pousr]|npm)_[A-Za-z0-9]{36}(?![A-Za-z0-9])"), lambda m: has_crc(m[0])),
-    Kind("webtoken", ("eyj",), re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
-         lambda m: has_header(m[0])),
+    Kind("webtoken", ("eyj",), re.compile(r"eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+"),
+         lambda m: has_header(m[0]), re.compile(r"[A-Za-z0-9_-]+")),
     Kind("private", ("-----begin ",),
          re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END \1PRIVATE KEY-----"),
          lambda m: True),
@@ -94,10 +99,14 @@ def find_secrets(text: str, words: ahocorasick.Automaton) -> list[tuple[int, int
     free = [0] * len(KINDS)
     for last, (i, length) in words.iter(lower):
         start = last + 1 - length
-        if start >= free[i] and (m := KINDS[i].pattern.match(text, start)):
+        if start < free[i]:
+            continue
+        if m := KINDS[i].pattern.match(text, start):
             free[i] = m.end()
             if KINDS[i].valid(m):
                 found.append((start, m.end(), KINDS[i].name))
+        elif KINDS[i].run and (m := KINDS[i].run.match(text, start)):
+            free[i] = m.end()
     return sorted(found, key=lambda x: (x[0], RANK[x[2]], x[1]))
 
 

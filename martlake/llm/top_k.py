@@ -9,6 +9,7 @@ after it can enter the result.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,20 +38,32 @@ def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.stack([np.sqrt(((vectors - p) ** 2).sum(axis=1)) for p in pivots], axis=1)
 
 
+def products(rows: np.ndarray, q: np.ndarray, largest: float) -> np.ndarray:
+    """Inner products of ``q`` with integer rows; ``largest`` is the product of the lengths, and bounds every sum."""
+    if largest < 2.0**62:
+        return rows @ q
+    exact = [sum(map(operator.mul, row, q.tolist())) for row in rows.tolist()]
+    if any(not -(2**63) <= x < 2**63 for x in exact):
+        raise OverflowError("an inner product does not fit 64 bits; scale the vectors down")
+    return np.array(exact, np.int64)
+
+
 def best_of_block(query: tuple, block: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and products of the k best candidates of a block for one query, ties to smaller ids."""
     (name, q, to_q), (ids, vectors, to_pivots, squares) = query, block
     bound = np.zeros(len(ids))
     for column, own in zip(to_pivots.T, to_q):
         np.maximum(bound, np.abs(column - own), out=bound)
-    bound = (squares + float((q.astype(float) ** 2).sum()) - bound**2) / 2
-    bound += 1 + 1e-9 * np.abs(bound)  # room for rounding
+    own = float((q.astype(float) ** 2).sum())
+    bound = (squares + own - bound**2) / 2
+    bound += 1 + 1e-9 * (squares + own)  # room for rounding
     bound[ids == name] = -np.inf
     order = np.argsort(-bound)[:len(ids) - int((ids == name).sum())]
     found, scores, at, step = np.empty(0, np.int64), np.empty(0, np.int64), 0, 16 * k
     while at < len(order) and (len(scores) < k or bound[order[at]] >= scores[k - 1]):
         some = order[at:at + step]
-        found, scores = np.append(found, ids[some]), np.append(scores, vectors[some] @ q)
+        found, scores = np.append(found, ids[some]), np.append(
+            scores, products(vectors[some], q, np.sqrt(squares[some].max() * own)))
         best = np.lexsort((found, -scores))[:k]
         found, scores, at, step = found[best], scores[best], at + step, 2 * step
     return found, scores
@@ -64,6 +77,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, n_pivots: int = PI
     smaller id; fewer rows if there are fewer candidates.  A row is no candidate
     for its own id.  Rows with a null id, vector or component take no part, and
     a shorter vector counts as filled up with zeros.  Other columns are ignored.
+    A product that does not fit 64 bits is an error.
 
     The pivots come from a sample of 2000 vectors; they decide the speed alone.
     Vectors are dealt into blocks, and each block of queries meets each block

@@ -42,3 +42,19 @@ def test_repeated_rows_and_null_ids_pass_all_stages_once(make, spark, tmp_path):
     packed = run(spark, str(tmp_path)).collect()
     pieces = [p for r in packed for p in r.pieces]
     assert len(pieces) == 5 and sum(p.n_words for p in pieces) == 300 and sum(p.doc_id < 0 for p in pieces) == 2
+
+
+def test_an_article_survives_and_other_columns_stay(make, spark, tmp_path):
+    rng = random.Random(16)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    article = "\n".join(words(15) for _ in range(12))
+    extra = ["common", "_doc_id", "_row", "_taken", "_size", "row", "c1"]
+    rows = [(i, f"{article}\n{words(9)}", "en", "a", 1, *range(i, i + 7)) for i in range(12)]
+    docs = make(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} int" for c in extra))
+    kept = docs
+    for name, stage in STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns
+    left = {(r.doc_id, r.text) for r in kept.collect()}
+    assert left == {(0, rows[0][1])}
+    assert {tuple(r[c] for c in extra) for r in kept.collect()} == {tuple(range(7))}

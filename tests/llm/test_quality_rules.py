@@ -53,7 +53,7 @@ def test_lines_common_on_a_host_are_removed_and_depleted_documents_go(make):
 def test_a_passage_is_common_however_much_of_the_documents_it_makes_up(make):
     rng = random.Random(3)
     rows = []
-    for host, own in (("70", 43), ("80", 25), ("90", 11)):  # own words beside the 100 of the passage
+    for host, own in (("70", 43), ("80", 25), ("88", 14)):  # own words beside the 100 of the passage
         passage = "\n".join(sentence(rng, 10) for _ in range(10))
         rows += [(len(rows) + i, f"{passage}\n{sentence(rng, own)}", host) for i in range(40)]
     judged = quality_rules(make(rows, "doc_id long, text string, source string"))
@@ -80,5 +80,39 @@ def test_copies_with_an_edit_each_do_not_make_their_lines_common(make):
     assert judged.where("kept and n_common_words = 0").count() == 50
 
 
+def test_near_copies_do_not_hide_a_footer(make):
+    rng = random.Random(6)
+    footer, article = sentence(rng, 20), [sentence(rng, 15) for _ in range(20)]
+    rows = [(i, f"{sentence(rng, 60)}\n{footer}", "a") for i in range(150)]
+    for i in range(400):
+        lines = list(article)
+        lines[rng.randrange(20)] += " " + sentence(rng, 3)
+        rows.append((1000 + i, "\n".join([*lines, footer]), "a"))
+    judged = quality_rules(make(rows, "doc_id long, text string, source string"))
+    assert {(r.kept, r.n_common_words) for r in judged.collect()} == {(True, 20)}
+
+
+def test_copies_with_a_last_line_each_are_kept(make):
+    rng = random.Random(7)
+    article = "\n".join(sentence(rng, 15) for _ in range(10))
+    rows = [(i, f"{article}\n{sentence(rng, 9)}", "a") for i in range(12)]
+    judged = quality_rules(make(rows, "doc_id long, text string, source string"))
+    assert {(r.kept, r.n_common_words) for r in judged.collect()} == {(True, 0)}
+
+
+def test_short_lines_never_deplete_a_document(make):
+    rng = random.Random(8)
+    lines = [sentence(rng, 5) for _ in range(400)]
+    rows = [(i, "\n".join(rng.sample(lines, 30)), "a") for i in range(400)]  # about 30 documents hold each line
+    judged = quality_rules(make(rows, "doc_id long, text string, source string"))
+    assert judged.where("kept").count() == 400
+
+
+def test_any_column_name_comes_out_unchanged(make):
+    docs = make([(1, " ".join("abcdefghijkl"), "a", "x", 2, 3)], "doc_id long, text string, source string, common string, "
+                                                                  "_doc_id int, row int")
+    assert without_common_lines(docs, quality_rules(docs)).collect() == docs.collect()
+
+
 def test_table_without_rows(make):
     assert quality_rules(make([], "doc_id long, text string, source string")).collect() == []
