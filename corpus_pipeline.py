@@ -23,27 +23,38 @@ def with_length(docs: DataFrame) -> DataFrame:
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules, and lines common on their host."""
+    """Drop documents that fail the quality rules, and lines common on their host.
+
+    Null and empty texts fail.  Any column name may occur, here and in the other stages.
+    """
     return with_length(without_common_lines(docs, quality_rules(docs))).select(docs.columns)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near duplicates: that with the smallest id, or any if none has an id."""
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), "class_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(first.alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    """Keep one row of each class of near duplicates: that with the smallest id, or any if none has an id.
+
+    Texts that are null or have no word are no duplicates of each other and stay.
+    """
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    key, text = (names[docs.columns.index(c)] for c in ("doc_id", "text"))
+    rows = saved(docs.toDF(*names).withColumn("row", F.monotonically_increasing_id()), "rows")
+    classes = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col(text).alias("text"))).select(
+        F.col("doc_id").alias("row"), "class_id")
+    first = F.min(F.struct(F.col(key).isNull(), key, "row"))["row"]
+    kept = rows.select("row", key).join(classes, "row").groupBy("class_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select(names).toDF(*docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mark."""
+    """Replace secrets by a mark; null and empty texts stay as they are."""
     return with_length(redacted(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take from each source its share of the mix; a document comes as often as the mix uses it."""
+    """Take from each source its share of the mix; a document comes as often as the mix uses it.
+
+    Texts without a word are in no mix.  Rows without a source form one.
+    """
     return with_length(mixed_texts(docs, mix(docs)[1]))
 
 
