@@ -2,15 +2,15 @@
 
 Documents are dealt by a hash of their ids into groups that fit a task.  In a
 group the longest piece goes first, always into the fullest open sequence that
-has room for it (best fit).  Which length to open for a piece that fits nowhere
-depends on what comes later, so the group is packed once for each permitted
-length as the one to open.  Every sequence is then cut down to the shortest
-length that holds its contents, and the packing that costs least is taken.
+has room for it (best fit).  For a piece that fits nowhere a sequence is opened,
+of the length that costs least for each word when the longest pieces still to
+come that fit are put in.  Every sequence is then cut down to the shortest
+length that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -23,12 +23,20 @@ SEQUENCE_COST = 16
 GROUP_DOCUMENTS = 20_000
 
 
-def best_fit(sizes: list[int], lengths: list[int], opened: int) -> list[tuple[int, list[int]]]:
-    """``(length, pieces)`` of each sequence; ``sizes`` and ``lengths`` ascend.
+def least_cost(sizes: list[int], piece: int, lengths: list[int], sequence_cost: float) -> int:
+    """The length to open for a piece; those before it in ``sizes`` are still to come."""
+    def cost(length: int) -> float:
+        left, last = length - sizes[piece], piece
+        while last := bisect_right(sizes, left, 0, last):
+            last -= 1
+            left -= sizes[last]
+        return (lengths[bisect_left(lengths, length - left)] + sequence_cost) / (length - left)
 
-    A new sequence has the length ``opened``, or the shortest one that holds
-    its first piece if that is longer.
-    """
+    return min(lengths[bisect_left(lengths, sizes[piece]):], key=cost)
+
+
+def best_fit(sizes: list[int], lengths: list[int], sequence_cost: float) -> list[tuple[int, list[int]]]:
+    """``(length, pieces)`` of each sequence; ``sizes`` and ``lengths`` ascend."""
     room: list[tuple[int, int]] = []  # words left in each open sequence and its number, ascending
     packed: list[list[int]] = []
     for piece in reversed(range(len(sizes))):
@@ -36,7 +44,7 @@ def best_fit(sizes: list[int], lengths: list[int], opened: int) -> list[tuple[in
         if at < len(room):
             left, number = room.pop(at)
         else:
-            left, number = max(opened, lengths[bisect_left(lengths, sizes[piece])]), len(packed)
+            left, number = least_cost(sizes, piece, lengths, sequence_cost), len(packed)
             packed.append([])
         packed[number].append(piece)
         if left > sizes[piece]:
@@ -44,12 +52,6 @@ def best_fit(sizes: list[int], lengths: list[int], opened: int) -> list[tuple[in
     return [(lengths[bisect_left(lengths, sum(sizes[i] for i in pieces))], pieces) for pieces in packed]
 
 
-def cheapest(sizes: list[int], lengths: list[int], sequence_cost: float) -> list[tuple[int, list[int]]]:
-    """The packing of least cost over all lengths to open."""
-    return min((best_fit(sizes, lengths, opened) for opened in lengths),
-               key=lambda packed: sum(length + sequence_cost for length, _ in packed))
-
-
 def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, sequence_cost: float = SEQUENCE_COST,
          group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """Pack all words of ``docs(doc_id, text)`` into sequences.
@@ -59,7 +61,8 @@ def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, sequence_cost: flo
     ``(doc_id, first_word, n_words)``, and ``doc_ids``.  A document longer than
     the longest length gives full sequences and a rest; every other one stays
     whole.  Each word is in exactly one sequence.  Texts that are null or have
-    no word, and rows with a null id, are in none.  Other columns are ignored.
+    no word, and rows with a null id, are in none.  Pieces of texts that share an
+    id cannot be told apart.  Other columns are ignored.
 
     A sequence costs its length and ``sequence_cost``.  Groups hold about
     ``group_documents`` documents, so a packing does not depend on the size of
@@ -75,7 +78,7 @@ def pack(docs: DataFrame, lengths: tuple[int, ...] = LENGTHS, sequence_cost: flo
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["size", "doc_id", "first_word"])
         ids, firsts, sizes = (group[c].tolist() for c in ("doc_id", "first_word", "size"))
-        packed = cheapest(sizes, lengths, sequence_cost)
+        packed = best_fit(sizes, lengths, sequence_cost)
         return pd.DataFrame({
             "sequence_id": [f"{group['group'].iat[0]}-{i}" for i in range(len(packed))],
             "length": [length for length, _ in packed],
