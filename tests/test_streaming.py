@@ -364,3 +364,26 @@ def test_later_orders_get_the_names_that_hold_when_they_arrive(spark, tmp_path):
     assert index == [(1, "Old province", "1"), (2, "New province", "0")]
     sent = read_batches(spark, at("topics")).collect()
     assert sorted((r.topic, json.loads(r.value)["id"]) for r in sent) == [("dwd_order_info", 1), ("dwd_order_info", 2)]
+
+
+def test_cancelled_orders_leave_the_revenue_and_come_back(spark, tmp_path):
+    wsrc, csrc, sums, ck = (str(tmp_path / p) for p in ("w", "c", "sums", "ck"))
+    day = dt.date(2024, 1, 1)
+    wide_schema = ("order_detail_id long, order_id long, order_status string, dt date, tm_id long, tm_name string, "
+                   "final_detail_amount decimal(16,2)")
+    row = lambda line, order, brand, amount, status="1001": (line, order, status, day, brand, f"B{brand}", D(amount))
+    status = lambda offset, order, value: change(offset, "order_info", "update", json.dumps({"id": order, "order_status": value}))
+    deliveries = [
+        ([row(1, 1, 7, "1.10"), row(2, 2, 7, "2.00")], [status(5, 3, "1003")], (D("3.10"), D(0))),
+        ([row(3, 3, 7, "4.00"), row(1, 1, 7, "1.10")], [status(6, 1, "1003")], (D("2.00"), D("5.10"))),
+        ([row(4, 1, 7, "0.40")], [status(9, 3, "1004"), status(8, 3, "1003"), status(6, 1, "1003")], (D("6.00"), D("1.50"))),
+        ([row(5, 9, None, "7.00", "1003")], [status(10, 1, "1002"), status(11, 77, "1003")], (D("7.50"), D(0)))]
+    schemas = [spark.createDataFrame([], s).schema for s in (wide_schema, CHANGE_SCHEMA)]
+    for i, (rows, changes, expected) in enumerate(deliveries):
+        deliver(spark, rows, wide_schema, wsrc, i)
+        deliver(spark, changes, CHANGE_SCHEMA, csrc, i)
+        run_to_end(reports.corrected_brand_revenue_stream(*[
+            read_files_stream(spark, src, s) for src, s in zip((wsrc, csrc), schemas)], sums, ck))
+        found = {r.tm_id: (r.order_amount, r.cancelled_amount) for r in reports.corrected_brand_revenue(spark, sums).collect()}
+        assert found.pop(7) == expected
+    assert found == {None: (D(0), D("7.00"))}
