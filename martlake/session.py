@@ -58,6 +58,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, created only when none is configured."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that driver and executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martlake-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
