@@ -6,11 +6,13 @@ import os
 import time
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from martlake.operators import changes as change_ops
 from martlake.operators.dimensions import USER_FIELDS, user_rows, with_user_attributes
 from martlake.sinks.files import read_batches
 from martlake.sources.streams import read_files_stream
-from martlake.streaming import activity, dimensions, orders, reports, routing
+from martlake.streaming import activity, dimensions, leaders, orders, reports, routing
 from martlake.streaming.common import run_to_end
 
 UTC = dt.timezone.utc
@@ -387,3 +389,29 @@ def test_cancelled_orders_leave_the_revenue_and_come_back(spark, tmp_path):
         found = {r.tm_id: (r.order_amount, r.cancelled_amount) for r in reports.corrected_brand_revenue(spark, sums).collect()}
         assert found.pop(7) == expected
     assert found == {None: (D(0), D("7.00"))}
+
+
+def test_best_sellers_do_not_depend_on_the_batches(spark, tmp_path):
+    """Made-up sales: a SKU leaves the list, comes back, and ties go to the smaller id."""
+    base = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    line = lambda i, sku, units, minutes: (i, sku, units, base + dt.timedelta(minutes=minutes))
+    lines = [line(1, 5, 2, 0), line(2, 6, 1, 1), line(3, 7, 1, 1), line(3, 7, 1, 1), line(4, 8, 3, 4), line(5, 7, 1, 9),
+             line(6, 6, 4, 12), line(7, 9, 0, 150), line(7, 9, 0, 150), line(8, 5, 1, 151)]
+    schema = "id long, sku_id long, sku_num long, create_time timestamp"
+    windows = {}
+    for _, sku, units, at in set(lines):
+        slot = at - dt.timedelta(minutes=at.minute % 5)
+        for i in range(12):
+            sold = windows.setdefault(slot - i * dt.timedelta(minutes=5), {})
+            sold[sku] = sold.get(sku, 0) + units
+    best = {start: sorted((-units, sku) for sku, units in sold.items())[:2] for start, sold in windows.items()}
+    expected = sorted((start, rank, sku, -units) for start, top in best.items() for rank, (units, sku) in enumerate(top, 1))
+    empty = spark.createDataFrame([], schema).schema
+    for name, cuts in (("one", [0, 10]), ("many", [0, 2, 4, 6, 8, 10])):
+        src, lists, ck = (str(tmp_path / name / p) for p in ("src", "lists", "ck"))
+        for i, (first, end) in enumerate(zip(cuts, cuts[1:])):
+            deliver(spark, lines[first:end], schema, src, i)
+            run_to_end(leaders.best_sellers_stream(read_files_stream(spark, src, empty), lists, ck, n=2))
+        got = leaders.best_sellers(spark, lists).withColumn("window_start", F.unix_seconds("window_start"))
+        assert sorted((r.window_start, r["rank"], r.sku_id, r.units) for r in got.collect()) == [
+            (int(start.timestamp()), *rest) for start, *rest in expected]
