@@ -27,8 +27,13 @@ def distinct_orders(order_info: DataFrame, columns: list[str] | None = None) ->
 
 
 def distinct_lines(order_detail: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    cols = columns or LINE_COLUMNS
-    return order_detail.select(*cols).dropDuplicates(["id"])
+    """One row per line id; repeated rows are exact copies.
+
+    Lines are hash-partitioned by their order, so that joining them to it and
+    sharing its payment among them need no further shuffle.
+    """
+    lines = order_detail.select(*(columns or LINE_COLUMNS))
+    return lines.repartition("order_id").dropDuplicates(["order_id", "id"])
 
 
 def order_time_parts(orders: DataFrame) -> DataFrame:

@@ -255,3 +255,17 @@ def test_unknown_hourly_metric_is_rejected(spark, sf001):
     from martlake.plans import reports as report_plans
     with pytest.raises(ValueError):
         report_plans.realtime_hour(spark, sf001, "clicks")
+
+
+def test_lines_are_shuffled_once_for_repeats_join_and_allocation(spark, capsys):
+    row = (1, 1, 7, D("1.00"), 1, "a", None)
+    lines = orders.distinct_lines(spark.createDataFrame([row, row], "id long, order_id long, sku_id long, order_price "
+                                                         "decimal(16,2), sku_num long, sku_name string, create_time timestamp"))
+    paid = spark.createDataFrame([(1, D("1.00"), D("0.90"))], "id long, original_total_amount decimal(16,2), "
+                                 "final_total_amount decimal(16,2)")
+    shared = allocation.allocate_payment(paid.hint("merge"), lines)
+    assert [r.final_detail_amount for r in shared.collect()] == [D("0.90")]
+    capsys.readouterr()
+    shared.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 2  # one for the orders, one for the lines

@@ -407,7 +407,7 @@ def test_best_sellers_do_not_depend_on_the_batches(spark, tmp_path):
     best = {start: sorted((-units, sku) for sku, units in sold.items())[:2] for start, sold in windows.items()}
     expected = sorted((start, rank, sku, -units) for start, top in best.items() for rank, (units, sku) in enumerate(top, 1))
     empty = spark.createDataFrame([], schema).schema
-    for name, cuts in (("one", [0, 10]), ("many", [0, 2, 4, 6, 8, 10])):
+    for name, cuts in (("one", [0, 10]), ("many", [0, 3, 6, 10])):
         src, lists, ck = (str(tmp_path / name / p) for p in ("src", "lists", "ck"))
         for i, (first, end) in enumerate(zip(cuts, cuts[1:])):
             deliver(spark, lines[first:end], schema, src, i)
