@@ -2,9 +2,10 @@
 
 For a query q, a candidate c and a pivot p, the distance of q and c is at least
 ``|d(q, p) - d(c, p)|``.  The largest such bound over many pivots gives a bound
-from above on the inner product.  Candidates are evaluated in the order of
-their bounds until the next bound lies under the k-th best product: nothing
-after it can enter the result.
+from above on the inner product.  Candidates near the same pivot form runs, which
+share one bound for each query.  Runs are evaluated in the order of their bounds,
+and only for the queries whose k-th best product so far lies under it: nothing
+else can enter the result.
 """
 
 from __future__ import annotations
@@ -21,8 +22,14 @@ from martlake.session import saved, ship_package
 
 PIVOTS = 32
 PIVOT_SAMPLE = 2_000
-QUERY_BLOCK = 1_024
-CANDIDATE_BLOCK = 8_192
+QUERY_BLOCK = 4_096
+CANDIDATE_BLOCK = 32_768
+#: Blocks of long vectors have fewer rows, so that none takes more memory than this.
+BLOCK_BYTES = 32_000_000
+#: Smaller blocks than this are not worth a task of their own.
+SMALL_BLOCK = 1_024
+RUN = 1_024
+NOTHING = np.iinfo(np.int64).min
 
 
 def choose_pivots(sample: np.ndarray, n: int) -> np.ndarray:
@@ -48,25 +55,62 @@ def products(rows: np.ndarray, q: np.ndarray, largest: float) -> np.ndarray:
     return np.array(exact, np.int64)
 
 
-def best_of_block(query: tuple, block: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and products of the k best candidates of a block for one query, ties to smaller ids."""
-    (name, q, to_q), (ids, vectors, to_pivots, squares) = query, block
-    bound = np.zeros(len(ids))
-    for column, own in zip(to_pivots.T, to_q):
-        np.maximum(bound, np.abs(column - own), out=bound)
-    own = float((q.astype(float) ** 2).sum())
-    bound = (squares + own - bound**2) / 2
-    bound += 1 + 1e-9 * (squares + own)  # room for rounding
-    bound[ids == name] = -np.inf
-    order = np.argsort(-bound)[:len(ids) - int((ids == name).sum())]
-    found, scores, at, step = np.empty(0, np.int64), np.empty(0, np.int64), 0, 16 * k
-    while at < len(order) and (len(scores) < k or bound[order[at]] >= scores[k - 1]):
-        some = order[at:at + step]
-        found, scores = np.append(found, ids[some]), np.append(
-            scores, products(vectors[some], q, np.sqrt(squares[some].max() * own)))
-        best = np.lexsort((found, -scores))[:k]
-        found, scores, at, step = found[best], scores[best], at + step, 2 * step
-    return found, scores
+def all_products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Inner products of all ``queries`` with all ``rows`` of integers, exact.
+
+    The product of the lengths bounds every sum on the way.  Floats hold integers
+    up to a limit exactly, and multiply as matrices, which integers do not.
+    """
+    largest = np.prod([np.sqrt((x.astype(float) ** 2).sum(axis=1).max(initial=0)) for x in (queries, rows)])
+    for kind, limit in ((np.float32, 2.0**23), (np.float64, 2.0**52)):
+        if largest < limit:
+            return queries.astype(kind) @ rows.astype(kind).T
+    rows = rows.astype(np.int64)
+    return np.array([products(rows, q, largest) for q in queries.astype(np.int64)])
+
+
+def surely_reached(queries: tuple, sample: tuple, k: int) -> np.ndarray:
+    """The k-th best product of each query with a sample of the candidates; the result has none below it."""
+    (names, asked, _), (ids, vectors) = queries, sample
+    if len(ids) <= k:
+        return np.full(len(names), NOTHING)
+    scores = all_products(asked, vectors)
+    scores[names[:, None] == ids] = NOTHING
+    return np.partition(scores, -k, axis=1)[:, -k].astype(np.int64)
+
+
+def best_of_block(queries: tuple, block: tuple, least: np.ndarray, k: int, run: int = RUN) -> tuple[np.ndarray, ...]:
+    """Query ids, ids and products of the k best candidates of a block for each query, ties to smaller ids.
+
+    Products under ``least``, one number for each query, are left out.
+    """
+    (names, asked, to_pivots), (ids, vectors, distances) = queries, block
+    squares, own = ((x.astype(float) ** 2).sum(axis=1) for x in (vectors, asked))
+    starts = np.arange(0, len(ids), run)
+    low, high = np.minimum.reduceat(distances, starts), np.maximum.reduceat(distances, starts)
+    apart = np.zeros((len(names), len(starts)))
+    for near, far, to in zip(low.T, high.T, to_pivots.T):
+        np.maximum(apart, np.maximum(near - to[:, None], to[:, None] - far), out=apart)
+    size = np.maximum.reduceat(squares, starts) + own[:, None]
+    bound = (size - apart**2) / 2 + 1 + 1e-9 * size  # room for rounding
+    least, last = least.copy(), np.full(len(names), np.iinfo(np.int64).max)
+    at, found, scores = (np.empty(0, np.int64) for _ in range(3))
+    for i in np.argsort(-bound.max(axis=0)):
+        some = np.flatnonzero(bound[:, i] >= least)
+        if not len(some):
+            continue
+        rows = slice(starts[i], starts[i] + run)
+        new = all_products(asked[some], vectors[rows])
+        q, c = np.nonzero(new >= least[some].astype(new.dtype)[:, None])
+        new, q, c = new[q, c].astype(np.int64), some[q], ids[rows][c]
+        better = (names[q] != c) & ((new > least[q]) | (c <= last[q]))
+        at, found, scores = (np.append(x, y[better]) for x, y in ((at, q), (found, c), (scores, new)))
+        order = np.lexsort((found, ~scores, at))
+        rank = np.arange(len(at)) - np.searchsorted(at[order], at[order])
+        at, found, scores = (x[order[rank < k]] for x in (at, found, scores))
+        full = rank[rank < k] == k - 1
+        least[at[full]], last[at[full]] = scores[full], found[full]
+    return names[at], found, scores
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, n_pivots: int = PIVOTS) -> DataFrame:
@@ -79,7 +123,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, n_pivots: int = PI
     a shorter vector counts as filled up with zeros.  Other columns are ignored.
     A product that does not fit 64 bits is an error.
 
-    The pivots come from a sample of 2000 vectors; they decide the speed alone.
+    The pivots come from a sample of 2000 vectors, and so does a product that each
+    query surely reaches; they decide the speed alone.
     Vectors are dealt into blocks, and each block of queries meets each block
     of vectors in a task.
     """
@@ -92,39 +137,50 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, n_pivots: int = PI
     width = max(width or 0, queries.agg(F.max(F.size("vector"))).first()[0] or 0)
     if not count or not width:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    filled = lambda column: np.array([[*v, *[0] * (width - len(v))] for v in column], np.int64).reshape(-1, width)
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).toPandas()["vector"]
-    pivots = choose_pivots(filled(sample).astype(float), n_pivots)
 
-    def packed(df: DataFrame, rows: int, name: str) -> tuple[DataFrame, int]:
-        """One row per block: ids, vectors and their distances to the pivots."""
+    def filled(column: pd.Series) -> np.ndarray:
+        rows = [np.asarray(v, np.int64) for v in column]
+        matrix = np.zeros((len(rows), width), np.int64)
+        matrix[np.arange(width) < np.array([len(v) for v in rows])[:, None]] = np.concatenate(rows)
+        return matrix
+
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).toPandas()
+    sample = sample["vec_id"].to_numpy(), filled(sample["vector"])
+    pivots = choose_pivots(sample[1].astype(float), n_pivots)
+    tasks = vectors.sparkSession.sparkContext.defaultParallelism
+
+    def packed(df: DataFrame, rows: int, name: str, least: int = 1) -> tuple[DataFrame, int]:
+        """One row per block: ids, vectors and their distances to the pivots, those near the same pivot together."""
         def pack(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
             matrix = filled(block["vector"])
-            return pd.DataFrame({name: [key[0]], f"{name}_ids": [block["vec_id"].to_numpy().tobytes()],
-                                 f"{name}_vectors": [matrix.tobytes()],
-                                 f"{name}_distances": [distances(matrix.astype(float), pivots).tobytes()]})
-
-        blocks = df.count() // rows + 1
+            table = distances(matrix.astype(float), pivots)
+            order = np.lexsort((table.min(axis=1), table.argmin(axis=1)))
+            small = next(t for t in (np.int16, np.int32, np.int64)
+                         if np.iinfo(t).min <= matrix.min() and matrix.max() <= np.iinfo(t).max)
+            return pd.DataFrame({name: [key[0]], f"{name}_ids": [block["vec_id"].to_numpy()[order].tobytes()],
+                                 f"{name}_vectors": [matrix[order].astype(small).tobytes()],
+                                 f"{name}_distances": [table[order].tobytes()]})
+
+        n = df.count()
+        blocks = max(n // max(1, min(rows, BLOCK_BYTES // (8 * width))) + 1, min(least, n // SMALL_BLOCK))
         df = df.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
         return df.groupBy("block").applyInPandas(
             pack, f"{name} long, {name}_ids binary, {name}_vectors binary, {name}_distances binary"), blocks
 
+    def read(row: dict, name: str) -> tuple[np.ndarray, ...]:
+        ids, data = np.frombuffer(row[f"{name}_ids"], np.int64), row[f"{name}_vectors"]
+        return (ids, np.frombuffer(data, f"i{len(data) // (len(ids) * width)}").reshape(-1, width),
+                np.frombuffer(row[f"{name}_distances"]).reshape(-1, len(pivots)))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = lambda row, name: (np.frombuffer(row[f"{name}_ids"], np.int64),
-                                  np.frombuffer(row[f"{name}_vectors"], np.int64).reshape(-1, width),
-                                  np.frombuffer(row[f"{name}_distances"]).reshape(-1, len(pivots)))
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
-                ids, matrix, table = read(row, "c")
-                block = ids, matrix, table, (matrix.astype(float) ** 2).sum(axis=1)
-                for query in zip(*read(row, "q")):
-                    found, scores = best_of_block(query, block, k)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), query[0])), pa.array(found), pa.array(scores)],
-                        ["query_id", "vec_id", "score"])
-
-    candidates, blocks = packed(vectors, CANDIDATE_BLOCK, "c")
+                queries = read(row, "q")
+                best = best_of_block(queries, read(row, "c"), surely_reached(queries, sample, k), k)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], ["query_id", "vec_id", "score"])
+
+    candidates, blocks = packed(vectors, CANDIDATE_BLOCK, "c", 2 * tasks)
     asked, _ = packed(queries, QUERY_BLOCK, "q")
     units = asked.withColumn("c", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).join(
         candidates, "c")

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from martlake.llm import top_k as module
 from martlake.llm.top_k import top_k
 
@@ -35,3 +37,23 @@ def test_few_and_no_candidates(make):
     few = make([(1, [1, 2]), (2, [3, 4])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in top_k(few, few.where("vec_id = 1")).collect()] == [(1, 1, 2, 11)]
     assert top_k(few.limit(0), few.limit(0)).collect() == []
+
+
+def test_runs_that_cannot_hold_a_neighbour_are_left_out(monkeypatch):
+    rng = np.random.default_rng(5)
+    centres = np.eye(40, dtype=np.int64) * 1000
+    vectors = np.repeat(centres, 50, axis=0) + rng.integers(-9, 10, (2000, 40))
+    ids = np.arange(2000)
+    distances = module.distances(vectors.astype(float), centres.astype(float))
+    counted, multiply = [], module.all_products
+    monkeypatch.setattr(module, "all_products", lambda q, rows: counted.append(len(q) * len(rows)) or multiply(q, rows))
+    queries = ids[::20], vectors[::20], distances[::20]
+    least = module.surely_reached(queries, (ids[::10], vectors[::10]), 3)
+    counted.clear()
+    names, found, scores = module.best_of_block(queries, (ids, vectors, distances), least, 3, run=50)
+    assert sum(counted) < 100 * 2000 / 10
+    got = {}
+    for name, i, score in zip(names.tolist(), found.tolist(), scores.tolist()):
+        got.setdefault(name, []).append((-score, i))
+    every = vectors @ vectors.T
+    assert got == {q: sorted((-int(every[q, i]), i) for i in range(2000) if i != q)[:3] for q in range(0, 2000, 20)}
