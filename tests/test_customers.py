@@ -3,9 +3,11 @@
 import json
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from martlake.operators.baskets import bought_together, recommend
+from martlake.operators.baskets import best_partners, bought_together, recommend
 from martlake.plans import customers
 
 
@@ -63,6 +65,23 @@ def test_every_partner_of_a_sku_counts(spark):
     assert sorted((r["rank"], r.sku_id) for r in rows) == [(i + 1, 2096 + i) for i in range(5)]
 
 
+def test_scores_of_many_users_are_summed_at_once():
+    rng = np.random.default_rng(1)
+    alike = np.triu(rng.integers(0, 3, (30, 30)), 1) / 8
+    alike += alike.T
+    a, b = np.nonzero(alike)
+    similar = pd.DataFrame({"sku_id": a, "other": b, "alike": alike[a, b]})
+    weight = rng.choice([0, 0, 0, 0.5, 1], (3000, 30))
+    user, sku = np.nonzero(weight)
+    interest = pd.DataFrame({"user": user, "known": 1, "sku_id": sku, "weight": weight[user, sku], "owned": weight[user, sku] == 1})
+    tables = list(best_partners(interest, similar, 4))
+    assert len(tables) == 1
+    expected = []
+    for i, scores in enumerate(np.where(weight == 1, 0, weight @ alike)):
+        expected += [(i, s, scores[s]) for s in sorted(np.flatnonzero(scores), key=lambda s: (-scores[s], s))[:4]]
+    assert list(tables[0][["user", "sku_id", "score"]].itertuples(index=False, name=None)) == expected
+
+
 def test_recommendations_on_tables(spark, data_root):
     rows = customers.recommend_skus(spark, os.path.join(data_root, "sf0.01")).collect()
     assert rows and len({(r.user_id, r.rank) for r in rows}) == len({(r.user_id, r.sku_id) for r in rows}) == len(rows)
