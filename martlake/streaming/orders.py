@@ -5,16 +5,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, StructType)
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.jsonfields import encode_json
+from ..functions.money import from_cents, round_half_up_ratio, to_cents
 from ..functions.timeparts import utc_date
 from ..operators import orders as ord_ops
 from ..operators.wide import WIDE_COLUMNS
@@ -188,65 +189,92 @@ def order_join_stream(order_stream: DataFrame, line_stream: DataFrame, out_dir:
 
 # -- allocation across micro-batches ------------------------------------------------
 
-ALLOCATION_STATE = StructType([StructField("amount_cents", LongType()), StructField("share_cents", LongType()),
-                               StructField("closed", LongType())])
+ALLOCATION_STATE = "orders binary, sums binary"
 ORDER_TIMEOUT_MS = 600_000
+#: Orders share so many entries of the state store.  A query keeps the number that it first started with.
+ORDER_GROUPS = 256
 
 
-def _cents(value) -> int:
-    return int((value * 100).to_integral_value())
+def _running(values: np.ndarray, first: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Sums up to and with each value, restarted at ``before`` where an order's first line stands."""
+    sums = np.cumsum(values)
+    return sums - (sums - values)[first] + before
 
 
-def _round_half_up(numerator: int, denominator: int) -> int:
-    if denominator == 0:
-        return 0
-    if denominator < 0:
-        numerator, denominator = -numerator, -denominator
-    return (2 * numerator + denominator) // (2 * denominator)
+def allocate_lines(lines: pd.DataFrame, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shares of lines sorted by order, and the running sums of each order after them.
+
+    ``before`` has the sums of amounts and shares, and whether the order is
+    closed, for each order in turn.  The first line whose amount equals the
+    original total minus the amounts seen so far takes the final total minus the
+    shares given so far, and closes the order; other lines take the rounded
+    proportional share, ``_part``.
+    """
+    order = lines["order_id"].to_numpy()
+    heads = np.flatnonzero(np.append(True, order[1:] != order[:-1]))
+    of = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(order))))
+    amount, original, final, shares = (lines[c].astype(np.int64).to_numpy().copy() for c in ("_amount", "_original", "_final", "_part"))
+    amounts = _running(amount, heads[of], before[of, 0])
+    closing = np.flatnonzero((amounts == original) & (before[of, 2] == 0))
+    closing = closing[np.unique(of[closing], return_index=True)[1]]
+    given = _running(shares, heads[of], before[of, 1]) - shares
+    shares[closing] = final[closing] - given[closing]
+    ends = np.append(heads[1:], len(order)) - 1
+    closed = before[:, 2].copy()
+    closed[of[closing]] = 1
+    return shares, np.stack([amounts[ends], _running(shares, heads[of], before[of, 1])[ends], closed], axis=1)
 
 
 def allocate_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Allocate one order's newly arrived lines, continuing from the order's running sums.
+    """Allocate newly arrived lines, continuing from the running sums of each order.
 
-    Lines of a batch are taken in line-id order.  The first line whose amount
-    equals the original total minus the amounts seen so far takes the final
-    total minus the shares given so far; other lines take the rounded
-    proportional share.  Sums expire ``ORDER_TIMEOUT_MS`` after the last line.
+    Lines of a batch are taken in line-id order.  The state holds the sums of
+    each order of the group apart, with the time of its last line; they expire
+    ``ORDER_TIMEOUT_MS`` after it.
     """
     if state.hasTimedOut:
         state.remove()
         return
-    amount_so_far, share_so_far, closed = state.get if state.exists else (0, 0, 0)
     frames = [b for b in batches if len(b)]
     if not frames:
         return
-    rows = pd.concat(frames).sort_values("order_detail_id", kind="stable")
-    shares = []
-    for price, qty, original, final in zip(rows["sku_price"], rows["sku_num"], rows["original_total_amount"],
-                                           rows["final_total_amount"]):
-        amount = _cents(price) * int(qty)
-        orig, fin = _cents(original), _cents(final)
-        prop = _round_half_up(fin * amount, orig)
-        if not closed and amount == orig - amount_so_far:
-            share = fin - share_so_far
-            closed = 1
-        else:
-            share = prop
-        amount_so_far += amount
-        share_so_far += share
-        shares.append(share)
-    state.update((amount_so_far, share_so_far, closed))
+    now = state.getCurrentProcessingTimeMs()
+    known, sums = np.empty(0, np.int64), np.empty((0, 4), np.int64)
+    if state.exists:
+        known, sums = (np.frombuffer(x, np.int64) for x in state.get)
+        sums = sums.reshape(-1, 4)
+        alive = sums[:, 3] + ORDER_TIMEOUT_MS > now
+        known, sums = known[alive], sums[alive]
+    lines = pd.concat(frames).sort_values(["order_id", "order_detail_id"], kind="stable")
+    orders = np.unique(lines["order_id"].to_numpy())
+    before = np.zeros((len(orders), 3), np.int64)
+    _, here, there = np.intersect1d(orders, known, assume_unique=True, return_indices=True)
+    before[here] = sums[there, :3]
+    shares, after = allocate_lines(lines, before)
+    others = ~np.isin(known, orders)
+    known = np.append(known[others], orders)
+    sums = np.append(sums[others], np.column_stack([after, np.full(len(orders), now)]), axis=0)
+    state.update((known.tobytes(), sums.tobytes()))
     state.setTimeoutDuration(ORDER_TIMEOUT_MS)
-    rows = rows.assign(final_detail_amount=[Decimal(s).scaleb(-2) for s in shares])
-    yield rows
+    yield lines.assign(_share=shares)
 
 
-def allocate_stream(pairs: DataFrame) -> DataFrame:
-    """Keyed-state allocation over a stream of wide rows lacking ``final_detail_amount``."""
+def allocate_stream(pairs: DataFrame, groups: int = ORDER_GROUPS) -> DataFrame:
+    """Keyed-state allocation over a stream of wide rows lacking ``final_detail_amount``.
+
+    Orders are dealt into ``groups``, and Python is called once for each group in
+    a batch, not once for each order.
+    """
     ship_package(pairs.sparkSession)
-    schema = StructType(pairs.schema.fields + [StructField("final_detail_amount", DecimalType(16, 2))])
-    return pairs.groupBy("order_id").applyInPandasWithState(
+    original, final = to_cents(F.col("original_total_amount")), to_cents(F.col("final_total_amount"))
+    amount = (to_cents(F.col("sku_price")) * F.col("sku_num").cast("decimal(20,0)")).cast("decimal(38,0)")
+    cents = {"_amount": amount, "_original": original, "_final": final, "_part": round_half_up_ratio(final * amount, original)}
+    lines = pairs.select("*", *(x.cast("long").alias(name) for name, x in cents.items()),
+                         F.pmod(F.xxhash64("order_id"), F.lit(groups)).alias("_group"))
+    schema = StructType(lines.schema.fields + [StructField("_share", LongType())])
+    shared = lines.groupBy("_group").applyInPandasWithState(
         allocate_group, schema, ALLOCATION_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
+    return shared.select(*pairs.columns, from_cents(F.col("_share")).alias("final_detail_amount"))
 
 
 def wide_from_streams(header_facts: DataFrame, line_facts: DataFrame, watermark: str = "10 minutes",

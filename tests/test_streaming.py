@@ -3,17 +3,19 @@
 import datetime as dt
 import json
 import os
+import random
 import time
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
 from martlake.operators import changes as change_ops
+from martlake.operators.allocation import allocate
 from martlake.operators.dimensions import USER_FIELDS, user_rows, with_user_attributes
 from martlake.sinks.files import read_batches
 from martlake.sources.streams import read_files_stream
 from martlake.streaming import activity, dimensions, leaders, orders, reports, routing
-from martlake.streaming.common import run_to_end
+from martlake.streaming.common import run_to_end, start
 
 UTC = dt.timezone.utc
 
@@ -175,6 +177,27 @@ def test_allocation_state_carries_across_batches(spark, tmp_path):
     assert shares == {11: "3.33", 12: "3.33", 13: "3.34"}
 
 
+def test_orders_share_the_calls_and_entries_of_the_allocation_state(spark, tmp_path):
+    rng = random.Random(3)
+    schema = ("order_id long, order_detail_id long, sku_price decimal(16,2), sku_num long, "
+              "original_total_amount decimal(16,2), final_total_amount decimal(16,2)")
+    rows = []
+    for order in range(600):
+        lines = [(D(rng.randrange(0, 4)) / 4, rng.randrange(1, 3)) for _ in range(rng.randrange(1, 7))]
+        total = sum(price * n for price, n in lines)
+        rows += [(order, 600 * i + order, price, n, total, total * D("0.9")) for i, (price, n) in enumerate(lines)]
+    rows.sort(key=lambda r: r[1])
+    src, out, ck = (str(tmp_path / p) for p in ("src", "out", "ck"))
+    for number, part in enumerate((rows[:700], rows[700:1500], rows[1500:])):
+        deliver(spark, part, schema, src, number)
+        stream = orders.allocate_stream(read_files_stream(spark, src, spark.createDataFrame([], schema).schema), groups=8)
+        query = run_to_end(orders.start_without_idle_batches(
+            spark, lambda: start(stream.writeStream.format("parquet"), ck, path=out)))
+        assert 1 <= query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 8
+    shares = lambda df: sorted(map(tuple, df.select("order_detail_id", "final_detail_amount").collect()))
+    assert shares(spark.read.parquet(out)) == shares(allocate(spark.createDataFrame(rows, schema)))
+
+
 APP_LOG_SCHEMA = "log_offset long, log_partition int, received_at timestamp, line string"
 
 
