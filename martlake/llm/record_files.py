@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
@@ -36,6 +37,7 @@ HEAD, HEAD_BYTES, TAIL_BYTES, NAME_BYTES = struct.Struct("<QI"), 12, 4, 9
 READ_BYTES = 8_000_000
 KNOWN_WORDS = 1_000_000
 JOINED_WORDS = 200
+ENCODED_BYTES = 5_000_000
 INDEX = ("file string, part int, offset long, length long, doc_id long, n_tokens long, before long")
 
 
@@ -83,14 +85,29 @@ class WordEncoder:
             data = np.array(encoding.ids, self.kind).tobytes()
             self.known.update(zip(group, map(data.__getitem__, map(slice, [0, *ends], ends))))
 
-    def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        fresh = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(fresh) > KNOWN_WORDS:
-            self.known, fresh = {}, list(set().union(*words))
-        self.learn(fresh)
+    def encode(self, texts: pa.Array, end_id: int) -> list[bytes]:
+        """The token ids of each text, and ``end_id``; a word that occurs often is looked up once."""
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        found = words.flatten().dictionary_encode()
+        different = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, different))
+        fresh = [word for word, data in zip(different, ids) if data is None]
+        if fresh:
+            if len(self.known) + len(fresh) > KNOWN_WORDS:
+                self.known = {word: data for word, data in zip(different, ids) if data is not None}
+            self.learn(fresh)
+            ids = [self.known[word] if data is None else data for word, data in zip(different, ids)]
+        width = self.kind.itemsize
+        counts = np.fromiter(map(len, ids), np.int64, len(ids)) // width
+        word = found.indices.to_numpy()
+        taken = counts[word]
+        ends = np.cumsum(taken)
+        places = np.repeat((np.cumsum(counts) - counts)[word] - (ends - taken), taken)
+        places += np.arange(len(places))
+        data = np.frombuffer(b"".join(ids), self.kind)[places].tobytes()
+        bounds = (np.append(0, ends)[words.offsets.to_numpy()] * width).tolist()
         end = np.array([end_id], self.kind).tobytes()
-        return [b"".join(map(self.known.__getitem__, some)) + end for some in words]
+        return [data[begin:to] + end for begin, to in zip(bounds, bounds[1:])]
 
 
 @functools.lru_cache(maxsize=1)
@@ -121,12 +138,12 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
         encoder, part = word_encoder(shared.value), TaskContext.get().partitionId()
         name, offset, before, out = f"part-{part:06d}-{uuid.uuid4().hex}.records", 0, 0, None
         store, path = fs.FileSystem.from_uri(folder)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             if out is None:
                 store.create_dir(path, recursive=True)
                 out = store.open_output_stream(f"{path}/{name}")
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist(), end_id)):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"), end_id)):
                 width = encoder.kind.itemsize
                 record = frame(struct.pack("<qB", doc, width) + ids)
                 out.write(record)

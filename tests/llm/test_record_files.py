@@ -5,9 +5,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from martlake.llm import record_files
 from martlake.llm.record_files import frame, read_records, token_digests, unframe, with_starts, write_records
 from martlake.session import saved
 
@@ -35,6 +37,18 @@ def test_records_come_back_in_any_order(make, tmp_path, tokenizer_file):
     assert {r.doc_id: zlib.crc32(r.ids) for r in shuffled.collect()} == {i: x[2] for i, x in expected.items()}
 
 
+def test_a_full_store_keeps_the_words_in_use(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(record_files, "KNOWN_WORDS", 3)
+    plain = Tokenizer.from_file(tokenizer_file)
+    encoder = record_files.WordEncoder(plain.to_str())
+    encoder.encode(pa.array(["one two three"]), 1)
+    kept = encoder.known["two"]
+    found = encoder.encode(pa.array([None, "two four\nfour"]), 1)
+    assert encoder.known.keys() == {"", "two", "four"} and encoder.known["two"] is kept
+    assert [np.frombuffer(ids, encoder.kind).tolist() for ids in found] == [
+        [1], [*plain.encode("two four four", add_special_tokens=False).ids, 1]]
+
+
 def test_damage_is_noticed():
     record = frame(b"payload")
     assert unframe(record) == b"payload"
