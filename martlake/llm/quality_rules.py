@@ -74,22 +74,27 @@ def measured(docs: DataFrame, host: str) -> DataFrame:
     docs = docs.select(
         "doc_id", "host", "text_hash", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
         (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        F.coalesce(F.slice(F.sort_array("once"), 1, SKETCH), F.array("text_hash")).alias("sketch"), hashed.alias("lines"))
+        F.coalesce(F.slice(F.sort_array("once"), 1, SKETCH), F.array("text_hash")).alias("smallest"), hashed.alias("lines"))
+    # Half of each hash is enough to compare two texts, and takes half the room; all of it finds the texts to compare.
+    halves = F.transform("smallest", lambda x: F.shiftright(x, 32).cast("int"))
+    docs = docs.withColumns({"sketch": halves, "smallest": F.slice("smallest", 1, SHARED)})
     return docs.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 
 
-def classes(sketches: DataFrame) -> DataFrame:
+def classes(held: DataFrame, sketches: DataFrame) -> DataFrame:
     """``(text, class)`` of the texts that are near copies of another one of their host.
 
-    ``sketches(text, host, sketch)`` has the smallest hashes of each text's
-    five-word windows.  Texts that share one of the very smallest are compared
-    with the first text that has it, by the Jaccard similarity of the sketches.
+    ``held(text, host, smallest)`` has the very smallest hashes of each text's
+    five-word windows.  Texts that share one are compared with the first text
+    that has it, by the Jaccard similarity of their ``sketches(text, sketch)``.
+    Only the sketches of texts to compare are moved.
     """
-    keys = sketches.select("text", F.explode(F.slice("sketch", 1, SHARED)).alias("x"), "host").select(
-        "text", F.xxhash64("host", "x").alias("key"))
+    keys = held.select("text", F.explode("smallest").alias("x"), "host").select("text", F.xxhash64("host", "x").alias("key"))
     first = keys.groupBy("key").agg(F.min("text").alias("first"), F.max("text").alias("last")).where("first < last")
-    pairs = keys.join(first, "key").where("text <> first").select("text", "first").distinct()
+    pairs = saved(keys.join(first, "key").where("text <> first").select("text", "first").distinct(), "pairs")
+    compared = pairs.select(F.explode(F.array("text", "first")).alias("text")).distinct()
+    sketches = saved(sketches.join(compared, "text").dropDuplicates(["text"]), "sketches")
     both = pairs.join(sketches.select("text", F.col("sketch").alias("a")), "text").join(
         sketches.select(F.col("text").alias("first"), F.col("sketch").alias("b")), "first")
     both = both.withColumn("union", F.slice(F.sort_array(F.array_union("a", "b")), 1, SKETCH))
@@ -110,9 +115,9 @@ def common_lines(texts: DataFrame, min_documents: int, min_line_words: int) -> D
     lines = lines.where(F.col("x.n") >= min_line_words).select("host", "text", F.xxhash64("host", "x.line").alias("key"), "x.line").distinct()
     often = lines.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > min_documents)
     held = saved(lines.join(often.select("key"), "key"), "held")
-    sketches = texts.select(F.xxhash64("host", "text_hash").alias("text"), "host", "sketch").join(
-        held.select("text").distinct(), "text", "left_semi").dropDuplicates(["text"])
-    counted = held.join(classes(saved(sketches, "sketches")), "text", "left").groupBy("host", "line").agg(
+    named = texts.withColumn("text", F.xxhash64("host", "text_hash"))
+    holders = named.select("text", "host", "smallest").join(held.select("text").distinct(), "text", "left_semi").dropDuplicates(["text"])
+    counted = held.join(classes(saved(holders, "holders"), named.select("text", "sketch")), "text", "left").groupBy("host", "line").agg(
         F.count_distinct(F.coalesce("class", "text")).alias("different"), F.count("class").alias("copies"))
     return counted.where(F.col("different") - UNSURE * F.col("copies") > min_documents).select("host", "line")
 

@@ -3,7 +3,7 @@
 import random
 import re
 
-from martlake.llm.quality_rules import quality_rules, without_common_lines
+from martlake.llm.quality_rules import classes, measured, quality_rules, without_common_lines
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -116,3 +116,16 @@ def test_any_column_name_comes_out_unchanged(make):
 
 def test_table_without_rows(make):
     assert quality_rules(make([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_only_texts_that_share_a_smallest_hash_are_compared(make):
+    held = make([(1, "h", [5, 9]), (2, "h", [5, 8]), (3, "h", [7]), (4, "i", [5])], "text long, host string, smallest array<long>")
+    sketches = make([(1, [1, 2, 3]), (2, [1, 2, 3])], "text long, sketch array<int>")
+    assert classes(held, sketches).collect() == [(2, 1)]
+
+
+def test_a_sketch_takes_four_bytes_for_each_hash(make):
+    docs = measured(make([(1, "h", " ".join(map(str, range(300))))], "doc_id long, source string, text string"), "source")
+    row = docs.select("smallest", "sketch").first()
+    assert docs.schema["sketch"].dataType.simpleString() == "array<int>" and len(row.sketch) == 128
+    assert [x >> 32 for x in row.smallest] == row.sketch[:4]
