@@ -1,7 +1,8 @@
 """A table that keeps the newest row of each key while changes arrive in batches.
 
-A batch adds its changes as one small folder.  After some batches they are
-merged into the base, of which only the buckets that changed are written anew.
+A batch adds its changes as one small folder of few files.  After some batches
+they are merged into the base, which is kept in buckets; only those that changed
+are written anew.
 So the work of a batch does not grow with the number of earlier ones.
 
 Nothing that a reader may be using is ever changed.  A pointer names the folders
@@ -16,7 +17,7 @@ import uuid
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from .files import overwrite_batch, read_batches
 
@@ -57,42 +58,38 @@ class KeyedTable:
         return (newest["version"], newest["base"], newest["changes"]) if newest else (0, [], [])
 
     def _read(self, folders: list[str]) -> DataFrame:
-        stored = StructType([*self.schema, StructField("bucket", IntegerType())])
         if not folders:
-            return self.spark.createDataFrame([], stored)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths).select(*stored.names)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def rows(self) -> DataFrame:
         """The newest row of each key in the current version."""
         _, base, changes = self.version()
-        return newest_per_key(self._read(base + changes).drop("bucket"), self.key)
+        return newest_per_key(self._read(base + changes), self.key)
 
     def upsert(self, changes: DataFrame) -> None:
         """Take in changes in any order; doing it again changes nothing.  Rows without a key are left out."""
         version, base, recent = self.version()
         changes = newest_per_key(changes.where(F.col(self.key).isNotNull()).select(*self.schema.names), self.key)
-        added = self._write(changes, "changes")
-        if not added:
+        added = f"part=changes-{uuid.uuid4().hex[:12]}"
+        changes.write.parquet(f"{self.path}/{added}")
+        if self._read([added]).isEmpty():
             return
-        recent = recent + added
+        recent = recent + [added]
         if len({folder.split("/")[0] for folder in recent}) >= self.merge_after:
-            touched = {folder.split("/")[1] for folder in recent}
-            old = [folder for folder in base if folder.split("/")[1] in touched]
-            merged = self._write(newest_per_key(self._read(old + recent).drop("bucket"), self.key), "merged")
-            base, recent = [folder for folder in base if folder not in old] + merged, []
-        pointer = self.spark.createDataFrame([(version + 1, base, recent)], POINTER).coalesce(1)
+            base, recent = self._merged(base, recent), []
+        pointer = self.spark.range(0, 1, 1, 1).select(
+            F.lit(version + 1).cast("long").alias("version"),
+            *[F.array(*map(F.lit, folders)).cast("array<string>").alias(name)
+              for name, folders in (("base", base), ("changes", recent))])
         overwrite_batch(pointer, f"{self.path}/pointer", (version + 1) % 2)
 
-    def _write(self, rows: DataFrame, purpose: str) -> list[str]:
-        """Write rows to a new folder, by bucket; the folders of the buckets that have any."""
-        name = f"part={purpose}-{uuid.uuid4().hex[:12]}"
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-        rows.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{name}")
-        try:
-            found = self.spark.read.parquet(f"{self.path}/{name}").select("bucket").distinct().collect()
-        except PySparkException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # no rows, no files
-                raise
-            found = []
-        return sorted(f"{name}/bucket={r['bucket']}" for r in found)
+    def _merged(self, base: list[str], changes: list[str]) -> list[str]:
+        """Folders of the base after the changes; the buckets that have any are written to a new folder."""
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias("bucket")
+        touched = {f"bucket={r['bucket']}" for r in self._read(changes).select(bucket).distinct().collect()}
+        old = [folder for folder in base if folder.split("/")[1] in touched]
+        name = f"part=merged-{uuid.uuid4().hex[:12]}"
+        rows = newest_per_key(self._read(old + changes), self.key).select("*", bucket)
+        rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{name}")
+        return [folder for folder in base if folder not in old] + sorted(f"{name}/{b}" for b in touched)

@@ -51,3 +51,10 @@ def test_nothing_written_yet_and_empty_changes(spark, table):
     assert table.rows().collect() == []
     table.upsert(spark.createDataFrame([], SCHEMA))
     assert table.rows().collect() == [] and table.version()[0] == 0
+
+
+def test_changes_of_a_batch_are_few_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), _parse_datatype_string(SCHEMA), "id")
+    table.upsert(spark.createDataFrame([(1, 0, i, "x") for i in range(500)], SCHEMA).coalesce(1))
+    assert len(table.version()[2]) == 1
+    assert len(list((tmp_path / "t").glob("part=changes-*/**/*.parquet"))) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
